@@ -1,0 +1,190 @@
+"""Versioned tables on any Hadoop file system.
+
+A table is a folder of numbered parts. Each part is one Spark write into its
+own sub-folder, named ``<number>.<kind>`` where kind is ``snapshot``
+(replaces everything before it) or ``append`` (adds rows). A part counts only
+once Spark's job commit has written its ``_SUCCESS`` marker, so a write that
+stopped half way is never read, and a rerun simply writes the next number.
+Nothing is ever deleted: replacing a table means committing a new snapshot.
+
+Stream sinks pass their micro-batch id as a tag, which makes a replayed batch
+a no-op and gives exactly-once output with ``foreachBatch``.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_PART = re.compile(r"^(\d{12})\.(snapshot|append)(?:\.tag-(\d+))?\.[0-9a-f]{8}$")
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf), p, jvm
+
+
+@dataclass(frozen=True)
+class Part:
+    number: int
+    kind: str
+    tag: int | None
+    path: str
+
+
+class VersionedTable:
+    """A table kept as committed, numbered parts (see the module docstring).
+
+    ``fmt`` is ``parquet`` or ``csv``; CSV parts carry a header line and
+    write timestamps as ``yyyy-MM-dd HH:mm:ss``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet"):
+        self.spark, self.path, self.schema, self.fmt = spark, path.rstrip("/"), schema, fmt
+
+    # -- listing ---------------------------------------------------------
+    def parts(self) -> list[Part]:
+        """Committed parts, in order."""
+        fs, root, jvm = _hadoop_fs(self.spark, self.path)
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            m = _PART.match(name)
+            if not m or not status.isDirectory():
+                continue
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                tag = int(m.group(3)) if m.group(3) else None
+                out.append(Part(int(m.group(1)), m.group(2), tag, f"{self.path}/{name}"))
+        out.sort(key=lambda p: p.number)
+        return out
+
+    def _next_number(self) -> int:
+        fs, root, _ = _hadoop_fs(self.spark, self.path)
+        if not fs.exists(root):
+            return 0
+        numbers = [
+            int(m.group(1))
+            for s in fs.listStatus(root)
+            if (m := _PART.match(s.getPath().getName()))
+        ]
+        return max(numbers, default=-1) + 1
+
+    def has_tag(self, tag: int) -> bool:
+        return any(p.tag == tag for p in self.parts())
+
+    # -- writing ---------------------------------------------------------
+    def _writer(self, df: DataFrame):
+        w = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write
+        if self.fmt == "csv":
+            w = (
+                w.option("header", "true")
+                .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+                .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+            )
+        return w.format(self.fmt)
+
+    def commit(self, df: DataFrame, kind: str = "append", tag: int | None = None,
+               skip_empty: bool = False) -> str | None:
+        """Write ``df`` as the next part. With ``skip_empty`` an empty frame
+        writes nothing. With ``tag`` a part already committed under that tag
+        is not written again. Returns the part's path, or None."""
+        if kind not in ("append", "snapshot"):
+            raise ValueError(f"unknown part kind {kind!r}")
+        if tag is not None and self.has_tag(tag):
+            return None
+        if skip_empty and df.isEmpty():
+            return None
+        tag_text = f".tag-{tag}" if tag is not None else ""
+        name = f"{self._next_number():012d}.{kind}{tag_text}.{uuid.uuid4().hex[:8]}"
+        target = f"{self.path}/{name}"
+        self._writer(df).mode("errorifexists").save(target)
+        return target
+
+    def replace(self, df: DataFrame) -> str | None:
+        return self.commit(df, kind="snapshot")
+
+    def append(self, df: DataFrame, skip_empty: bool = True, tag: int | None = None) -> str | None:
+        return self.commit(df, kind="append", skip_empty=skip_empty, tag=tag)
+
+    # -- reading ---------------------------------------------------------
+    def live_parts(self) -> list[Part]:
+        parts = self.parts()
+        seen_tags: set[int] = set()
+        start = 0
+        for i, p in enumerate(parts):
+            if p.kind == "snapshot":
+                start = i
+        live = []
+        for p in parts[start:]:
+            if p.tag is not None:
+                if p.tag in seen_tags:
+                    continue
+                seen_tags.add(p.tag)
+            live.append(p)
+        return live
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        r = self.spark.read.schema(self.schema)
+        if self.fmt == "csv":
+            r = (
+                r.option("header", "true")
+                .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+                .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+            )
+        return r.format(self.fmt).load(paths)
+
+    def read(self, with_part_number: bool = False) -> DataFrame:
+        """Rows of the latest snapshot and of the appends after it."""
+        live = self.live_parts()
+        if not live:
+            df = self.spark.createDataFrame([], self.schema)
+            return df.withColumn("_part", F.lit(None).cast("long")) if with_part_number else df
+        frames = []
+        for p in live:
+            df = self._read_paths([p.path])
+            if with_part_number:
+                df = df.withColumn("_part", F.lit(p.number).cast("long"))
+            frames.append(df)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+
+class KeyedTable(VersionedTable):
+    """A versioned table read as one row per key: the row from the latest
+    part holding that key. ``upsert`` appends changed rows; ``compact``
+    commits the current state as a snapshot so reads stay short."""
+
+    def __init__(self, spark, path, schema, keys: list[str], fmt: str = "parquet"):
+        super().__init__(spark, path, schema, fmt)
+        self.keys = keys
+
+    def upsert(self, df: DataFrame, tag: int | None = None) -> str | None:
+        return self.commit(df, kind="append", tag=tag, skip_empty=True)
+
+    def current(self) -> DataFrame:
+        rows = self.read(with_part_number=True)
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col("_part")).alias("_row")
+        )
+        return latest.select(*self.keys, *[F.col("_row")[c].alias(c) for c in values]).select(
+            *self.schema.fieldNames()
+        )
+
+    def merge(self, df: DataFrame) -> str | None:
+        """Replace rows with the same key and add new ones."""
+        return self.upsert(df)
+
+    def compact(self) -> str | None:
+        return self.replace(self.current())
