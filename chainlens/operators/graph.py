@@ -62,7 +62,7 @@ def connected_components(
         e = _small_star(_large_star(e)).checkpoint()
         sig = e.agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(F.xxhash64("src", "dst")).alias("h"),
+            F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")).alias("h"),
         ).first()
         cur = (sig["n"], sig["h"])
         if cur == prev:

@@ -1,0 +1,81 @@
+"""Versioned and keyed tables: replace, append, crash safety, exactly-once
+tags and merges."""
+
+import os
+
+from chainlens.sources.schemas import HISTORY_SCHEMA
+from chainlens.sources.tables import KeyedTable, VersionedTable
+
+
+def _rows(spark, n, start=0):
+    import datetime as dt
+
+    return spark.createDataFrame(
+        [(f"w{i % 3}", f"{i:064x}", i, dt.datetime(2024, 1, 1, 0, 0, i % 60)) for i in range(start, start + n)],
+        HISTORY_SCHEMA,
+    )
+
+
+def test_csv_round_trip_with_header(spark, scratch_dir):
+    t = VersionedTable(spark, f"{scratch_dir}/h", HISTORY_SCHEMA, "csv")
+    t.replace(_rows(spark, 5))
+    t.append(_rows(spark, 3, 5))
+    got = sorted(tuple(r) for r in t.read().collect())
+    want = sorted(tuple(r) for r in _rows(spark, 8).collect())
+    assert got == want
+    part = t.parts()[0].path
+    first = [f for f in os.listdir(part) if f.endswith(".csv")][0]
+    with open(f"{part}/{first}") as fh:
+        assert fh.readline().strip() == "wallet,tx_hash,block_id,timestamp"
+
+
+def test_snapshot_supersedes_and_empty_append_writes_nothing(spark, scratch_dir):
+    t = VersionedTable(spark, f"{scratch_dir}/h", HISTORY_SCHEMA)
+    t.replace(_rows(spark, 5))
+    t.replace(_rows(spark, 2, 100))
+    assert t.append(_rows(spark, 0)) is None
+    assert sorted(r.block_id for r in t.read().collect()) == [100, 101]
+
+
+def test_empty_report_still_has_header(spark, scratch_dir):
+    t = VersionedTable(spark, f"{scratch_dir}/r", HISTORY_SCHEMA, "csv")
+    t.replace(_rows(spark, 0))
+    part = t.parts()[0].path
+    text = "".join(open(f"{part}/{f}").read() for f in os.listdir(part) if f.endswith(".csv"))
+    assert text.startswith("wallet,tx_hash,block_id,timestamp")
+
+
+def test_uncommitted_part_is_never_read(spark, scratch_dir):
+    t = VersionedTable(spark, f"{scratch_dir}/h", HISTORY_SCHEMA)
+    t.append(_rows(spark, 4))
+    # A part whose job never committed: data files but no _SUCCESS marker.
+    broken = f"{scratch_dir}/h/000000000001.append.deadbeef"
+    _rows(spark, 4, 50).write.parquet(broken)
+    os.remove(f"{broken}/_SUCCESS")
+    assert t.read().count() == 4
+    t.append(_rows(spark, 1, 90))
+    assert sorted(r.block_id for r in t.read().collect()) == [0, 1, 2, 3, 90]
+
+
+def test_tagged_parts_are_written_once(spark, scratch_dir):
+    t = VersionedTable(spark, f"{scratch_dir}/h", HISTORY_SCHEMA)
+    assert t.append(_rows(spark, 2), tag=7) is not None
+    assert t.append(_rows(spark, 2), tag=7) is None
+    assert t.read().count() == 2
+
+
+def test_keyed_merge_replaces_by_key_and_is_idempotent(spark, scratch_dir):
+    from chainlens.plans.report_jobs import merge_report
+
+    schema = "wallet string, txid string, ada_amount decimal(30,6)"
+    from decimal import Decimal as D
+
+    first = spark.createDataFrame([("a", "t1", D(1)), ("a", "t2", D(2))], schema)
+    second = spark.createDataFrame([("a", "t2", D(5)), ("b", "t3", D(3))], schema)
+    path = f"{scratch_dir}/report"
+    merge_report(spark, first, path)
+    merge_report(spark, second, path)
+    got = sorted((r.wallet, r.txid, int(r.ada_amount)) for r in merge_report(spark, second, path).collect())
+    assert got == [("a", "t1", 1), ("a", "t2", 5), ("b", "t3", 3)]
+    parts = KeyedTable(spark, path, first.schema, ["wallet", "txid"]).parts()
+    assert len(parts) == 2
