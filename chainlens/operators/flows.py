@@ -32,11 +32,9 @@ def resolve_inputs(ledger: Ledger) -> DataFrame:
     )
     outs = ledger.tx_out.select(
         F.col("id").alias("output_id"), "tx_id", "index", "address", "value"
-    ).dropDuplicates(["output_id"])
+    ).distinct()
     j = ins.join(outs, (ins.tx_out_id == outs.tx_id) & (ins.tx_out_index == outs.index))
-    return j.select("input_id", "spending_tx_id", "output_id", "address", "value").dropDuplicates(
-        ["input_id", "output_id"]
-    )
+    return j.select("input_id", "spending_tx_id", "output_id", "address", "value").distinct()
 
 
 def wallet_outputs(ledger: Ledger, wallets: DataFrame) -> DataFrame:
@@ -47,7 +45,11 @@ def wallet_outputs(ledger: Ledger, wallets: DataFrame) -> DataFrame:
         F.col("id").alias("output_id"), "tx_id", "index", "address", "value"
     )
     j = o.join(w, o.address == w.wallet)
-    return j.select("wallet", "output_id", "tx_id", "index", "value").dropDuplicates(["output_id"])
+    # Repeated deliveries are identical rows, so a distinct over the narrow
+    # projection removes them; unlike a keyed drop of duplicates it keeps
+    # every column a grouping key, so all uses of this frame share one
+    # subtree and Spark reuses its shuffle instead of recomputing it.
+    return j.select("wallet", "output_id", "tx_id", "index", "value").distinct()
 
 
 def spent_wallet_outputs(
@@ -64,9 +66,7 @@ def spent_wallet_outputs(
         keep = spending_txs.select(F.col("tx_id").alias("spending_tx_id")).distinct()
         ins = ins.join(keep, "spending_tx_id", "left_semi")
     j = ins.join(outs, (ins.tx_out_id == outs.tx_id) & (ins.tx_out_index == outs.index))
-    return j.select("wallet", "spending_tx_id", "output_id", "value").dropDuplicates(
-        ["spending_tx_id", "output_id"]
-    )
+    return j.select("wallet", "spending_tx_id", "output_id", "value").distinct()
 
 
 def wallet_legs(
@@ -95,7 +95,7 @@ def token_rows(ledger: Ledger, output_ids: DataFrame) -> DataFrame:
         F.col("id").alias("ma_id"), F.col("tx_out_id").alias("output_id"), "ident", "quantity"
     )
     keep = output_ids.select("output_id").distinct()
-    return ma.join(keep, "output_id", "left_semi").dropDuplicates(["ma_id"])
+    return ma.join(keep, "output_id", "left_semi").distinct()
 
 
 def tokens_per_output(ledger: Ledger, output_ids: DataFrame) -> DataFrame:

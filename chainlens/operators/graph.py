@@ -87,10 +87,14 @@ def address_clusters(spark: SparkSession, ledger: Ledger) -> DataFrame:
     )
 
 
-def trace_forward(ledger: Ledger, seeds: DataFrame, hops: int = 3) -> DataFrame:
+def trace_forward(spark: SparkSession, ledger: Ledger, seeds: DataFrame, hops: int = 3) -> DataFrame:
     """``seed_output_id, output_id, hop, address, value``: outputs reached
     from each seed output by following spends, up to ``hops`` hops, each at
-    the smallest hop it is reached."""
+    the smallest hop it is reached. The seeds and each hop's frontier are
+    checkpointed under ``spark.checkpoint.dir``, so later hops neither
+    recompute earlier ones nor carry their lineage."""
+    ensure_rdd_checkpoint_dir(spark)
+    seeds = seeds.select("seed_output_id").distinct().checkpoint()
     outs = ledger.tx_out.select(
         F.col("id").alias("output_id"), "tx_id", "index", "address", "value"
     ).dropDuplicates(["output_id"])
@@ -107,7 +111,7 @@ def trace_forward(ledger: Ledger, seeds: DataFrame, hops: int = 3) -> DataFrame:
             spends, (frontier.tx_id == spends.s_tx) & (frontier.index == spends.s_idx)
         ).select("seed_output_id", F.col("spender").alias("tx_id")).distinct()
         nxt = nxt_tx.join(outs, "tx_id").select("seed_output_id", "output_id", "tx_id", "index")
-        nxt = nxt.join(reached, ["seed_output_id", "output_id"], "left_anti").distinct()
+        nxt = nxt.join(reached, ["seed_output_id", "output_id"], "left_anti").distinct().checkpoint()
         reached = reached.unionByName(nxt.select("seed_output_id", "output_id", F.lit(h).alias("hop")))
         frontier = nxt
     best = reached.groupBy("seed_output_id", "output_id").agg(F.min("hop").alias("hop"))

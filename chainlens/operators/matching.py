@@ -27,7 +27,7 @@ def protocol_payments(ledger: Ledger, registry: DataFrame) -> DataFrame:
     j = o.join(r, o.paid == r.address)
     return j.select(
         "protocol", "route", "address", "priority", "output_id", "tx_id", "value"
-    ).dropDuplicates(["protocol", "route", "address", "output_id"])
+    ).distinct()
 
 
 def choose_route(payments: DataFrame) -> DataFrame:

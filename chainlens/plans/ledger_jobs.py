@@ -19,27 +19,16 @@ def ledger_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def block_order_anomalies(spark: SparkSession, root: str, ids_per_bucket: int = 100_000) -> DataFrame:
-    """Blocks whose time is earlier than that of the block before them by id.
-
-    The predecessor (next smaller id present) comes from ``lag`` within
-    buckets of consecutive ids; the first block of a bucket takes the last
-    block of the nearest earlier bucket, found over one row per bucket. No
-    step puts the whole table in one task."""
-    b = ledger(spark, root).block.select("id", "time").dropDuplicates(["id"])
-    b = b.withColumn("bucket", F.floor(F.col("id") / ids_per_bucket).cast("long"))
-    in_bucket = Window.partitionBy("bucket").orderBy("id")
-    lagged = b.select(
-        "bucket", "id", "time",
-        F.lag("id").over(in_bucket).alias("lag_id"), F.lag("time").over(in_bucket).alias("lag_time"))
-    last = b.groupBy("bucket").agg(F.max_by(F.struct("id", "time"), "id").alias("last"))
-    over_buckets = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last.select("bucket", F.last("last").over(over_buckets).alias("carry"))
-    j = lagged.join(carry, "bucket", "left")
-    prev_id = F.coalesce("lag_id", F.col("carry.id"))
-    prev_time = F.when(F.col("lag_id").isNotNull(), F.col("lag_time")).otherwise(F.col("carry.time"))
-    out = j.select(F.col("id").alias("block_id"), "time", prev_id.alias("prev_block_id"),
-                   prev_time.alias("prev_time"))
-    return out.where(F.col("time") < F.col("prev_time"))
+    """Blocks whose time is earlier than that of the block before them by id
+    (the next smaller id present). The predecessor comes from a window over
+    ranges of consecutive ids, with the last block of the previous range
+    carried in, so no step puts the whole table in one task."""
+    from chainlens.operators.windows import previous_row
+
+    b = ledger(spark, root).block.select(F.col("id").alias("block_id"), "time").distinct()
+    bucket = F.floor(F.col("block_id") / ids_per_bucket).cast("long")
+    p = previous_row(b, [], ["block_id"], bucket, ["block_id", "time"])
+    return p.where(F.col("time") < F.col("prev_time")).select("block_id", "time", "prev_block_id", "prev_time")
 
 
 def protocol_registry_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +106,7 @@ def reward_coin_trace(spark: SparkSession, root: str) -> DataFrame:
     rep = reward_report(lg, w, reg, COIN_AIRDROP, keep_keys=True).select("wallet", "tx_id")
     seeds = wallet_outputs(lg, w).join(rep, ["wallet", "tx_id"], "left_semi").select(
         F.col("output_id").alias("seed_output_id"))
-    return graph.trace_forward(lg, seeds, hops=3)
+    return graph.trace_forward(spark, lg, seeds, hops=3)
 
 
 def token_outputs_with_metadata(spark: SparkSession, root: str) -> DataFrame:

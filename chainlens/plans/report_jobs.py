@@ -123,17 +123,20 @@ def approx_reward_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reward_intervals(spark: SparkSession, root: str) -> DataFrame:
-    """Time between successive matches per wallet and protocol."""
+    """Time between successive matches per wallet and protocol. Each group
+    is split by calendar month so a very active wallet is not ordered by a
+    single task."""
+    from chainlens.operators.windows import previous_row
+
     lg, w, reg = ledger(spark, root), wallets(spark, root), registry(spark, root)
-    m = rp.matched_candidates(lg, w, reg)
-    order = Window.partitionBy("wallet", "protocol").orderBy("block_time", "tx_id")
-    lagged = m.select(
-        "wallet", "protocol", "txid", "block_time",
-        F.lag("txid").over(order).alias("prev_txid"), F.lag("block_time").over(order).alias("prev_time"))
+    m = rp.matched_candidates(lg, w, reg).select("wallet", "protocol", "tx_id", "txid", "block_time")
+    month = (F.year("block_time") * 12 + F.month("block_time")).cast("long")
+    lagged = previous_row(m, ["wallet", "protocol"], ["block_time", "tx_id"], month, ["txid", "block_time"])
     return lagged.where(F.col("prev_txid").isNotNull()).select(
         "wallet", "protocol", "txid", "prev_txid",
         F.floor((F.unix_micros(F.col("block_time").cast("timestamp"))
-                 - F.unix_micros(F.col("prev_time").cast("timestamp"))) / 1_000_000).cast("long").alias("gap_seconds"))
+                 - F.unix_micros(F.col("prev_block_time").cast("timestamp"))) / 1_000_000).cast("long")
+        .alias("gap_seconds"))
 
 
 def epoch_reward_totals(spark: SparkSession, root: str) -> DataFrame:
