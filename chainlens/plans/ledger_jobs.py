@@ -125,3 +125,17 @@ def token_outputs_with_metadata(spark: SparkSession, root: str) -> DataFrame:
         hash_to_hex("policy").alias("policy_hex"), hash_to_hex("name").alias("name_hex"), "quantity")
 
 
+
+
+def reward_kind_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Every protocol match with its ledger-derived kind (reward, vote or
+    transfer), the kind a random forest predicts from the transaction's
+    shape, the prediction's confidence and whether the row was held out
+    from training."""
+    from chainlens.operators import kinds
+
+    feats = kinds.match_features(ledger(spark, root), registry(spark, root))
+    train_rows, _ = kinds.split(feats)
+    model = kinds.train(train_rows)
+    held = (F.abs(F.xxhash64("protocol", "tx_id")) % 1000) < 250
+    return kinds.classify(model, feats).withColumn("held_out", held)

@@ -9,7 +9,7 @@ from chainlens.operators import graph
 from chainlens.operators.balances import payers
 from chainlens.operators.flows import resolve_inputs
 from chainlens.plans import report_jobs, wallet_jobs
-from chainlens.plans.common import ledger, wallets
+from chainlens.plans.common import ledger, registry, wallets
 
 
 def _union_find(groups):
@@ -95,3 +95,15 @@ def test_reward_quantiles_are_group_values_near_rank(spark, tables):
             assert x in v
             ranks = [i + 1 for i, y in enumerate(v) if y == x]
             assert min(abs(k - q * len(v)) for k in ranks) <= max(0.01 * len(v), 1)
+
+
+def test_kind_classifier_beats_majority_on_held_out_rows(spark, tables):
+    from chainlens.operators import kinds
+
+    root = tables["sf0.01"]
+    feats = kinds.match_features(ledger(spark, root), registry(spark, root))
+    train_rows, test_rows = kinds.split(feats)
+    model = kinds.train(train_rows)
+    acc = kinds.accuracy(kinds.classify(model, test_rows))
+    counts = [r["count"] for r in test_rows.groupBy("kind").count().collect()]
+    assert acc > max(counts) / sum(counts) + 0.05
