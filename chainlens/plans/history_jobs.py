@@ -27,8 +27,10 @@ def saved_history_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def history_cursors(spark: SparkSession, root: str) -> DataFrame:
     """Per saved wallet, the highest valid block id (null if none)."""
-    parsed = parse_saved_history(read_input(spark, root, "saved_history"))
-    return hist.block_cursors(parsed)
+    saved = read_input(spark, root, "saved_history")
+    cursors = hist.block_cursors(parse_saved_history(saved))
+    # A wallet whose only saved rows are headers still gets a row (no cursor).
+    return saved.select("wallet").distinct().join(cursors, "wallet", "left")
 
 
 def latest_saved_tx(spark: SparkSession, root: str) -> DataFrame:

@@ -39,7 +39,7 @@ def protocol_registry_clean(spark: SparkSession, root: str) -> DataFrame:
 def protocol_payments(spark: SparkSession, root: str) -> DataFrame:
     """Outputs paying a registered protocol address, with protocol and route."""
     p = matching.protocol_payments(ledger(spark, root), registry(spark, root))
-    return p.select("protocol", "route", "address", "output_id", "tx_id", "value")
+    return p.select("protocol", "route", "address", "output_id", "tx_id", "value").distinct()
 
 
 def protocol_tx_matches(spark: SparkSession, root: str) -> DataFrame:
