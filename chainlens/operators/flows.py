@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions import scaled, zero_if_null
-from chainlens.operators.sizing import broadcast_if_small
+from chainlens.operators.sizing import broadcast_if_small, materialize
 from chainlens.sources.ledger import Ledger
 
 
@@ -76,7 +76,7 @@ def wallet_legs(
     """Legs ``wallet, tx_id, output_id, value, sign``. With ``pairs``
     (``wallet, tx_id``) only those transactions are measured, and only their
     inputs are read."""
-    outs = outs if outs is not None else wallet_outputs(ledger, wallets)
+    outs = outs if outs is not None else materialize(wallet_outputs(ledger, wallets))
     received = outs.select("wallet", "tx_id", "output_id", "value", F.lit(1).alias("sign"))
     spent = spent_wallet_outputs(ledger, outs, pairs).select(
         "wallet", F.col("spending_tx_id").alias("tx_id"), "output_id", "value",

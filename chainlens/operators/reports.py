@@ -28,6 +28,7 @@ from chainlens.operators.flows import (
 )
 from chainlens.operators.history import candidate_txs
 from chainlens.operators.matching import choose_route, protocol_payments
+from chainlens.operators.sizing import materialize
 from chainlens.sources.ledger import Ledger
 
 VOTE_LABEL = "Governance vote"
@@ -160,7 +161,7 @@ def reward_report(
 ) -> DataFrame:
     """The report of one protocol, laid out by ``spec``. With ``keep_keys``
     the columns ``tx_id, block_id, route, epoch_no`` are kept as well."""
-    outs = wallet_outputs(ledger, wallets)
+    outs = materialize(wallet_outputs(ledger, wallets))
     rows = matched_candidates(
         ledger, wallets, registry, [spec.protocol], outs=outs, candidates=candidates
     )
@@ -198,7 +199,7 @@ def multi_protocol_report(
     """Every matched candidate of every protocol: ``wallet, protocol, route,
     txid, tx_date, coin_amount, token_amount`` (net coin and pooled net
     tokens, each output once), plus ``tx_id, block_time`` for callers."""
-    outs = wallet_outputs(ledger, wallets)
+    outs = materialize(wallet_outputs(ledger, wallets))
     rows = matched_candidates(ledger, wallets, registry, protocols, outs=outs)
     spec = ProtocolSpec("*", token_measure="pooled")
     m = measure(ledger, rows, wallets, spec, outs=outs)

@@ -15,3 +15,15 @@ DEFAULT_MAX_BROADCAST_ROWS = 200_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a reliable checkpoint under
+    ``spark.checkpoint.dir`` and return a frame reading it back. Used for
+    intermediates that several branches of one plan read (such as the
+    tracked wallets' outputs), which Spark would otherwise recompute per
+    branch, rescanning and reshuffling the output table each time."""
+    from chainlens.session import ensure_rdd_checkpoint_dir
+
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -9,6 +9,7 @@ from chainlens.functions import hash_to_hex, month_text, scaled, zero_if_null
 from chainlens.operators import reports as rp
 from chainlens.operators.flows import asset_flows, wallet_legs, wallet_outputs
 from chainlens.operators.history import wallet_history
+from chainlens.operators.sizing import materialize
 from chainlens.plans.common import ledger, registry, wallets
 from chainlens.plans.history_jobs import history_cursors
 from chainlens.sources.inputs import candidate_hashes, clean_hash_lines, read_input
@@ -51,7 +52,7 @@ def staking_rewards_report_direct_assets(spark: SparkSession, root: str) -> Data
 def quirk_impact_audit(spark: SparkSession, root: str) -> DataFrame:
     """Token airdrop rows whose coin amount depends on the counting rule."""
     lg, w, reg = ledger(spark, root), wallets(spark, root), registry(spark, root)
-    outs = wallet_outputs(lg, w)
+    outs = materialize(wallet_outputs(lg, w))
     rows = rp.matched_candidates(lg, w, reg, ["token_airdrop"], outs=outs)
     a = rp.measure(lg, rows, w, rp.TOKEN_AIRDROP, outs=outs).select(
         "wallet", "txid", scaled("net_coin").alias("ref"))
@@ -158,7 +159,7 @@ def wallet_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
     from chainlens.operators.history import output_context
 
     lg, w, reg = ledger(spark, root), wallets(spark, root), registry(spark, root)
-    outs = wallet_outputs(lg, w)
+    outs = materialize(wallet_outputs(lg, w))
     flows = output_context(coin_flows_scaled(wallet_legs(lg, w, outs=outs)), lg).withColumn(
         "month", month_text("timestamp"))
     base = flows.groupBy("wallet", "month").agg(
@@ -183,7 +184,7 @@ def wallet_monthly_statement(spark: SparkSession, root: str) -> DataFrame:
 def token_reward_by_asset(spark: SparkSession, root: str) -> DataFrame:
     """Token rewards per registered asset instead of pooled."""
     lg, w, reg = ledger(spark, root), wallets(spark, root), registry(spark, root)
-    outs = wallet_outputs(lg, w)
+    outs = materialize(wallet_outputs(lg, w))
     rows = rp.matched_candidates(lg, w, reg, outs=outs).where(
         (F.col("route") == "token") | (F.col("protocol") == "token_airdrop"))
     legs = wallet_legs(lg, w, pairs=rows.select("wallet", "tx_id"), outs=outs)

@@ -12,6 +12,7 @@ from chainlens.functions import day_of, hash_to_hex, scaled, zero_if_null
 from chainlens.operators import balances as bal
 from chainlens.operators import flows
 from chainlens.operators.history import output_context
+from chainlens.operators.sizing import materialize
 from chainlens.plans.common import ledger, wallets
 
 
@@ -103,7 +104,7 @@ def wallet_daily_net_flow(spark: SparkSession, root: str) -> DataFrame:
 def spend_only_txs(spark: SparkSession, root: str) -> DataFrame:
     """Transactions that spent a wallet's coin but paid it nothing."""
     lg, w = ledger(spark, root), wallets(spark, root)
-    outs = flows.wallet_outputs(lg, w)
+    outs = materialize(flows.wallet_outputs(lg, w))
     spends = flows.spent_wallet_outputs(lg, outs)
     paid = outs.select("wallet", F.col("tx_id").alias("spending_tx_id")).distinct()
     only = spends.join(paid, ["wallet", "spending_tx_id"], "left_anti")
@@ -117,7 +118,7 @@ def spend_only_txs(spark: SparkSession, root: str) -> DataFrame:
 def counterparty_summary(spark: SparkSession, root: str) -> DataFrame:
     """Addresses whose coin was spent in transactions paying each wallet."""
     lg, w = ledger(spark, root), wallets(spark, root)
-    outs = flows.wallet_outputs(lg, w)
+    outs = materialize(flows.wallet_outputs(lg, w))
     p = bal.payers(lg, w, outs)
     paid = outs.groupBy("wallet", "tx_id").agg(F.sum("value").alias("paid"))
     j = p.join(paid, ["wallet", "tx_id"])
