@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.functions import hash_to_hex
+from chainlens.functions import hash_to_hex, hex_hash_or_null
+from chainlens.operators.sizing import broadcast_if_small
 from chainlens.operators import history as hist
 from chainlens.plans.common import ledger, wallets
 from chainlens.sources.inputs import parse_saved_history, read_input
@@ -67,7 +68,13 @@ def history_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     lg, w = ledger(spark, root), wallets(spark, root)
     saved = parse_saved_history(read_input(spark, root, "saved_history")).where("valid")
     saved = saved.join(w, "wallet", "left_semi")
-    known = lg.tx.select(hash_to_hex("hash").alias("tx_hash"))
+    # Only ledger hashes that some saved row names are needed; the saved
+    # hashes are broadcast (after a size check) to cut the transaction table
+    # down before the anti-join, so it is never shuffled whole.
+    saved_bin = saved.select(F.unhex(hex_hash_or_null("tx_hash")).alias("hash")).where(
+        F.col("hash").isNotNull()).distinct()
+    known = lg.tx.select("hash").join(broadcast_if_small(saved_bin), "hash", "left_semi").select(
+        hash_to_hex("hash").alias("tx_hash"))
     not_in = saved.join(known, "tx_hash", "left_anti").groupBy("wallet", "tx_hash").agg(
         F.count(F.lit(1)).alias("rows")).withColumn("status", F.lit("not_in_ledger"))
     cursors = hist.block_cursors(saved).where(F.col("cursor").isNotNull())
