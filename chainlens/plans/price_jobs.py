@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chainlens.functions import day_of
 from chainlens.operators import prices
 from chainlens.operators import reports as rp
+from chainlens.operators.sizing import materialize
 from chainlens.plans.common import ledger, registry, wallets
 from chainlens.sources.inputs import read_input
 from chainlens.sources.tables import VersionedTable
@@ -31,7 +32,8 @@ def reward_fiat_value(spark: SparkSession, root: str) -> DataFrame:
     """Each coin airdrop valued at the latest ADA/USD quote at or before it."""
     rep = rp.reward_report(ledger(spark, root), wallets(spark, root), registry(spark, root),
                            rp.COIN_AIRDROP, keep_keys=True)
-    events = rep.select("wallet", "txid", "block_time", "ada_amount")
+    # The report rows feed several branches of the lookup; write them once.
+    events = materialize(rep.select("wallet", "txid", "block_time", "ada_amount"))
     quotes = price_ticks_clean(spark, root).where(F.col("pair") == USD_PAIR)
     v = prices.as_of_quote(events, "block_time", quotes)
     return v.select("wallet", "txid", "block_time", "ada_amount", "price_usd",
