@@ -25,6 +25,8 @@ JOBS = {
         "reward_coin_trace": ledger_jobs.reward_coin_trace,
         "address_common_input_clusters": ledger_jobs.address_common_input_clusters,
     "reward_kind_classifier": ledger_jobs.reward_kind_classifier,
+    "wallet_cluster_membership": ledger_jobs.wallet_cluster_membership,
+    "protocol_payout_sources": ledger_jobs.protocol_payout_sources,
         "approx_distinct_counterparties": wallet_jobs.approx_distinct_counterparties,
         "approx_reward_quantiles": report_jobs.approx_reward_quantiles,
         "approx_top_payees": wallet_jobs.approx_top_payees,

@@ -139,3 +139,35 @@ def reward_kind_classifier(spark: SparkSession, root: str) -> DataFrame:
     model = kinds.train(train_rows)
     held = (F.abs(F.xxhash64("protocol", "tx_id")) % 1000) < 250
     return kinds.classify(model, feats).withColumn("held_out", held)
+
+
+def wallet_cluster_membership(spark: SparkSession, root: str) -> DataFrame:
+    """Each tracked wallet's common-input cluster: its id, its size, and how
+    many tracked wallets it holds, to spot wallets one owner controls. A
+    wallet whose outputs were never spent forms a cluster of its own."""
+    lg, w = ledger(spark, root), wallets(spark, root)
+    clusters = graph.address_clusters(spark, lg)
+    j = w.join(clusters, w.wallet == clusters.address, "left").select(
+        "wallet", F.coalesce("cluster_id", "wallet").alias("cluster_id"),
+        F.coalesce("cluster_size", F.lit(1)).cast("long").alias("cluster_size"))
+    tracked = j.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("tracked_wallets"))
+    return j.join(tracked, "cluster_id").select(
+        "wallet", "cluster_id", "cluster_size", F.col("tracked_wallets").cast("long"))
+
+
+def protocol_payout_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Per protocol and month, the addresses whose coin funds the protocol's
+    matched transactions: how many transactions and how much coin, and
+    whether the address is registered for the protocol. A change of treasury
+    shows up as a new payer."""
+    lg, reg = ledger(spark, root), registry(spark, root)
+    m = matching.protocol_tx_matches(lg, reg).select("protocol", "tx_id", F.substring("tx_date", 1, 7).alias("month"))
+    ins = resolve_inputs_for(lg, m.select("tx_id").distinct())
+    own = broadcast_if_small(reg.select("protocol", F.col("address").alias("payer")).distinct()
+                             .withColumn("registered", F.lit(True)))
+    j = m.join(ins, "tx_id").withColumnRenamed("address", "payer")
+    g = j.groupBy("protocol", "month", "payer").agg(
+        F.countDistinct("tx_id").alias("txs"), scaled(F.sum("value")).alias("coin_spent"))
+    return g.join(own, ["protocol", "payer"], "left").select(
+        "protocol", "month", "payer", "txs", "coin_spent",
+        F.coalesce("registered", F.lit(False)).alias("registered"))

@@ -107,3 +107,22 @@ def test_kind_classifier_beats_majority_on_held_out_rows(spark, tables):
     acc = kinds.accuracy(kinds.classify(model, test_rows))
     counts = [r["count"] for r in test_rows.groupBy("kind").count().collect()]
     assert acc > max(counts) / sum(counts) + 0.05
+
+
+def test_wallet_cluster_membership_matches_union_find(spark, tables):
+    from chainlens.plans import ledger_jobs
+
+    root = tables["sf0.01"]
+    lg, w = ledger(spark, root), wallets(spark, root)
+    by_tx = defaultdict(set)
+    for r in resolve_inputs(lg).select("spending_tx_id", "address").collect():
+        by_tx[r.spending_tx_id].add(r.address)
+    comp = _union_find(by_tx.values())
+    tracked = [r.wallet for r in w.collect()]
+    want_ids = {x: comp.get(x, (x, 1)) for x in tracked}
+    per_cluster = defaultdict(int)
+    for cid, _ in want_ids.values():
+        per_cluster[cid] += 1
+    got = {r.wallet: (r.cluster_id, r.cluster_size, r.tracked_wallets)
+           for r in ledger_jobs.wallet_cluster_membership(spark, root).collect()}
+    assert got == {x: (c, s, per_cluster[c]) for x, (c, s) in want_ids.items()}
