@@ -22,6 +22,7 @@ JOBS = {
         "wallet_token_balances": wallet_jobs.wallet_token_balances,
         "wallet_fees_paid": wallet_jobs.wallet_fees_paid,
         "wallet_running_balance": wallet_jobs.wallet_running_balance,
+    "wallet_token_running_balance": wallet_jobs.wallet_token_running_balance,
         "reward_coin_trace": ledger_jobs.reward_coin_trace,
         "address_common_input_clusters": ledger_jobs.address_common_input_clusters,
     "reward_kind_classifier": ledger_jobs.reward_kind_classifier,

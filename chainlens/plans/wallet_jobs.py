@@ -176,3 +176,18 @@ def wallet_activity_span(spark: SparkSession, root: str) -> DataFrame:
         zero_if_null("distinct_txs").cast("long").alias("distinct_txs"))
 
 
+
+
+def wallet_token_running_balance(spark: SparkSession, root: str, blocks_per_bucket: int = 10_000) -> DataFrame:
+    """Each tracked wallet's holding of each asset after every transaction
+    that moves it, in chain order (block, position in block, transaction
+    id), for transactions whose tx and block rows exist. Base units."""
+    from chainlens.operators.windows import running_sum
+
+    lg, w = ledger(spark, root), wallets(spark, root)
+    af = flows.asset_flows(lg, flows.wallet_legs(lg, w))
+    rows = output_context(af.select("wallet", "tx_id", "asset_id", "net"), lg)
+    bucket = F.floor(F.col("block_id") / blocks_per_bucket).cast("long")
+    r = running_sum(rows, ["wallet", "asset_id"], ["block_id", "block_index", "tx_id"], bucket, "net", "holding")
+    return r.select("wallet", "asset_id", "tx_id", "block_id", "net",
+                    F.col("holding").cast("decimal(38,0)").alias("holding"))

@@ -20,7 +20,10 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def tables() -> dict[str, str]:
     d = data_dir()
-    return {sf: f"{d}/{sf}" for sf in ("sf0.001", "sf0.01", "sf0.1")}
+    out = {sf: f"{d}/{sf}" for sf in ("sf0.001", "sf0.01", "sf0.1")}
+    if os.path.isdir(f"{d}/odd"):
+        out["odd"] = f"{d}/odd"
+    return out
 
 
 @pytest.fixture(scope="session")

@@ -24,5 +24,14 @@ def test_stream_matches_reference_sql(spark, tables, name):
     assert ok, msg
 
 
+@pytest.mark.parametrize("name", FAST)
+def test_job_matches_reference_sql_on_odd_rows(spark, tables, name):
+    """The same on tables with nulls, repeated rows and repeated keys."""
+    if "odd" not in tables:
+        pytest.skip("no odd tables")
+    ok, msg = compare(JOBS[name](spark, tables["odd"]), tables["odd"], SQL[name])
+    assert ok, msg
+
+
 def test_every_sql_names_a_job():
     assert set(SQL) <= set(JOBS)
