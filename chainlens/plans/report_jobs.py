@@ -29,8 +29,9 @@ def coin_airdrop_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_airdrop_report(spark: SparkSession, root: str) -> DataFrame:
-    """Token airdrops and votes, coin counted once per token row as the
-    original report does."""
+    """Token airdrops and votes, with each output's coin counted once per
+    token row it holds (once when it holds none): the established layout of
+    this report, kept so its figures stay comparable over time."""
     return _report(spark, root, rp.TOKEN_AIRDROP)
 
 
