@@ -158,10 +158,12 @@ def measure(
 def reward_report(
     ledger: Ledger, wallets: DataFrame, registry: DataFrame, spec: ProtocolSpec,
     candidates: DataFrame | None = None, keep_keys: bool = False,
+    outs: DataFrame | None = None,
 ) -> DataFrame:
     """The report of one protocol, laid out by ``spec``. With ``keep_keys``
-    the columns ``tx_id, block_id, route, epoch_no`` are kept as well."""
-    outs = materialize(wallet_outputs(ledger, wallets))
+    the columns ``tx_id, block_id, route, epoch_no`` are kept as well.
+    ``outs`` passes wallet outputs already computed for these wallets."""
+    outs = outs if outs is not None else materialize(wallet_outputs(ledger, wallets))
     rows = matched_candidates(
         ledger, wallets, registry, [spec.protocol], outs=outs, candidates=candidates
     )
@@ -194,12 +196,13 @@ def reward_report(
 
 
 def multi_protocol_report(
-    ledger: Ledger, wallets: DataFrame, registry: DataFrame, protocols=None
+    ledger: Ledger, wallets: DataFrame, registry: DataFrame, protocols=None,
+    outs: DataFrame | None = None,
 ) -> DataFrame:
     """Every matched candidate of every protocol: ``wallet, protocol, route,
     txid, tx_date, coin_amount, token_amount`` (net coin and pooled net
     tokens, each output once), plus ``tx_id, block_time`` for callers."""
-    outs = materialize(wallet_outputs(ledger, wallets))
+    outs = outs if outs is not None else materialize(wallet_outputs(ledger, wallets))
     rows = matched_candidates(ledger, wallets, registry, protocols, outs=outs)
     spec = ProtocolSpec("*", token_measure="pooled")
     m = measure(ledger, rows, wallets, spec, outs=outs)

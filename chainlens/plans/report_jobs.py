@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from chainlens.functions import hash_to_hex, month_text, scaled, zero_if_null
 from chainlens.operators import reports as rp
 from chainlens.operators.flows import asset_flows, wallet_legs, wallet_outputs
-from chainlens.operators.history import wallet_history
 from chainlens.operators.sizing import broadcast_if_small, materialize
 from chainlens.plans.common import ledger, registry, wallets
 from chainlens.plans.history_jobs import history_cursors
@@ -198,18 +197,22 @@ def token_reward_by_asset(spark: SparkSession, root: str) -> DataFrame:
 
 def report_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per wallet and report protocol: history rows, matches by route and
-    report rows, zeros included."""
+    report rows, zeros included. The three reports share one computation of
+    the wallets' outputs."""
+    from chainlens.operators.history import output_context
+
     lg, w, reg = ledger(spark, root), wallets(spark, root), registry(spark, root)
+    outs = materialize(wallet_outputs(lg, w))
     # Every wallet with each report protocol (a fixed list of three).
     grid = w.select("wallet", F.explode(F.array(*[F.lit(p) for p in REPORT_PROTOCOLS])).alias("protocol"))
-    hrows = wallet_history(lg, w).groupBy("wallet").agg(F.count(F.lit(1)).alias("history_rows"))
-    m = rp.matched_candidates(lg, w, reg, list(REPORT_PROTOCOLS)).groupBy("wallet", "protocol").agg(
+    hrows = output_context(outs, lg).groupBy("wallet").agg(F.count(F.lit(1)).alias("history_rows"))
+    m = rp.matched_candidates(lg, w, reg, list(REPORT_PROTOCOLS), outs=outs).groupBy("wallet", "protocol").agg(
         F.count(F.lit(1)).alias("matches"),
         F.count(F.when(F.col("route") == "token", 1)).alias("token_matches"),
         F.count(F.when(F.col("route") == "coin", 1)).alias("coin_matches"))
     reps = None
     for name, spec in REPORT_PROTOCOLS.items():
-        r = rp.reward_report(lg, w, reg, spec).groupBy("wallet").agg(
+        r = rp.reward_report(lg, w, reg, spec, outs=outs).groupBy("wallet").agg(
             F.count(F.lit(1)).alias("report_rows")).withColumn("protocol", F.lit(name))
         reps = r if reps is None else reps.unionByName(r)
     out = grid.join(hrows, "wallet", "left").join(m, ["wallet", "protocol"], "left").join(

@@ -188,3 +188,9 @@ class KeyedTable(VersionedTable):
 
     def compact(self) -> str | None:
         return self.replace(self.current())
+
+
+def write_report(spark: SparkSession, df: DataFrame, path: str, fmt: str = "csv") -> str | None:
+    """Commit a report as the new current version of the table at ``path``
+    (CSV with a header line by default, also when it has no rows)."""
+    return VersionedTable(spark, path, df.schema, fmt).replace(df)

@@ -79,3 +79,36 @@ def test_keyed_merge_replaces_by_key_and_is_idempotent(spark, scratch_dir):
     assert got == [("a", "t1", 1), ("a", "t2", 5), ("b", "t3", 3)]
     parts = KeyedTable(spark, path, first.schema, ["wallet", "txid"]).parts()
     assert len(parts) == 2
+
+
+def test_report_written_with_header_and_replaced(spark, tables, scratch_dir):
+    from chainlens.plans.report_jobs import coin_airdrop_report
+    from chainlens.sources.tables import write_report
+
+    rep = coin_airdrop_report(spark, tables["sf0.001"])
+    path = f"{scratch_dir}/rewards"
+    write_report(spark, rep, path)
+    write_report(spark, rep.limit(0), path)
+    t = VersionedTable(spark, path, rep.schema, "csv")
+    assert t.read().count() == 0
+    write_report(spark, rep, path)
+    assert sorted(map(tuple, t.read().collect())) == sorted(map(tuple, rep.collect()))
+    part = t.parts()[-1].path
+    first = sorted(f for f in os.listdir(part) if f.endswith(".csv"))[0]
+    with open(f"{part}/{first}") as fh:
+        assert fh.readline().strip() == "wallet,txid,tx_date,tx_time,ada_amount"
+
+
+def test_quarantine_tables(spark, tables, scratch_dir):
+    from chainlens.operators.integrity import write_quarantine
+    from chainlens.plans.common import ledger
+    from chainlens.plans.price_jobs import write_rejected_ticks
+
+    root = tables["odd"] if "odd" in tables else tables["sf0.01"]
+    written = write_quarantine(spark, ledger(spark, root), f"{scratch_dir}/quarantine")
+    assert {p.split("/")[-2] for p in written} == {"tx", "tx_out", "tx_in", "ma_tx_out", "ma_tx_mint"}
+    q = spark.read.parquet(*written)
+    assert "check" in q.columns
+    bad = write_rejected_ticks(spark, root, f"{scratch_dir}/rejected_ticks")
+    rejected = spark.read.parquet(bad)
+    assert rejected.where("price > 0 and not isnan(price)").count() == 0
