@@ -37,19 +37,32 @@ def resolve_inputs(ledger: Ledger) -> DataFrame:
     return j.select("input_id", "spending_tx_id", "output_id", "address", "value").distinct()
 
 
-def wallet_outputs(ledger: Ledger, wallets: DataFrame) -> DataFrame:
+def wallet_outputs(ledger: Ledger, wallets: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Distinct outputs paying a tracked wallet exactly:
-    ``wallet, output_id, tx_id, index, value``."""
+    ``wallet, output_id, tx_id, index, value``. ``deduplicated`` says the
+    ledger's outputs hold no repeated rows (as in an ``output_slice``)."""
     w = broadcast_if_small(wallets.select("wallet"))
     o = ledger.tx_out.select(
         F.col("id").alias("output_id"), "tx_id", "index", "address", "value"
     )
-    j = o.join(w, o.address == w.wallet)
+    j = o.join(w, o.address == w.wallet).select("wallet", "output_id", "tx_id", "index", "value")
     # Repeated deliveries are identical rows, so a distinct over the narrow
-    # projection removes them; unlike a keyed drop of duplicates it keeps
-    # every column a grouping key, so all uses of this frame share one
-    # subtree and Spark reuses its shuffle instead of recomputing it.
-    return j.select("wallet", "output_id", "tx_id", "index", "value").distinct()
+    # projection removes them without first() aggregates.
+    return j if deduplicated else j.distinct()
+
+
+def output_slice(ledger: Ledger, addresses: DataFrame) -> Ledger:
+    """The ledger with ``tx_out`` cut down, in one scan, to the distinct
+    outputs paying one of ``addresses`` (column ``address``), written once
+    under ``spark.checkpoint.dir``. Jobs that need outputs of the tracked
+    wallets and of the protocol addresses then read the output table once
+    instead of once per use."""
+    from dataclasses import replace
+
+    a = broadcast_if_small(addresses.select("address").distinct())
+    o = ledger.tx_out.select("id", "tx_id", "index", "address", "value")
+    cut = o.join(a, "address", "left_semi").distinct()
+    return replace(ledger, tx_out=materialize(cut))
 
 
 def spent_wallet_outputs(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions import minute_text, scaled, tx_date_text, zero_if_null
 from chainlens.operators.flows import (
+    output_slice,
     coin_flows,
     coin_token_flows,
     largest_token_output,
@@ -28,7 +29,6 @@ from chainlens.operators.flows import (
 )
 from chainlens.operators.history import candidate_txs
 from chainlens.operators.matching import choose_route, protocol_payments
-from chainlens.operators.sizing import materialize
 from chainlens.sources.ledger import Ledger
 
 VOTE_LABEL = "Governance vote"
@@ -99,6 +99,15 @@ STAKING_DIRECT_ASSETS = ProtocolSpec(
 )
 
 
+def _report_slice(ledger: Ledger, wallets: DataFrame, registry: DataFrame, protocols) -> Ledger:
+    """The ledger with outputs cut to those paying a tracked wallet or an
+    address of the chosen protocols; a report reads nothing else of the
+    output table."""
+    reg = registry if protocols is None else registry.where(F.col("protocol").isin(list(protocols)))
+    addresses = wallets.select(F.col("wallet").alias("address")).unionByName(reg.select("address"))
+    return output_slice(ledger, addresses)
+
+
 def protocol_matches(ledger: Ledger, registry: DataFrame, protocols=None) -> DataFrame:
     """``protocol, tx_id, route, address`` for the chosen protocols."""
     reg = registry if protocols is None else registry.where(F.col("protocol").isin(list(protocols)))
@@ -163,7 +172,9 @@ def reward_report(
     """The report of one protocol, laid out by ``spec``. With ``keep_keys``
     the columns ``tx_id, block_id, route, epoch_no`` are kept as well.
     ``outs`` passes wallet outputs already computed for these wallets."""
-    outs = outs if outs is not None else materialize(wallet_outputs(ledger, wallets))
+    if outs is None:
+        ledger = _report_slice(ledger, wallets, registry, [spec.protocol])
+        outs = wallet_outputs(ledger, wallets, deduplicated=True)
     rows = matched_candidates(
         ledger, wallets, registry, [spec.protocol], outs=outs, candidates=candidates
     )
@@ -202,7 +213,9 @@ def multi_protocol_report(
     """Every matched candidate of every protocol: ``wallet, protocol, route,
     txid, tx_date, coin_amount, token_amount`` (net coin and pooled net
     tokens, each output once), plus ``tx_id, block_time`` for callers."""
-    outs = outs if outs is not None else materialize(wallet_outputs(ledger, wallets))
+    if outs is None:
+        ledger = _report_slice(ledger, wallets, registry, protocols)
+        outs = wallet_outputs(ledger, wallets, deduplicated=True)
     rows = matched_candidates(ledger, wallets, registry, protocols, outs=outs)
     spec = ProtocolSpec("*", token_measure="pooled")
     m = measure(ledger, rows, wallets, spec, outs=outs)

@@ -18,12 +18,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as a reliable checkpoint under
+    """Write ``df`` once as Parquet in a new folder below
     ``spark.checkpoint.dir`` and return a frame reading it back. Used for
     intermediates that several branches of one plan read (such as the
-    tracked wallets' outputs), which Spark would otherwise recompute per
-    branch, rescanning and reshuffling the output table each time."""
-    from chainlens.session import ensure_rdd_checkpoint_dir
+    output slice of a report), which Spark would otherwise recompute per
+    branch, rescanning and reshuffling the output table each time. Parquet
+    keeps the copy compressed and lets each branch read only its columns."""
+    import uuid
 
-    ensure_rdd_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    from chainlens.session import checkpoint_dir
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/chainlens-materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
