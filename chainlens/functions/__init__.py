@@ -8,6 +8,8 @@ from chainlens.functions.columns import (
     is_ascii_digits,
     minute_text,
     month_text,
+    ntz_micros,
+    hour_start,
     scaled,
     strip_ws,
     tx_date_text,
@@ -22,6 +24,8 @@ __all__ = [
     "is_ascii_digits",
     "minute_text",
     "month_text",
+    "ntz_micros",
+    "hour_start",
     "scaled",
     "strip_ws",
     "tx_date_text",

@@ -84,3 +84,23 @@ def month_text(col: Column | str) -> Column:
 def day_of(col: Column | str) -> Column:
     """Calendar date of a zone-less timestamp."""
     return _c(col).cast("timestamp_ntz").cast("date")
+
+
+def ntz_micros(col: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, taken
+    from its date and clock fields. Casting to a zoned timestamp instead
+    would depend on the session time zone, and on a daylight-saving day two
+    different wall times would map to one instant."""
+    c = _c(col).cast("timestamp_ntz")
+    return (
+        F.unix_date(c.cast("date")).cast("long") * 86_400_000_000
+        + F.hour(c).cast("long") * 3_600_000_000
+        + F.minute(c).cast("long") * 60_000_000
+        + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    )
+
+
+def hour_start(col: Column | str) -> Column:
+    """A zone-less timestamp truncated to the hour, with no zone shift."""
+    c = _c(col).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.functions import ntz_micros
+
 
 def valid_tick(price_col: str = "price"):
     p = F.col(price_col)
@@ -25,7 +27,7 @@ def clean_ticks(ticks: DataFrame) -> DataFrame:
     ok = ticks.where(valid_tick())
     best = ok.groupBy("pair", "source", "ts").agg(
         F.min(F.struct(
-            (-F.unix_micros(F.col("received_at").cast("timestamp"))).alias("nr"),
+            (-ntz_micros("received_at")).alias("nr"),
             F.col("price"), F.col("volume"), F.col("received_at"),
         )).alias("b")
     )
@@ -64,13 +66,13 @@ def as_of_quote_times(
     quote_type = "struct<quote_ts:timestamp_ntz,price_usd:double>"
 
     def bucket_of(c):
-        return F.floor(F.unix_seconds(F.col(c).cast("timestamp")) / seconds).cast("long")
+        return F.floor(ntz_micros(c) / (seconds * 1_000_000)).cast("long")
 
     payload_type = events.select(F.struct(*events.columns).alias("p")).schema["p"].dataType
     q = quotes.select(
         F.col("ts").alias("t"), F.lit(0).alias("kind"),
         F.struct(F.col("ts").alias("quote_ts"), F.col("price").alias("price_usd")).alias("quote"),
-        F.unix_micros(F.col("received_at").cast("timestamp")).alias("r"),
+        ntz_micros("received_at").alias("r"),
         F.col("source").alias("src"),
         F.lit(None).cast(payload_type).alias("event"),
     ).withColumn("b", bucket_of("t"))
@@ -92,7 +94,7 @@ def as_of_quote_times(
     # This window runs over one row per bucket, whose number is set by the
     # time span, not by the data volume.
     last_in_bucket = q.groupBy("b").agg(F.min(F.struct(
-        (-F.unix_micros(F.col("t").cast("timestamp"))).alias("nt"), (-F.col("r")).alias("nr"),
+        (-ntz_micros("t")).alias("nt"), (-F.col("r")).alias("nr"),
         F.col("src"), F.col("quote"),
     )).alias("m")).select("b", F.col("m.quote").alias("lastq"), F.lit(0).alias("is_event"))
     event_buckets = scanned.select("b").distinct().select(

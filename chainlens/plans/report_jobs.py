@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainlens.functions import hash_to_hex, month_text, scaled, zero_if_null
+from chainlens.functions import hash_to_hex, month_text, ntz_micros, scaled, zero_if_null
 from chainlens.operators import reports as rp
 from chainlens.operators.flows import asset_flows, wallet_legs, wallet_outputs
 from chainlens.operators.sizing import broadcast_if_small, materialize
@@ -135,8 +135,7 @@ def reward_intervals(spark: SparkSession, root: str) -> DataFrame:
     lagged = previous_row(m, ["wallet", "protocol"], ["block_time", "tx_id"], month, ["txid", "block_time"])
     return lagged.where(F.col("prev_txid").isNotNull()).select(
         "wallet", "protocol", "txid", "prev_txid",
-        F.floor((F.unix_micros(F.col("block_time").cast("timestamp"))
-                 - F.unix_micros(F.col("prev_block_time").cast("timestamp"))) / 1_000_000).cast("long")
+        F.floor((ntz_micros("block_time") - ntz_micros("prev_block_time")) / 1_000_000).cast("long")
         .alias("gap_seconds"))
 
 

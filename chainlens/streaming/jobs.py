@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chainlens.functions import hash_to_hex, scaled, tx_date_text, zero_if_null
+from chainlens.functions import hash_to_hex, hour_start, ntz_micros, scaled, tx_date_text, zero_if_null
 from chainlens.operators.prices import valid_tick
 from chainlens.operators.sizing import broadcast_if_small
 from chainlens.sources.ledger import Ledger
@@ -138,7 +138,7 @@ def hourly_payments_stream(
     tx = ledger.tx.select(F.col("id").alias("tx_id"), "block_id")
     block = ledger.block.select(F.col("id").alias("block_id"), "time")
     timed = pay.join(tx, "tx_id").join(block, "block_id").withColumn(
-        "window_start", F.date_trunc("hour", F.col("time")).cast("timestamp_ntz"))
+        "window_start", hour_start("time"))
     agg = timed.groupBy("protocol", "window_start").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("value").alias("v"))
 
@@ -170,8 +170,8 @@ def latest_price_stream(
     ticks = stream_table(spark, root, "price_ticks", max_files_per_trigger=max_files_per_trigger)
     ok = ticks.where(valid_tick())
     best = ok.groupBy("pair").agg(F.min(F.struct(
-        (-F.unix_micros(F.col("ts").cast("timestamp"))).alias("nt"),
-        (-F.unix_micros(F.col("received_at").cast("timestamp"))).alias("nr"),
+        (-ntz_micros("ts")).alias("nt"),
+        (-ntz_micros("received_at")).alias("nr"),
         F.col("source"), F.col("price"), F.col("ts"), F.col("received_at"),
     )).alias("b"))
 

@@ -52,3 +52,20 @@ def test_reports_have_no_cartesian_product_or_python(spark, tables, name):
 def test_scan_prunes_columns(spark, tables):
     plan = JOBS["wallet_history"](spark, tables["sf0.001"])._jdf.queryExecution().executedPlan().toString()
     assert "data_hash" not in plan and "stake_address" not in plan
+
+
+def test_time_arithmetic_ignores_session_zone(spark):
+    import datetime as dt
+
+    from chainlens.functions import hour_start, ntz_micros
+
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30), dt.datetime(2024, 3, 10, 3, 30, 0, 5))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        r = df.select((ntz_micros("b") - ntz_micros("a")).alias("d"), hour_start("a").alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert r.d == 3_600_000_005
+    assert r.h == dt.datetime(2024, 3, 10, 2, 0)
