@@ -96,3 +96,12 @@ def test_latest_tx_tie_goes_to_smallest_hash(spark):
     top = history.newest_rows(h, 5).where("rank = 1").collect()[0]
     assert bytes.fromhex(top.tx_hash)[0] == 8
     assert top.remaining == 11 - 5
+
+
+def test_coin_token_flows_agree_with_coin_flows(spark, tables):
+    from chainlens.plans import wallet_jobs
+
+    root = tables["sf0.01"]
+    a = {(r.wallet, r.tx_id): r.net for r in wallet_jobs.wallet_tx_coin_flows(spark, root).collect()}
+    b = {(r.wallet, r.tx_id): r.net_coin for r in wallet_jobs.wallet_tx_coin_token_flows(spark, root).collect()}
+    assert a == b
