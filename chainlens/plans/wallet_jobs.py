@@ -140,25 +140,37 @@ def approx_distinct_counterparties(spark: SparkSession, root: str) -> DataFrame:
         "wallet", F.coalesce("exact", "est").cast("long").alias("payers_approx"))
 
 
-def approx_top_payees(spark: SparkSession, root: str, k: int = 20, candidates: int = 200) -> DataFrame:
-    """The ``k`` most paid addresses. Raw row counts with map-side partial
-    aggregation pick the candidates; their outputs are then counted exactly
-    by distinct id, which removes repeated deliveries."""
-    lg = ledger(spark, root)
-    raw = lg.tx_out.groupBy("address").agg(F.count(F.lit(1)).alias("n"))
-    top = raw.orderBy(F.col("n").desc(), F.col("address")).limit(candidates).select("address")
-    from chainlens.operators.sizing import broadcast_if_small
-
-    cand = broadcast_if_small(top)
-    exact = lg.tx_out.select("address", "id").join(cand, "address", "left_semi").groupBy(
-        "address").agg(F.countDistinct("id").alias("outputs_approx"))
-    ranked = exact.orderBy(F.col("outputs_approx").desc(), F.col("address")).limit(k)
+def approx_top_payees(spark: SparkSession, root: str, k: int = 20, probe: int = 200) -> DataFrame:
+    """The ``k`` most paid addresses with their output counts, without a
+    shuffle of the whole output table by address.
+
+    Raw row counts (map-side partial aggregation) over-count an address only
+    by repeated deliveries. The ``probe`` addresses with the most rows are
+    counted exactly by distinct id; the k-th largest of those exact counts,
+    T, is a lower bound of the true k-th count. Every address that can be in
+    the top k has a raw count of at least T, and there are at most
+    rows / T of them; those are counted exactly and ranked. The result is
+    the exact top k; no address is left out by a cap."""
     from pyspark.sql import Window
 
-    order = Window.orderBy(F.col("outputs_approx").desc(), F.col("address"))
-    return ranked.select(
-        F.row_number().over(order).cast("int").alias("rank"), "address",
-        F.col("outputs_approx").cast("long"))
+    from chainlens.operators.sizing import broadcast_if_small
+
+    lg = ledger(spark, root)
+    raw = materialize(lg.tx_out.groupBy("address").agg(F.count(F.lit(1)).alias("n")))
+
+    def exact_counts(addresses: DataFrame) -> DataFrame:
+        cand = broadcast_if_small(addresses.select("address"))
+        return lg.tx_out.select("address", "id").join(cand, "address", "left_semi").groupBy(
+            "address").agg(F.countDistinct("id").alias("outputs"))
+
+    probed = exact_counts(raw.orderBy(F.col("n").desc(), F.col("address")).limit(probe))
+    kth = probed.orderBy(F.col("outputs").desc()).limit(k).agg(F.min("outputs").alias("t")).first()["t"]
+    threshold = kth if kth is not None else 0
+    final = exact_counts(raw.where(F.col("n") >= F.lit(threshold)))
+    order = Window.orderBy(F.col("outputs").desc(), F.col("address"))
+    top = final.orderBy(F.col("outputs").desc(), F.col("address")).limit(k)
+    return top.select(F.row_number().over(order).cast("int").alias("rank"), "address",
+                      F.col("outputs").cast("long").alias("outputs_approx"))
 
 
 def wallet_activity_span(spark: SparkSession, root: str) -> DataFrame:
