@@ -9,9 +9,10 @@ exactly once. State stays bounded by what the job must remember: ids of
 tracked-wallet or protocol outputs (to drop repeated deliveries), one row
 per key of the result, and spends whose output has not arrived yet.
 
-For large state set ``spark.sql.streaming.stateStore.providerClass`` to
-``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``
-before a job first starts.
+Queries start with the RocksDB state store (state on local disk with
+changelog checkpoints to the checkpoint folder, so it can exceed executor
+memory); the setting is applied to the starting query only and kept in its
+checkpoint for restarts.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from chainlens.sources.tables import KeyedTable, VersionedTable
 from chainlens.streaming.sources import stream_table
 
 COMPACT_AFTER_PARTS = 32
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,16 @@ def _run(df: DataFrame, mode: str, checkpoint: str, handler, available_now: bool
     w = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
-    q = w.trigger(availableNow=True).start() if available_now else w.start()
+    spark = df.sparkSession
+    previous = spark.conf.get(STATE_STORE_KEY, None)
+    spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+    try:
+        q = w.trigger(availableNow=True).start() if available_now else w.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_STORE_KEY)
+        else:
+            spark.conf.set(STATE_STORE_KEY, previous)
     if available_now:
         q.awaitTermination()
     return q
