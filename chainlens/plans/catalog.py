@@ -28,6 +28,8 @@ JOBS = {
     "reward_kind_classifier": ledger_jobs.reward_kind_classifier,
     "wallet_cluster_membership": ledger_jobs.wallet_cluster_membership,
     "protocol_payout_sources": ledger_jobs.protocol_payout_sources,
+    "protocol_address_balances": ledger_jobs.protocol_address_balances,
+    "stake_account_balances": ledger_jobs.stake_account_balances,
         "approx_distinct_counterparties": wallet_jobs.approx_distinct_counterparties,
         "approx_reward_quantiles": report_jobs.approx_reward_quantiles,
         "approx_top_payees": wallet_jobs.approx_top_payees,

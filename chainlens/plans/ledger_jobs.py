@@ -171,3 +171,44 @@ def protocol_payout_sources(spark: SparkSession, root: str) -> DataFrame:
     return g.join(own, ["protocol", "payer"], "left").select(
         "protocol", "month", "payer", "txs", "coin_spent",
         F.coalesce("registered", F.lit(False)).alias("registered"))
+
+
+def protocol_address_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Current coin held by each registered protocol address: the value and
+    number of its unspent outputs, zeros included, to watch how much a
+    reward or treasury address still holds."""
+    from chainlens.operators.balances import unspent_wallet_outputs
+    from chainlens.operators.flows import wallet_outputs
+
+    lg, reg = ledger(spark, root), registry(spark, root)
+    addrs = reg.select(F.col("address").alias("wallet")).distinct()
+    u = unspent_wallet_outputs(lg, addrs, wallet_outputs(lg, addrs))
+    g = u.groupBy(F.col("wallet").alias("address")).agg(
+        F.sum("value").alias("v"), F.count(F.lit(1)).alias("n"))
+    return reg.select("protocol", "route", "address").distinct().join(g, "address", "left").select(
+        "protocol", "route", "address", scaled(zero_if_null("v")).alias("balance"),
+        zero_if_null("n").cast("long").alias("unspent_outputs"))
+
+
+def stake_account_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Account view of tracked wallets: for each stake address seen on a
+    tracked wallet's outputs, the unspent coin of every output carrying that
+    stake address (whatever its payment address), the number of payment
+    addresses holding it, and how many tracked wallets share the account."""
+    lg, w = ledger(spark, root), wallets(spark, root)
+    outs = lg.tx_out.select("id", "tx_id", "index", "address", "stake_address", "value").where(
+        F.col("stake_address").isNotNull()).distinct()
+    tracked_addresses = broadcast_if_small(w.select(F.col("wallet").alias("address")))
+    keys = outs.join(tracked_addresses, "address", "left_semi").select("stake_address", "address").distinct()
+    tracked = keys.groupBy("stake_address").agg(F.count(F.lit(1)).alias("tracked_wallets"))
+    acct = outs.join(broadcast_if_small(tracked.select("stake_address")), "stake_address", "left_semi")
+    spends = lg.tx_in.select(F.col("tx_out_id").alias("tx_id"), F.col("tx_out_index").alias("index"))
+    unspent = acct.join(spends, ["tx_id", "index"], "left_anti")
+    g = unspent.groupBy("stake_address").agg(
+        F.sum("value").alias("v"), F.count(F.lit(1)).alias("n"),
+        F.countDistinct("address").alias("addresses"))
+    return tracked.join(g, "stake_address", "left").select(
+        "stake_address", scaled(zero_if_null("v")).alias("balance"),
+        zero_if_null("n").cast("long").alias("unspent_outputs"),
+        zero_if_null("addresses").cast("long").alias("payment_addresses"),
+        F.col("tracked_wallets").cast("long"))
