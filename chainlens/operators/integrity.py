@@ -76,10 +76,17 @@ def integrity_counts(ledger: Ledger) -> DataFrame:
     included. Counts are numbers of distinct ids."""
     parts = []
     for t in _TABLES:
-        df = getattr(ledger, t)
-        parts.append(_row(t, "rows", _count(_distinct_ids(df))))
-        rep = df.groupBy("id").agg(F.count(F.lit(1)).alias("c")).where("c >= 2")
-        parts.append(_row(t, "repeated_ids", _count(rep)))
+        # One aggregation per table gives both the distinct and the repeated ids.
+        per_id = getattr(ledger, t).groupBy("id").agg(F.count(F.lit(1)).alias("c"))
+        both = per_id.agg(
+            F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("c") >= 2, 1)).alias("repeated_ids"))
+        parts.append(both.select(
+            F.lit(t).alias("table_name"),
+            F.explode(F.array(
+                F.struct(F.lit("rows").alias("check"), F.col("rows").cast("long").alias("count")),
+                F.struct(F.lit("repeated_ids").alias("check"), F.col("repeated_ids").cast("long").alias("count")),
+            )).alias("r"),
+        ).select("table_name", "r.check", "r.count"))
     for t, checks in failing_rows(ledger).items():
         for check, rows in checks.items():
             parts.append(_row(t, check, _count(_distinct_ids(rows))))
