@@ -92,3 +92,21 @@ def test_latest_price_stream_ignores_older_late_ticks(spark, tables, scratch_dir
     top = ticks.groupBy("pair").agg(F.max("ts").alias("ts"))
     got = {r.pair: r.ts for r in table.current().collect()}
     assert got == {r.pair: r.ts for r in top.collect()}
+
+
+def test_hourly_stream_updates_windows_with_late_payments(spark, tables, scratch_dir):
+    from chainlens.functions import hour_start, scaled
+
+    src, root = _stream_root(tables, scratch_dir, {"tx_out"})
+    rest = _split(src, root, "tx_out", 4, 2)
+    lg, reg = ledger(spark, src), registry(spark, src)
+    run = sj.StreamRun(f"{scratch_dir}/ckpt", f"{scratch_dir}/out")
+    sj.hourly_payments_stream(spark, root, lg, reg, run, max_files_per_trigger=1)
+    rest()
+    _, table = sj.hourly_payments_stream(spark, root, lg, reg, run, max_files_per_trigger=1)
+    pay = matching.protocol_payments(lg, reg).select("protocol", "output_id", "tx_id", "value").distinct()
+    timed = pay.join(lg.tx.select(F.col("id").alias("tx_id"), "block_id"), "tx_id").join(
+        lg.block.select(F.col("id").alias("block_id"), "time"), "block_id")
+    want = timed.groupBy("protocol", hour_start("time").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("payments"), scaled(F.sum("value")).alias("coin"))
+    assert sorted(map(tuple, table.current().collect())) == sorted(map(tuple, want.collect()))
