@@ -11,6 +11,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from chainlens.operators.sizing import clear_materialized
 from chainlens.plans.catalog import JOBS
 from chainlens.sources.tables import VersionedTable
 
@@ -25,6 +26,7 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"chainlens-{args.job}").getOrCreate()
     df = JOBS[args.job](spark, args.tables)
     VersionedTable(spark, args.output, df.schema, args.format).replace(df)
+    clear_materialized(spark)
 
 
 if __name__ == "__main__":

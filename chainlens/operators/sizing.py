@@ -31,4 +31,24 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/chainlens-materialized/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    _MATERIALIZED.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# Folders written by materialize() in this process, for clear_materialized().
+_MATERIALIZED: list[str] = []
+
+
+def clear_materialized(spark) -> int:
+    """Delete the folders that ``materialize`` wrote in this process. Call it
+    once the results that read them have been written; returns how many
+    folders were removed."""
+    from chainlens.sources.tables import _hadoop_fs
+
+    removed = 0
+    while _MATERIALIZED:
+        path = _MATERIALIZED.pop()
+        fs, p, _ = _hadoop_fs(spark, path)
+        if fs.exists(p) and fs.delete(p, True):
+            removed += 1
+    return removed

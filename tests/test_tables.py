@@ -112,3 +112,12 @@ def test_quarantine_tables(spark, tables, scratch_dir):
     bad = write_rejected_ticks(spark, root, f"{scratch_dir}/rejected_ticks")
     rejected = spark.read.parquet(bad)
     assert rejected.where("price > 0 and not isnan(price)").count() == 0
+
+
+def test_materialized_folders_are_cleared(spark, tables):
+    from chainlens.operators.sizing import clear_materialized, materialize
+
+    df = materialize(spark.range(10).toDF("x"))
+    assert df.count() == 10
+    assert clear_materialized(spark) >= 1
+    assert clear_materialized(spark) == 0
