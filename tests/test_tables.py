@@ -117,7 +117,7 @@ def test_quarantine_tables(spark, tables, scratch_dir):
 def test_materialized_folders_are_cleared(spark, tables):
     from chainlens.operators.sizing import clear_materialized, materialize
 
-    df = materialize(spark.range(10).toDF("x"))
+    df = materialize(spark.range(10).toDF("x"), min_bytes=0)
     assert df.count() == 10
     assert clear_materialized(spark) >= 1
     assert clear_materialized(spark) == 0
