@@ -134,7 +134,12 @@ def reward_kind_classifier(spark: SparkSession, root: str) -> DataFrame:
     from training."""
     from chainlens.operators import kinds
 
-    feats = kinds.match_features(ledger(spark, root), registry(spark, root))
+    from chainlens.session import ensure_rdd_checkpoint_dir
+
+    # Training passes over the features several times; write them once
+    # (one row per protocol match) instead of recomputing the joins per pass.
+    ensure_rdd_checkpoint_dir(spark)
+    feats = kinds.match_features(ledger(spark, root), registry(spark, root)).checkpoint()
     train_rows, _ = kinds.split(feats)
     model = kinds.train(train_rows)
     held = (F.abs(F.xxhash64("protocol", "tx_id")) % 1000) < 250
