@@ -101,13 +101,21 @@ def load_full_history(spark: SparkSession, lg: Ledger, w: DataFrame, table: Vers
     return table.read()
 
 
-def sync_history(spark: SparkSession, lg: Ledger, w: DataFrame, table: VersionedTable) -> DataFrame:
+def sync_history(
+    spark: SparkSession, lg: Ledger, w: DataFrame, table: VersionedTable, complete_only: bool = True
+) -> DataFrame:
     """One incremental sync of ``table``: cursors from its committed rows,
     the new batch after them, appended as one part (nothing is written for
     an empty batch). A sync stopped before its commit leaves no readable
-    rows, so a rerun neither loses nor repeats rows. Returns the batch."""
+    rows, so a rerun neither loses nor repeats rows. With ``complete_only``
+    the batch stops at the last block complete in all tables, so rows that
+    have not landed yet are taken by a later sync. Returns the batch."""
     saved = table.read()
     cursors = w.join(hist.block_cursors(saved), "wallet", "left").select("wallet", "cursor")
     batch = hist.wallet_history(lg, w, cursors)
+    if complete_only:
+        horizon = hist.complete_block_horizon(lg)
+        if horizon is not None:
+            batch = batch.where(F.col("block_id") <= F.lit(horizon))
     table.append(batch, skip_empty=True)
     return batch

@@ -60,3 +60,20 @@ def test_report_candidates_from_hash_list_flag_junk(spark, tables):
     found = hash_lookup(spark, root)
     valid = clean.where("valid").select("wallet", F.col("hash_hex").alias("txid")).distinct()
     assert found.join(valid, ["wallet", "txid"], "left_anti").count() == 0
+
+
+def test_sync_waits_for_blocks_whose_rows_have_not_landed(spark, scratch_dir):
+    from chainlens.sources.ledger import Ledger
+
+    lg = hl.build(spark)
+    # Transaction 12 (block 4) has its outputs but not yet its tx row.
+    partial = Ledger(block=lg.block, tx=lg.tx.where("id != 12"), tx_out=lg.tx_out, tx_in=lg.tx_in,
+                     ma_tx_out=lg.ma_tx_out, ma_tx_mint=lg.ma_tx_mint, multi_asset=lg.multi_asset)
+    assert hist.complete_block_horizon(partial) == 3
+    table = history_jobs.history_table(spark, f"{scratch_dir}/history")
+    first = history_jobs.sync_history(spark, partial, hl.wallets(spark), table)
+    assert max(r.block_id for r in first.collect()) == 3
+    history_jobs.sync_history(spark, lg, hl.wallets(spark), table)
+    full = hist.wallet_history(lg, hl.wallets(spark))
+    assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, full.collect()))
+    assert hist.complete_block_horizon(lg) is None
