@@ -131,7 +131,9 @@ def approx_distinct_counterparties(spark: SparkSession, root: str) -> DataFrame:
     counts, where a sketch is least exact in relative terms, are counted
     exactly, and those wallets have few payers by definition."""
     lg, w = ledger(spark, root), wallets(spark, root)
-    p = materialize(bal.payers(lg, w))
+    # The sketch ignores repeats, so payer rows go in without a distinct;
+    # only the exact counts of small wallets deduplicate.
+    p = materialize(bal.payers(lg, w, distinct=False).select("wallet", "payer"))
     est = p.groupBy("wallet").agg(F.approx_count_distinct("payer", 0.01).alias("est"))
     small = est.where(F.col("est") < 200).select("wallet")
     exact = p.join(small, "wallet", "left_semi").groupBy("wallet").agg(
