@@ -38,12 +38,11 @@ def test_dates_do_not_shift_with_session_zone(spark):
     assert tuple(r) == ("2024-03-10", "02:30")
 
 
-REPORTS = ["coin_airdrop_report", "token_airdrop_report", "staking_rewards_report",
-           "multi_protocol_reward_report", "wallet_history", "wallet_tx_coin_flows"]
+BATCH_JOBS = sorted(n for n in JOBS if not n.endswith("_stream") and n != "history_stream_sync")
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_reports_have_no_cartesian_product_or_python(spark, tables, name):
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_plans_have_no_cartesian_product_or_python(spark, tables, name):
     plan = JOBS[name](spark, tables["sf0.001"])._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
