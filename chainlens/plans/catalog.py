@@ -26,6 +26,7 @@ JOBS = {
         "reward_coin_trace": ledger_jobs.reward_coin_trace,
         "address_common_input_clusters": ledger_jobs.address_common_input_clusters,
     "reward_kind_classifier": ledger_jobs.reward_kind_classifier,
+    "reward_kind_classifier_metrics": ledger_jobs.reward_kind_classifier_metrics,
     "wallet_cluster_membership": ledger_jobs.wallet_cluster_membership,
     "protocol_payout_sources": ledger_jobs.protocol_payout_sources,
     "protocol_address_balances": ledger_jobs.protocol_address_balances,

@@ -217,3 +217,14 @@ def stake_account_balances(spark: SparkSession, root: str) -> DataFrame:
         zero_if_null("n").cast("long").alias("unspent_outputs"),
         zero_if_null("addresses").cast("long").alias("payment_addresses"),
         F.col("tracked_wallets").cast("long"))
+
+
+def reward_kind_classifier_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of the reward-kind classifier on its held-out rows: per
+    protocol, ledger-derived kind and predicted kind, the number of rows
+    (a confusion matrix), with the protocol's held-out accuracy."""
+    pred = reward_kind_classifier(spark, root).where("held_out")
+    cells = pred.groupBy("protocol", "kind", "predicted_kind").agg(F.count(F.lit(1)).alias("rows"))
+    acc = pred.groupBy("protocol").agg(
+        F.avg((F.col("kind") == F.col("predicted_kind")).cast("double")).alias("accuracy"))
+    return cells.join(acc, "protocol").select("protocol", "kind", "predicted_kind", "rows", "accuracy")

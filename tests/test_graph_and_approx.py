@@ -126,3 +126,16 @@ def test_wallet_cluster_membership_matches_union_find(spark, tables):
     got = {r.wallet: (r.cluster_id, r.cluster_size, r.tracked_wallets)
            for r in ledger_jobs.wallet_cluster_membership(spark, root).collect()}
     assert got == {x: (c, s, per_cluster[c]) for x, (c, s) in want_ids.items()}
+
+
+def test_classifier_metrics_are_consistent(spark, tables):
+    from chainlens.plans import ledger_jobs
+
+    m = ledger_jobs.reward_kind_classifier_metrics(spark, tables["sf0.001"]).collect()
+    by_protocol = defaultdict(lambda: [0, 0])
+    for r in m:
+        by_protocol[r.protocol][0] += r.rows
+        by_protocol[r.protocol][1] += r.rows if r.kind == r.predicted_kind else 0
+    for r in m:
+        total, right = by_protocol[r.protocol]
+        assert abs(r.accuracy - right / total) < 1e-9
