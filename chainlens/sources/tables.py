@@ -9,6 +9,9 @@ Nothing is ever deleted: replacing a table means committing a new snapshot.
 
 Stream sinks pass their micro-batch id as a tag, which makes a replayed batch
 a no-op and gives exactly-once output with ``foreachBatch``.
+
+A table has one writer at a time (one job or one streaming query); readers
+may run at any time and always see whole parts.
 """
 
 from __future__ import annotations
