@@ -17,6 +17,7 @@ checkpoint for restarts.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,26 +70,78 @@ def _maybe_compact(table: KeyedTable) -> None:
 
 # ---- history ------------------------------------------------------------
 
+PENDING_SCHEMA = T.StructType([
+    T.StructField("wallet", T.StringType()), T.StructField("id", T.LongType()),
+    T.StructField("tx_id", T.LongType()),
+])
+
+
+def _committed_folder(spark: SparkSession, root: str, prefix: str) -> str | None:
+    """The committed sub-folder of ``root`` whose name starts with
+    ``prefix``, if any."""
+    from chainlens.sources.tables import _hadoop_fs
+
+    fs, p, jvm = _hadoop_fs(spark, root)
+    if not fs.exists(p):
+        return None
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            return f"{root}/{name}"
+    return None
+
+
 def history_stream(
     spark: SparkSession, root: str, ledger: Ledger, wallets: DataFrame, run: StreamRun,
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ):
     """Append new history rows of tracked wallets as outputs stream in.
-    Repeated deliveries of an output are dropped by id; ``tx`` and
-    ``block`` are static tables that must already hold the rows' context."""
+
+    Repeated deliveries of an output are dropped by id. Each micro-batch is
+    joined with ``tx`` and ``block`` as they are at that moment; outputs
+    whose transaction or block row has not landed yet are written to a
+    pending folder, which the query also reads as a stream, so they are
+    tried again in a later batch (or run) instead of being lost. A replayed
+    batch reuses its recorded pending decision, so no output is written
+    twice. ``ledger`` is not read: context comes from ``root`` per batch."""
+    from chainlens.sources.ledger import read_table
+    from chainlens.sources.tables import _hadoop_fs
+
     table = VersionedTable(spark, run.table_path, HISTORY_SCHEMA)
+    pending_root = f"{run.checkpoint.rstrip('/')}-pending"
+    fs, p, _ = _hadoop_fs(spark, pending_root)
+    if not fs.exists(p):
+        fs.mkdirs(p)
     w = broadcast_if_small(wallets.select("wallet"))
     outs = stream_table(spark, root, "tx_out", max_files_per_trigger=max_files_per_trigger)
     mine = outs.join(w, outs.address == w.wallet).select("wallet", "id", "tx_id").dropDuplicates(["id"])
-    tx = ledger.tx.select(F.col("id").alias("tx_id"), "hash", "block_id")
-    block = ledger.block.select(F.col("id").alias("block_id"), F.col("time").alias("timestamp"))
-    rows = mine.join(tx, "tx_id").join(block, "block_id").select(
-        "wallet", hash_to_hex("hash").alias("tx_hash"), "block_id", "timestamp")
+    retry = (spark.readStream.schema(PENDING_SCHEMA).option("recursiveFileLookup", "true")
+             .parquet(pending_root))
+    arrivals = mine.unionByName(retry)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, skip_empty=True, tag=batch_id)
+    def context_rows(rows: DataFrame) -> DataFrame:
+        tx = read_table(spark, root, "tx").select(F.col("id").alias("tx_id"), "hash", "block_id")
+        block = read_table(spark, root, "block").select(
+            F.col("id").alias("block_id"), F.col("time").alias("timestamp"))
+        return rows.join(tx, "tx_id").join(block, "block_id")
 
-    return _run(rows, "append", run.checkpoint, handle, available_now), table
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if table.has_tag(batch_id):
+            return
+        prefix = f"{batch_id:012d}."
+        decided = _committed_folder(spark, pending_root, prefix)
+        if decided is None:
+            matched_ids = context_rows(batch).select("id")
+            waiting = batch.join(matched_ids, "id", "left_anti")
+            target = f"{pending_root}/{prefix}{uuid.uuid4().hex[:8]}"
+            waiting.write.mode("errorifexists").parquet(target)
+            decided = target
+        deferred = spark.read.schema(PENDING_SCHEMA).parquet(decided).select("id")
+        rows = context_rows(batch.join(deferred, "id", "left_anti")).select(
+            "wallet", hash_to_hex("hash").alias("tx_hash"), "block_id", "timestamp")
+        table.append(rows, skip_empty=False, tag=batch_id)
+
+    return _run(arrivals, "append", run.checkpoint, handle, available_now), table
 
 
 # ---- protocol matches ---------------------------------------------------

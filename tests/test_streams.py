@@ -110,3 +110,24 @@ def test_hourly_stream_updates_windows_with_late_payments(spark, tables, scratch
     want = timed.groupBy("protocol", hour_start("time").alias("window_start")).agg(
         F.count(F.lit(1)).alias("payments"), scaled(F.sum("value")).alias("coin"))
     assert sorted(map(tuple, table.current().collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_history_stream_waits_for_transactions_that_land_late(spark, tables, scratch_dir):
+    import pyarrow.compute as pc
+
+    src, root = _stream_root(tables, scratch_dir, {"tx_out", "tx"})
+    _split(src, root, "tx_out", 2, 2)
+    tx = pq.read_table(f"{src}/tx.parquet")
+    cut = pc.quantile(tx["id"], q=0.7)[0].as_py()
+    os.makedirs(f"{root}/tx.parquet")
+    pq.write_table(tx.filter(pc.less_equal(tx["id"], cut)), f"{root}/tx.parquet/part-000.parquet")
+    lg, w = ledger(spark, src), wallets(spark, src)
+    run = sj.StreamRun(f"{scratch_dir}/ckpt", f"{scratch_dir}/out")
+    _, table = sj.history_stream(spark, root, lg, w, run)
+    early = table.read().count()
+    pq.write_table(tx.filter(pc.greater(tx["id"], cut)), f"{root}/tx.parquet/part-001.parquet")
+    _, table = sj.history_stream(spark, root, lg, w, run)
+    got = sorted(tuple(r) for r in table.read().collect())
+    want = sorted(tuple(r) for r in hist.wallet_history(lg, w).collect())
+    assert early < len(want)
+    assert got == want
