@@ -217,7 +217,8 @@ def remove_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text
     in a document with a smaller key, as the texts came in. Null and empty
     texts have no words; texts without a key neither lose words nor make
     others lose them; rows that repeat a key don't make each other lose any."""
-    rows = docs.select(docs[key].cast("long").alias("key"), docs[text].cast("string").alias("text"))
+    every = docs.select(docs[key].cast("long").alias("key"), docs[text].cast("string").alias("text"))
+    rows = every.where("key IS NOT NULL")  # said here, so that both joins below share one exchange of the texts
     same = Window.partitionBy("name")
 
     def places(found: DataFrame, repeated) -> DataFrame:
@@ -241,4 +242,6 @@ def remove_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text
             yield pa.RecordBatch.from_pydict(columns)
 
     kind = "key long, n_words long, n_removed long, kept_sha256 string" + ", kept_text string" * keep_text
-    return rows.join(repeats, "key", "left").select("key", "text", "places").mapInArrow(finish, kind).withColumnRenamed("key", key)
+    judged = rows.join(repeats, "key", "left").select("key", "text", "places").mapInArrow(finish, kind)
+    others = every.where("key IS NULL").withColumn("places", F.lit(None).cast("array<struct<place:bigint,length:int>>"))
+    return judged.unionByName(others.mapInArrow(finish, kind)).withColumnRenamed("key", key)
