@@ -11,7 +11,8 @@ Two exchanges follow. The first finds the symbols that several documents
 share; texts without any are done. The second compares the windows under
 shared symbols and so verifies the repeats. What a task already knows to be
 repeated is settled there, so a passage that many documents share sends one
-row from each part of the input, not one from each document."""
+row from each part of the input, not one from each document. The symbol of a
+whole text finds exact copies, whose windows need no second look."""
 
 from __future__ import annotations
 
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute  # noqa: F401
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.llm import spans
@@ -31,6 +32,7 @@ ROUNDS = 4
 U64 = np.uint64
 _NOWHERE = -(1 << 40)  # context beyond a text's edge
 _TAG_SHIFT = 40  # positions carry a tag of their text above this bit
+_WHOLE = -1  # the length of a row that speaks for a whole text
 _FOUND = "name long, key long, place long, length int, known boolean"
 
 
@@ -92,15 +94,15 @@ def window_symbols(words: np.ndarray, first: np.ndarray, window: int) -> np.ndar
     return top
 
 
-def _texts(column: pa.Array) -> tuple[spans.Texts, np.ndarray, np.ndarray]:
-    """Words, their hashes, and a tag of each text that keeps apart the
-    positions of different texts with one key."""
+def _texts(column: pa.Array) -> tuple[spans.Texts, np.ndarray, np.ndarray, np.ndarray]:
+    """Words, their hashes, the symbol of each whole text, and a tag made of
+    it that keeps apart the positions of different texts with one key."""
     texts = spans.split_words(column, spans.SPACED)
     words = texts.hashes()
     sums = np.append(U64(0), np.cumsum(spans.mix(words + np.arange(len(words)).astype(U64) - np.repeat(
         texts.first[:-1], texts.counts()).astype(U64)), dtype=U64))
-    tags = (sums[texts.first[1:]] - sums[texts.first[:-1]]) >> U64(_TAG_SHIFT + 1)
-    return texts, words, tags.astype(np.int64) << _TAG_SHIFT
+    whole = spans.mix(sums[texts.first[1:]] - sums[texts.first[:-1]])
+    return texts, words, whole, (whole >> U64(_TAG_SHIFT + 1)).astype(np.int64) << _TAG_SHIFT
 
 
 def _keys(column: pa.Array) -> np.ndarray:
@@ -132,9 +134,16 @@ def _symbol_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
     """The shared-symbol candidates: stretches of windows with one symbol."""
     for part in spans.pieces(batches, "text"):
         part = part.filter(part.column("key").is_valid())
-        texts, words, tags = _texts(part.column("text"))
+        texts, words, whole, tags = _texts(part.column("text"))
         if len(words) < window:
             continue
+        long = np.flatnonzero(texts.counts() >= window)
+        keys = _keys(part.column("key"))[long]
+        order, least, _ = _by_name(whole[long], keys)
+        long, keys = long[order], keys[order]
+        copies = keys > least
+        names = np.where(copies, spans.mix(whole[long] + keys.astype(U64)), whole[long])
+        yield _batch(names, keys, tags[long], np.full(len(long), _WHOLE), copies)
         top = window_symbols(words, texts.first, window)
         owner = texts.owner()
         at = np.flatnonzero(texts.first[owner + 1] - np.arange(len(words)) >= window)
@@ -154,35 +163,42 @@ def _symbol_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         yield _batch(names, keys, places, length, shared)
 
 
-def _inside(column: pa.Array, texts: spans.Texts, tags: np.ndarray, reach: int) -> np.ndarray:
-    """Marks the words that the (place, length) lists of the texts cover,
-    each stretch longer by ``reach``."""
+def _inside(column: pa.Array, texts: spans.Texts, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words where stretches of the texts' (place, length) lists lie, and
+    the texts that a list names as a whole."""
     step = np.zeros(len(texts.start) + 1, np.int64)
     owner = np.repeat(np.arange(len(column)), pa.compute.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False))
     flat = column.flatten()
     place, length = (np.asarray(flat.field(i)) for i in (0, 1))
     own = (place >> _TAG_SHIFT) == (tags[owner] >> _TAG_SHIFT)
+    whole = np.zeros(len(texts), bool)
+    whole[owner[own & (length == _WHOLE)]] = True
+    own &= length != _WHOLE
     begin = texts.first[owner[own]] + (place[own] & ((1 << _TAG_SHIFT) - 1))
     np.add.at(step, begin, 1)
-    np.add.at(step, begin + length[own] + reach, -1)
-    return np.cumsum(step[:-1]) > 0
+    np.add.at(step, begin + length[own], -1)
+    return np.cumsum(step[:-1]) > 0, whole
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The windows under shared symbols. Those that a text here with a
     smaller key holds too are known to be repeats."""
     for part in spans.pieces(batches, "text"):
-        texts, words, tags = _texts(part.column("text"))
-        marked = _inside(part.column("places"), texts, tags, 0)
+        texts, words, _, tags = _texts(part.column("text"))
+        marked, copied = _inside(part.column("places"), texts, tags)
         names, at = spans.runs(words, texts.first, window)
-        names, at = names[marked[at]], at[marked[at]]
         owner = np.searchsorted(texts.first, at, side="right") - 1
+        chosen = marked[at] | copied[owner]
+        names, at, owner = names[chosen], at[chosen], owner[chosen]
         keys = _keys(part.column("key"))[owner]
         places = (at - texts.first[owner]) + tags[owner]
         order, least, _ = _by_name(names, keys)
-        later = np.zeros(len(names), bool)
-        later[order] = keys[order] > least
-        yield _batch(names[~later], keys[~later], places[~later], np.ones((~later).sum(), np.int32), np.zeros((~later).sum(), bool))
+        later = copied[owner]
+        later[order] |= keys[order] > least
+        # Windows that a text repeats share the answer to the first of them.
+        open_ = np.flatnonzero(~later)
+        open_ = open_[np.unique(_within(names, owner)[open_], return_index=True)[1]]
+        yield _batch(names[open_], keys[open_], places[open_], np.ones(len(open_)), np.zeros(len(open_), bool))
         if later.any():
             at, keys, places, owner = at[later], keys[later], places[later], owner[later]
             first, length = _stretches(np.append(True, (np.diff(at) != 1) | (np.diff(owner) != 0)))
@@ -190,6 +206,22 @@ def _window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
             yield _batch(spans.mix(keys.astype(U64) * U64(31) + places.astype(U64)), keys, places, length, np.ones(len(first), bool))
 
 
+def _within(names: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Names that are equal only within one text."""
+    return names ^ spans.mix(owner.astype(U64) + U64(1))
+
+
+def _repeated_words(column: pa.Array, texts: spans.Texts, words: np.ndarray, tags: np.ndarray, window: int) -> np.ndarray:
+    """Marks the words inside the listed windows and all equal to them."""
+    marked, _ = _inside(column, texts, tags)
+    touched = spans.per_text(marked, texts.first) > 0
+    names, at = spans.runs(words, texts.first, window)
+    owner = np.searchsorted(texts.first, at, side="right") - 1
+    own = touched[owner]
+    names, at = _within(names[own], owner[own]), at[own]
+    return spans.covered(at[np.isin(names, names[marked[at]])], window, len(words))
+
+
 def _kept(texts: spans.Texts, gone: np.ndarray) -> list[bytes]:
     """The words that stay, joined by single spaces, for each text."""
     kept = np.flatnonzero(~gone)
@@ -221,19 +253,20 @@ def remove_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text
     rows = every.where("key IS NOT NULL")  # said here, so that both joins below share one exchange of the texts
     same = Window.partitionBy("name")
 
-    def places(found: DataFrame, repeated) -> DataFrame:
+    def places(found: DataFrame, repeated: Column) -> DataFrame:
         return found.where(F.col("known") | repeated).groupBy("key").agg(F.collect_list(F.struct("place", "length")).alias("places"))
 
     symbols = rows.mapInArrow(lambda b: _symbol_rows(b, window), _FOUND)
     symbols = symbols.withColumns({"least": F.min("key").over(same), "most": F.max("key").over(same)})
-    shared = places(symbols, F.col("least") != F.col("most"))
+    copied = F.col("key") > F.col("least")
+    shared = places(symbols, F.when(F.col("length") == _WHOLE, copied).otherwise(F.col("least") != F.col("most")))
     windows = rows.join(shared, "key").select("key", "text", "places").mapInArrow(lambda b: _window_rows(b, window), _FOUND)
-    repeats = places(windows.withColumn("least", F.min("key").over(same)), F.col("key") > F.col("least"))
+    repeats = places(windows.withColumn("least", F.min("key").over(same)), copied)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in spans.pieces(batches, "text"):
-            texts, _, tags = _texts(part.column("text"))
-            gone = _inside(part.column("places"), texts, tags, window - 1)
+            texts, words, _, tags = _texts(part.column("text"))
+            gone = _repeated_words(part.column("places"), texts, words, tags, window)
             kept = _kept(texts, gone)
             columns = {"key": part.column("key"), "n_words": pa.array(texts.counts()), "n_removed": pa.array(spans.per_text(gone, texts.first)),
                        "kept_sha256": pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())}
