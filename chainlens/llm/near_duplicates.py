@@ -6,11 +6,11 @@ nothing later. Banded signatures propose candidates, a posterior bound on the
 similarity drops hopeless ones after a few batches of hashes, and the rest is
 confirmed on full sets.
 
-A band that many documents share is searched by rounds, not by all its pairs:
-in each round one member, the best connected, meets the others. Members that
-join its class need no further tests against each other. Rounds go on with
-new leaders until every band holds members of one class, or every member
-outside the largest class has been compared with all others."""
+Of a band that many documents share, not all pairs are tried. One member, the
+best connected, first meets the others, and those it links to are one class.
+Members that stay outside it are then compared on full sets with everything
+their bands lead to, block by block inside a task; of the links found there
+one for each class is reported, which is all that joining classes needs."""
 
 from __future__ import annotations
 
@@ -21,7 +21,6 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute  # noqa: F401
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +29,7 @@ from chainlens.operators.graph import connected_components
 from chainlens.operators.sizing import materialize
 
 HASHES, BAND = 128, 4  # a pair at 0.8 shares no band once in 20 million
+BLOCK_SETS, BLOCK_BYTES = 512, 8 << 20  # compared at once
 BATCH = 32  # hashes compared between two looks at the bound
 
 
@@ -185,34 +185,74 @@ def _links(classes: DataFrame, docs: DataFrame, key: str, text: str, similarity:
         i, F.substring(F.col("signature"), i * (4 * BAND) + 1, F.lit(4 * BAND)))))
     bands = classes.select(band.alias("band"), "key")
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = materialize(bands.join(shared, "band"), 0)
+    members = materialize(bands.join(shared, "band"))
     # The member that meets most others over all its bands leads first.
     weight = members.groupBy("key").agg(F.sum("n").alias("weight"))
-    sets = materialize(_sets(docs, weight, key, text, similarity.words), 0)
-    signed = materialize(classes.join(weight, "key").select("key", "signature", "weight"), 0)
-    state = materialize(members.select("band", "key").join(signed.select("key", "weight"), "key").withColumn("class", F.col("key")), 0)
-    links, turn = [], 0
-    while not state.isEmpty():
-        # One leader for each slot of a band; their number grows by rounds.
-        slot = F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(4**turn))
-        leaders = state.groupBy("band", slot.alias("slot")).agg(
-            F.max_by(F.struct("key", "class"), F.struct("weight", -F.col("key"))).alias("lead"))
-        leaders = materialize(leaders.select("band", F.col("lead.key").alias("leader"), F.col("lead.class").alias("led")), 0)
-        met = state.join(leaders, "band").where("class != led")
-        pairs = met.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
-        for side in ("a", "b"):
-            pairs = pairs.join(signed.select(F.col("key").alias(side), F.col("signature").alias(f"s{side}")), side)
-        links.append(materialize(_confirmed(_plausible(pairs, similarity), sets, similarity.percent), 0))
-        # A leader has met its whole band, so only pairs of others are open.
-        rest = state.drop("class").join(leaders.select("band", F.col("leader").alias("key")), ["band", "key"], "left_anti")
-        state, turn = _open_bands(rest, signed, _union(links)), turn + 1
-    return _union(links) if links else spark.createDataFrame([], "a long, b long")
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for more in frames[1:]:
-        out = out.unionByName(more)
+    sets = materialize(_sets(docs, weight, key, text, similarity.words))
+    signed = materialize(classes.join(weight, "key").select("key", "signature", "weight"))
+    lead = members.join(weight, "key").groupBy("band").agg(
+        F.max_by("key", F.struct("weight", -F.col("key"))).alias("leader"))
+    met = members.join(lead, "band").where("key != leader")
+    pairs = met.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(signed.select(F.col("key").alias(side), F.col("signature").alias(f"s{side}")), side)
+    links = materialize(_confirmed(_plausible(pairs, similarity), sets, similarity.percent))
+
+    labelled = materialize(members.select("band", "key").join(_classes(signed, links), "key"))
+    mixed = labelled.groupBy("band").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.min("key").alias("least")).where("low != high")
+    unsettled = materialize(labelled.join(mixed.select("band", "least"), "band"))
+    if unsettled.isEmpty():
+        return links
+    return links.unionByName(_links_in_blocks(unsettled, sets, similarity.percent))
+
+
+def _links_in_blocks(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between different classes of documents whose bands meet, one at
+    least for each document and class that it is linked with.
+
+    ``unsettled`` has ``key, class`` for each band and the band's ``least``
+    key. Documents outside the largest class of their group are the queries;
+    they meet all blocks of the group."""
+    nodes = unsettled.select("key", "class").distinct()
+    groups = _classes(nodes, unsettled.select(F.col("key").alias("b"), F.col("least").alias("a")).where("a != b").distinct())
+    rows = materialize(nodes.join(groups.select("key", F.col("class").alias("group")), "key").join(sets, "key"))
+    sizes = rows.groupBy("group", "class").agg(F.count("*").alias("n"), F.sum(F.length("hashes")).alias("bytes"))
+    sizes = sizes.groupBy("group").agg(
+        F.max_by("class", F.struct("n", "class")).alias("main"),
+        F.ceil(F.greatest(F.sum("n") / BLOCK_SETS, F.sum("bytes") / BLOCK_BYTES)).alias("blocks"))
+    placed = rows.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
+    each = F.collect_list(F.struct("key", "class", "hashes"))
+    blocks = placed.groupBy("group", "block").agg(each.alias("sets"))
+    queries = placed.where("class != main").groupBy("group", "block").agg(each.alias("queries"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for queries, sets in zip(batch.column("queries"), batch.column("sets")):
+                found = _linked_sets(queries.as_py(), sets.as_py(), percent)
+                yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    pairs = queries.select("group", "queries").join(blocks.select("group", "sets"), "group")
+    return materialize(pairs.select("queries", "sets").mapInArrow(run, "a long, b long"))
+
+
+def _linked_sets(queries: list[dict], sets: list[dict], percent: int) -> list[tuple[int, int]]:
+    """For each query, one linked set of every other class."""
+    values = [np.frombuffer(x["hashes"], np.uint64) for x in sets]
+    sizes = np.array([len(v) for v in values])
+    known, place = np.unique(np.concatenate(values), return_inverse=True)
+    starts = np.append(0, np.cumsum(sizes))[:-1]
+    classes = np.array([x["class"] for x in sets])
+    out = []
+    for query in queries:
+        own = np.frombuffer(query["hashes"], np.uint64)
+        at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+        mine = np.zeros(len(known), np.int64)
+        mine[at[known[at] == own]] = 1
+        shared = np.add.reduceat(mine[place], starts)
+        linked = np.flatnonzero((100 * shared >= percent * (len(own) + sizes - shared)) & (classes != query["class"]))
+        for i in linked[np.unique(classes[linked], return_index=True)[1]]:
+            out.append((min(query["key"], sets[i]["key"]), max(query["key"], sets[i]["key"])))
     return out
 
 
@@ -223,13 +263,6 @@ def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return found.select(F.col("node").alias("key"), F.col("component").alias("class"))
 
 
-def _open_bands(members: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The members of bands that still hold several classes."""
-    labelled = materialize(members.join(_classes(nodes, links), "key"), 0)
-    mixed = labelled.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    return materialize(labelled.join(mixed.select("band"), "band"), 0)
-
-
 def near_duplicate_classes(
     docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: Similarity = Similarity()
 ) -> DataFrame:
@@ -240,10 +273,10 @@ def near_duplicate_classes(
     Null and empty texts have no shingles and are linked with nothing, and so
     are rows without a key. Rows that repeat a key are one document in links.
     """
-    signed = materialize(_signed(docs, key, text, similarity.words), 0)
+    signed = materialize(_signed(docs, key, text, similarity.words))
     same = ["low", "high", "n_shingles"]  # equal for equal sets
     classes = materialize(signed.where("n_shingles > 0 AND key IS NOT NULL").groupBy(*same).agg(
-        F.min("key").alias("first"), F.any_value("signature").alias("signature")), 0)
+        F.min("key").alias("first"), F.any_value("signature").alias("signature")))
     distinct = classes.select(F.col("first").alias("key"), "signature")
     links = _links(distinct, docs, key, text, similarity)
     found = classes.select(*same, "first").join(_classes(distinct.select("key").distinct(), links), F.col("first") == F.col("key")).select(*same, "class")

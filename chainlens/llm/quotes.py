@@ -70,8 +70,8 @@ def reply_conversations(messages: DataFrame, key: str = "message_id", sent: str
     parsed = messages.select(messages[key].alias("id"), messages[sent].alias("sent"), quote_lines(messages[text]).alias("lines"))
     own = F.array_join(F.transform(F.filter("lines", lambda x: (x["level"] == 0) & ~x["body"].rlike(_ATTRIBUTION)), lambda x: x["body"]), "\n")
     lines = parsed.where("id IS NOT NULL AND sent IS NOT NULL").select("id", "sent", F.inline("lines")).where("hash IS NOT NULL")
-    lines = materialize(lines.select("id", "sent", "level", "hash").distinct(), 0)
-    answers = materialize(_answered(_time_slices(lines)), 0)
+    lines = materialize(lines.select("id", "sent", "level", "hash").distinct())
+    answers = materialize(_answered(_time_slices(lines)))
 
     # Each round doubles how far a message sees: parent, grandparent, and so on.
     seen = answers.select("id", F.col("parent").alias("top"), F.lit(1).alias("depth"))
@@ -79,7 +79,7 @@ def reply_conversations(messages: DataFrame, key: str = "message_id", sent: str
         above = seen.select(F.col("id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
         further = materialize(seen.join(above, "top", "left").select(
             "id", F.coalesce("higher", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("higher").isNotNull().alias("moved")), 0)
+            F.col("higher").isNotNull().alias("moved")))
         seen = further.drop("moved")
         if further.where("moved").isEmpty():
             break

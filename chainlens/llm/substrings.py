@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute  # noqa: F401
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,7 +167,7 @@ def _inside(column: pa.Array, texts: spans.Texts, tags: np.ndarray) -> tuple[np.
     """The words where stretches of the texts' (place, length) lists lie, and
     the texts that a list names as a whole."""
     step = np.zeros(len(texts.start) + 1, np.int64)
-    owner = np.repeat(np.arange(len(column)), pa.compute.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False))
+    owner = np.repeat(np.arange(len(column)), pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False))
     flat = column.flatten()
     place, length = (np.asarray(flat.field(i)) for i in (0, 1))
     own = (place >> _TAG_SHIFT) == (tags[owner] >> _TAG_SHIFT)
