@@ -17,7 +17,7 @@ _STRIP = rf"^{_WS}+|{_WS}+$"
 _MICRO = Decimal("0.000001")
 
 # A hash as text: optional leading backslash-x, then pairs of hex digits.
-_HEX_BODY = r"^([0-9a-fA-F]{2})+$"
+_HEX_BODY = r"\A([0-9a-fA-F]{2})+\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -45,7 +45,7 @@ def hex_hash_or_null(col: Column | str) -> Column:
 
 def is_ascii_digits(col: Column | str) -> Column:
     """True when the text is one or more ASCII digits and nothing else."""
-    return F.coalesce(_c(col).rlike(r"^[0-9]+$"), F.lit(False))
+    return F.coalesce(_c(col).rlike(r"\A[0-9]+\z"), F.lit(False))
 
 
 def ascii_digits_to_long(col: Column | str) -> Column:

@@ -6,7 +6,7 @@ with sign +1 when the transaction created the output (a receipt) and -1 when
 it spent it. Any measure (coin, pooled tokens, one asset) is a signed sum of
 legs, so received, spent and net always agree.
 
-Scale notes: the wallet table is broadcast after a size check, so the hot
+Scale notes: the wallet table is small enough for Spark to broadcast, so the hot
 wallet that owns a large share of the outputs never lands in a single
 shuffle partition. Repeated ledger rows are removed after the wallet filter,
 not on whole tables. Inputs are joined on (creating transaction, index),
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions import scaled, zero_if_null
-from chainlens.operators.sizing import broadcast_if_small, materialize
+from chainlens.operators.sizing import materialize
 from chainlens.sources.ledger import Ledger
 
 
@@ -41,7 +41,7 @@ def wallet_outputs(ledger: Ledger, wallets: DataFrame, deduplicated: bool = Fals
     """Distinct outputs paying a tracked wallet exactly:
     ``wallet, output_id, tx_id, index, value``. ``deduplicated`` says the
     ledger's outputs hold no repeated rows (as in an ``output_slice``)."""
-    w = broadcast_if_small(wallets.select("wallet"))
+    w = wallets.select("wallet")
     o = ledger.tx_out.select(
         F.col("id").alias("output_id"), "tx_id", "index", "address", "value"
     )
@@ -59,7 +59,7 @@ def output_slice(ledger: Ledger, addresses: DataFrame) -> Ledger:
     instead of once per use."""
     from dataclasses import replace
 
-    a = broadcast_if_small(addresses.select("address").distinct())
+    a = addresses.select("address").distinct()
     o = ledger.tx_out.select("id", "tx_id", "index", "address", "value")
     cut = o.join(a, "address", "left_semi").distinct()
     return replace(ledger, tx_out=materialize(cut))
@@ -182,7 +182,7 @@ def largest_token_output(
     received = legs.where(F.col("sign") > 0)
     rows = token_rows(ledger, received)
     if asset_ids is not None:
-        ids = broadcast_if_small(asset_ids.select(F.col("asset_id").alias("ident")).distinct())
+        ids = asset_ids.select(F.col("asset_id").alias("ident")).distinct()
         rows = rows.join(ids, "ident", "left_semi")
     j = received.select("wallet", "tx_id", "output_id").join(rows, "output_id")
     best = j.groupBy("wallet", "tx_id").agg(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from chainlens.functions import hash_to_hex
 from chainlens.operators.flows import wallet_outputs
-from chainlens.operators.sizing import broadcast_if_small
 from chainlens.sources.ledger import Ledger
 
 
@@ -50,7 +49,7 @@ def wallet_history(
             tx_filter = F.col("block_id") > F.lit(lo["lo"])
     rows = output_context(outs, ledger, tx_filter)
     if cursors is not None:
-        cur = broadcast_if_small(cursors.select("wallet", "cursor"))
+        cur = cursors.select("wallet", "cursor")
         rows = rows.join(cur, "wallet", "left").where(
             F.col("cursor").isNull() | (F.col("block_id") > F.col("cursor"))
         )
@@ -110,28 +109,3 @@ def newest_rows(batch: DataFrame, n: int = 5) -> DataFrame:
         "wallet", F.col("rank").cast("int").alias("rank"), "tx_hash", "block_id", "timestamp",
         F.greatest(F.col("rows") - F.lit(n), F.lit(0)).cast("long").alias("remaining"),
     )
-
-
-def complete_block_horizon(ledger: Ledger) -> int | None:
-    """The highest block id up to which every block is complete in all
-    tables, or None when nothing is missing.
-
-    Transactions and blocks land after their outputs, and ids grow with
-    chain order. A transaction referenced by an output but absent from
-    ``tx`` may belong to the block of the last transaction before it, so
-    that block and later ones are not complete; a transaction whose block is
-    absent makes that block and later ones incomplete. Syncing only up to
-    the horizon keeps a cursor from passing rows that have not landed."""
-    tx_ids = ledger.tx.select(F.col("id").alias("tx_id"))
-    missing_tx = ledger.tx_out.select("tx_id").join(tx_ids, "tx_id", "left_anti").agg(
-        F.min("tx_id").alias("m")).first()["m"]
-    limits = []
-    if missing_tx is not None:
-        before = ledger.tx.where(F.col("id") < F.lit(missing_tx)).agg(F.max("block_id").alias("b")).first()["b"]
-        limits.append((before - 1) if before is not None else -1)
-    blocks = ledger.block.select(F.col("id").alias("block_id"))
-    missing_block = ledger.tx.select("block_id").join(blocks, "block_id", "left_anti").agg(
-        F.min("block_id").alias("m")).first()["m"]
-    if missing_block is not None:
-        limits.append(missing_block - 1)
-    return min(limits) if limits else None

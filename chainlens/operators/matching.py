@@ -1,8 +1,8 @@
 """Protocol matching: outputs that pay a registered protocol address and one
 match per (protocol, transaction) with a deterministic route.
 
-The registry is small and bounded by configuration, so it is broadcast
-(after a size check): the hot protocol addresses then never concentrate in
+The registry is small and bounded by configuration, so Spark broadcasts it:
+the hot protocol addresses then never concentrate in
 one shuffle partition. The route of a transaction paying several addresses
 of one protocol is the one with the lowest priority, then the smallest
 address in code-point order."""
@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions import hash_to_hex, tx_date_text
-from chainlens.operators.sizing import broadcast_if_small
 from chainlens.sources.ledger import Ledger
 
 
 def protocol_payments(ledger: Ledger, registry: DataFrame) -> DataFrame:
     """``protocol, route, address, priority, output_id, tx_id, value`` for
     each registry entry and distinct output paying its address exactly."""
-    r = broadcast_if_small(registry.select("protocol", "route", "address", "priority"))
+    r = registry.select("protocol", "route", "address", "priority")
     o = ledger.tx_out.select(
         F.col("id").alias("output_id"), "tx_id", F.col("address").alias("paid"), "value"
     )

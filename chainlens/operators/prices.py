@@ -48,11 +48,10 @@ def as_of_quote(
     ``as_of_quote_times``). The lookup runs once per distinct event time and
     is joined back, so many events at one instant (a large airdrop in one
     block) cost one lookup row."""
-    from chainlens.operators.sizing import broadcast_if_small
 
     times = events.select(F.col(time_col).alias("_t")).distinct()
     looked = as_of_quote_times(times, "_t", quotes, bucket)
-    return events.join(broadcast_if_small(looked), events[time_col] == looked["_t"], "left").drop("_t")
+    return events.join(looked, events[time_col] == looked["_t"], "left").drop("_t")
 
 
 def as_of_quote_times(

@@ -1,56 +1,22 @@
-"""Size-checked broadcast.
-
-A side is broadcast only after counting it (at most ``max_rows + 1`` rows are
-read). Larger sides are returned unhinted, so Spark plans a shuffle join and
-adaptive execution may still pick a broadcast from measured sizes."""
+"""Storing intermediates that several branches of a plan read."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_MAX_BROADCAST_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
-MATERIALIZE_MIN_BYTES = 256 * 1024 * 1024
 
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` (from file sizes, no job), or None
-    when it is not available."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def materialize(df: DataFrame, min_bytes: int | None = None) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet in a new folder below
     ``spark.checkpoint.dir`` and return a frame reading it back. Used for
     intermediates that several branches of one plan read (such as the
     output slice of a report), which Spark would otherwise recompute per
     branch, rescanning and reshuffling the output table each time. Parquet
-    keeps the copy compressed and lets each branch read only its columns.
-
-    Below ``min_bytes`` of estimated input (default: the session setting
-    ``chainlens.materialize.minBytes``, else ``MATERIALIZE_MIN_BYTES``)
-    recomputing is cheaper than a write and a read, and ``df`` is returned
-    as it is."""
+    keeps the copy compressed and lets each branch read only its columns."""
     import uuid
 
     from chainlens.session import checkpoint_dir
 
     spark = df.sparkSession
-    if min_bytes is None:
-        min_bytes = int(spark.conf.get("chainlens.materialize.minBytes", str(MATERIALIZE_MIN_BYTES)))
-    size = estimated_bytes(df)
-    if size is not None and size < min_bytes:
-        return df
     path = f"{checkpoint_dir(spark)}/chainlens-materialized/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     _MATERIALIZED.append(path)

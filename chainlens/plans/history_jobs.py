@@ -5,10 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chainlens.functions import hash_to_hex, hex_hash_or_null
-from chainlens.operators.sizing import broadcast_if_small
 from chainlens.operators import history as hist
+from chainlens.operators.flows import wallet_outputs
+from chainlens.operators.sizing import materialize
 from chainlens.plans.common import ledger, wallets
 from chainlens.sources.inputs import parse_saved_history, read_input
 from chainlens.sources.ledger import Ledger
@@ -69,11 +71,11 @@ def history_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     saved = parse_saved_history(read_input(spark, root, "saved_history")).where("valid")
     saved = saved.join(w, "wallet", "left_semi")
     # Only ledger hashes that some saved row names are needed; the saved
-    # hashes are broadcast (after a size check) to cut the transaction table
+    # hashes cut the transaction table
     # down before the anti-join, so it is never shuffled whole.
     saved_bin = saved.select(F.unhex(hex_hash_or_null("tx_hash")).alias("hash")).where(
         F.col("hash").isNotNull()).distinct()
-    known = lg.tx.select("hash").join(broadcast_if_small(saved_bin), "hash", "left_semi").select(
+    known = lg.tx.select("hash").join(saved_bin, "hash", "left_semi").select(
         hash_to_hex("hash").alias("tx_hash"))
     not_in = saved.join(known, "tx_hash", "left_anti").groupBy("wallet", "tx_hash").agg(
         F.count(F.lit(1)).alias("rows")).withColumn("status", F.lit("not_in_ledger"))
@@ -101,21 +103,49 @@ def load_full_history(spark: SparkSession, lg: Ledger, w: DataFrame, table: Vers
     return table.read()
 
 
-def sync_history(
-    spark: SparkSession, lg: Ledger, w: DataFrame, table: VersionedTable, complete_only: bool = True
-) -> DataFrame:
-    """One incremental sync of ``table``: cursors from its committed rows,
-    the new batch after them, appended as one part (nothing is written for
-    an empty batch). A sync stopped before its commit leaves no readable
-    rows, so a rerun neither loses nor repeats rows. With ``complete_only``
-    the batch stops at the last block complete in all tables, so rows that
-    have not landed yet are taken by a later sync. Returns the batch."""
-    saved = table.read()
-    cursors = w.join(hist.block_cursors(saved), "wallet", "left").select("wallet", "cursor")
-    batch = hist.wallet_history(lg, w, cursors)
-    if complete_only:
-        horizon = hist.complete_block_horizon(lg)
-        if horizon is not None:
-            batch = batch.where(F.col("block_id") <= F.lit(horizon))
-    table.append(batch, skip_empty=True)
+PENDING_SCHEMA = T.StructType([
+    T.StructField("wallet", T.StringType()), T.StructField("id", T.LongType()),
+    T.StructField("tx_id", T.LongType()), T.StructField("due", T.BooleanType()),
+])
+
+
+def sync_history(spark: SparkSession, lg: Ledger, w: DataFrame, table: VersionedTable) -> DataFrame:
+    """One incremental sync of ``table``: every row above its wallet's
+    cursor, appended as one part (an empty batch writes nothing). Returns
+    the batch.
+
+    Outputs of tracked wallets whose transaction or block has not landed
+    wait in a table beside the history and hold back nothing. When they land
+    they are appended once, also below the cursor. That table is written
+    first and marks the rows that this batch owes; if the batch is never
+    committed, the next sync still owes them. A row with neither wallet nor
+    transaction keeps the highest output id that was looked at."""
+    pending = VersionedTable(spark, f"{table.path}-pending", PENDING_SCHEMA)
+    last = pending.live_parts()[-1:]
+    waited, turn, mark = pending.read(), 0, -1
+    if last:
+        turn = last[0].tag + 1
+        mark = waited.where("wallet IS NULL").agg(F.max("id")).first()[0]
+        waited = waited.where("wallet IS NOT NULL")
+        if table.has_tag(last[0].tag):
+            waited = waited.where("NOT due")
+    cursors = materialize(w.join(hist.block_cursors(table.read()), "wallet", "left").select("wallet", "cursor"))
+    fresh = hist.wallet_history(lg, w, cursors)
+
+    outs = wallet_outputs(lg, w).select("wallet", F.col("output_id").alias("id"), "tx_id").join(cursors, "wallet")
+    unseen = outs.where((F.col("id") > mark) | F.col("cursor").isNull()).select("wallet", "id", "tx_id")
+    open_ = waited.select("wallet", "id", "tx_id").withColumn("waited", F.lit(True)).unionByName(
+        unseen.withColumn("waited", F.lit(False))).groupBy("wallet", "id", "tx_id").agg(F.max("waited").alias("waited"))
+    tx = lg.tx.select(F.col("id").alias("tx_id"), "hash", "block_id")
+    block = lg.block.select(F.col("id").alias("block_id"), F.col("time").alias("timestamp"))
+    found = open_.join(tx, "tx_id", "left").join(block, "block_id", "left").join(cursors, "wallet", "left")
+    due = F.col("timestamp").isNotNull() & F.col("waited") & F.coalesce(F.col("block_id") <= F.col("cursor"), F.lit(False))
+    found = materialize(found.withColumn("due", due).where(F.col("due") | F.col("timestamp").isNull()))
+    late = found.where("due").select("wallet", hash_to_hex("hash").alias("tx_hash"), "block_id", "timestamp")
+    batch = materialize(fresh.unionByName(late))
+
+    seen = lg.tx_out.agg(F.greatest(F.max("id"), F.lit(mark)).alias("id")).select(
+        F.lit(None).cast("string").alias("wallet"), "id", F.lit(None).cast("long").alias("tx_id"), F.lit(False).alias("due"))
+    pending.commit(found.select("wallet", "id", "tx_id", "due").unionByName(seen), "snapshot", tag=turn)
+    table.append(batch, skip_empty=True, tag=turn)
     return batch

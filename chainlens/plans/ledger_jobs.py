@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from chainlens.functions import day_of, scaled, zero_if_null
 from chainlens.operators import graph, integrity, matching
 from chainlens.operators.balances import resolve_inputs_for
-from chainlens.operators.sizing import broadcast_if_small
 from chainlens.plans.common import ledger, registry, wallets
 
 
@@ -54,7 +53,7 @@ def airdrop_recipients_all(spark: SparkSession, root: str) -> DataFrame:
     m = matching.protocol_tx_matches(lg, reg).select("protocol", "tx_id", "txid")
     outs = lg.tx_out.select(F.col("id").alias("output_id"), "tx_id", "address", "value")
     outs = outs.join(m.select("tx_id").distinct(), "tx_id", "left_semi").dropDuplicates(["output_id"])
-    own = broadcast_if_small(reg.select("protocol", "address").distinct())
+    own = reg.select("protocol", "address").distinct()
     recv = m.join(outs, "tx_id").join(own, ["protocol", "address"], "left_anti")
     recv_sum = recv.groupBy("protocol", "tx_id", "txid", "address").agg(F.sum("value").alias("received"))
     spent = resolve_inputs_for(lg, m.select("tx_id").distinct()).groupBy("tx_id", "address").agg(
@@ -78,7 +77,7 @@ def protocol_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     coin = pay.select("protocol", "output_id", "tx_id", "value").dropDuplicates(
         ["protocol", "output_id"]).groupBy("protocol", "tx_id").agg(F.sum("value").alias("coin"))
     wouts = lg.tx_out.select("tx_id", "address").join(
-        broadcast_if_small(w.select(F.col("wallet").alias("address"))), "address", "left_semi")
+        w.select(F.col("wallet").alias("address")), "address", "left_semi")
     paid = wouts.join(mt.select("tx_id").distinct(), "tx_id", "left_semi").select(
         "tx_id", F.col("address").alias("wallet")).distinct()
     per_tx = mt.join(coin, ["protocol", "tx_id"], "left")
@@ -168,8 +167,7 @@ def protocol_payout_sources(spark: SparkSession, root: str) -> DataFrame:
     lg, reg = ledger(spark, root), registry(spark, root)
     m = matching.protocol_tx_matches(lg, reg).select("protocol", "tx_id", F.substring("tx_date", 1, 7).alias("month"))
     ins = resolve_inputs_for(lg, m.select("tx_id").distinct())
-    own = broadcast_if_small(reg.select("protocol", F.col("address").alias("payer")).distinct()
-                             .withColumn("registered", F.lit(True)))
+    own = reg.select("protocol", F.col("address").alias("payer")).distinct().withColumn("registered", F.lit(True))
     j = m.join(ins, "tx_id").withColumnRenamed("address", "payer")
     g = j.groupBy("protocol", "month", "payer").agg(
         F.countDistinct("tx_id").alias("txs"), scaled(F.sum("value")).alias("coin_spent"))
@@ -203,10 +201,10 @@ def stake_account_balances(spark: SparkSession, root: str) -> DataFrame:
     lg, w = ledger(spark, root), wallets(spark, root)
     outs = lg.tx_out.select("id", "tx_id", "index", "address", "stake_address", "value").where(
         F.col("stake_address").isNotNull()).distinct()
-    tracked_addresses = broadcast_if_small(w.select(F.col("wallet").alias("address")))
+    tracked_addresses = w.select(F.col("wallet").alias("address"))
     keys = outs.join(tracked_addresses, "address", "left_semi").select("stake_address", "address").distinct()
     tracked = keys.groupBy("stake_address").agg(F.count(F.lit(1)).alias("tracked_wallets"))
-    acct = outs.join(broadcast_if_small(tracked.select("stake_address")), "stake_address", "left_semi")
+    acct = outs.join(tracked.select("stake_address"), "stake_address", "left_semi")
     spends = lg.tx_in.select(F.col("tx_out_id").alias("tx_id"), F.col("tx_out_index").alias("index"))
     unspent = acct.join(spends, ["tx_id", "index"], "left_anti")
     g = unspent.groupBy("stake_address").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chainlens.functions import hash_to_hex, month_text, ntz_micros, scaled, zero_if_null
 from chainlens.operators import reports as rp
 from chainlens.operators.flows import asset_flows, wallet_legs, wallet_outputs
-from chainlens.operators.sizing import broadcast_if_small, materialize
+from chainlens.operators.sizing import materialize
 from chainlens.plans.common import ledger, registry, wallets
 from chainlens.plans.history_jobs import history_cursors
 from chainlens.sources.inputs import candidate_hashes, clean_hash_lines, read_input
@@ -250,7 +250,7 @@ def hash_lookup(spark: SparkSession, root: str) -> DataFrame:
     c = candidate_hashes(read_input(spark, root, "hash_lists"))
     tx = lg.tx.select(F.col("id").alias("tx_id"), "hash", "block_id")
     block = lg.block.select(F.col("id").alias("block_id"), F.col("time").alias("block_time"))
-    return tx.join(broadcast_if_small(c), "hash").join(block, "block_id", "left").select(
+    return tx.join(c, "hash").join(block, "block_id", "left").select(
         "wallet", hash_to_hex("hash").alias("txid"), "tx_id", "block_id", "block_time")
 
 

@@ -155,13 +155,12 @@ def approx_top_payees(spark: SparkSession, root: str, k: int = 20, probe: int =
     the exact top k; no address is left out by a cap."""
     from pyspark.sql import Window
 
-    from chainlens.operators.sizing import broadcast_if_small
 
     lg = ledger(spark, root)
     raw = materialize(lg.tx_out.groupBy("address").agg(F.count(F.lit(1)).alias("n")))
 
     def exact_counts(addresses: DataFrame) -> DataFrame:
-        cand = broadcast_if_small(addresses.select("address"))
+        cand = addresses.select("address")
         return lg.tx_out.select("address", "id").join(cand, "address", "left_semi").groupBy(
             "address").agg(F.countDistinct("id").alias("outputs"))
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``. When it is
-    unset and Spark runs in local mode, a new folder is created for this
-    session; on a cluster an unset setting is an error, since a folder on
+    unset and Spark runs in local mode, it is a new folder below the
+    warehouse; on a cluster an unset setting is an error, since a folder on
     one machine would not survive the loss of an executor."""
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
@@ -20,7 +20,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    d = tempfile.mkdtemp(prefix="chainlens-ckpt-")
+    d = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints-{uuid.uuid4().hex}"
     spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
     return d

@@ -60,6 +60,10 @@ def registry_from_text(
 HEADER_TX_HASH, HEADER_BLOCK_ID, HEADER_TIMESTAMP = "tx_hash", "block_id", "timestamp"
 
 
+# How a saved history writes times; read without a zone.
+_SAVED_TIME = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+
+
 def parse_saved_history(saved: DataFrame) -> DataFrame:
     """Typed rows of a saved history held as text: header rows dropped,
     repeats kept, ``block_id`` null unless it is all ASCII digits, and
@@ -75,8 +79,7 @@ def parse_saved_history(saved: DataFrame) -> DataFrame:
         "wallet",
         "tx_hash",
         block_id.alias("block_id"),
-        F.try_to_timestamp(F.col("timestamp"), F.lit("yyyy-MM-dd HH:mm:ss"))
-        .cast("timestamp_ntz").alias("timestamp"),
+        F.when(F.col("timestamp").rlike(_SAVED_TIME), F.col("timestamp").try_cast("timestamp_ntz")).alias("timestamp"),
         block_id.isNotNull().alias("valid"),
     )
 
@@ -94,8 +97,6 @@ def read_saved_history_csv(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def empty_history(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], HISTORY_SCHEMA)
 
 
 def clean_hash_lines(hash_lists: DataFrame) -> DataFrame:

@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 
 from chainlens.functions import hash_to_hex, hour_start, ntz_micros, scaled, tx_date_text, zero_if_null
 from chainlens.operators.prices import valid_tick
-from chainlens.operators.sizing import broadcast_if_small
 from chainlens.sources.ledger import Ledger
 from chainlens.sources.schemas import HISTORY_SCHEMA
 from chainlens.sources.tables import KeyedTable, VersionedTable
@@ -112,7 +111,7 @@ def history_stream(
     fs, p, _ = _hadoop_fs(spark, pending_root)
     if not fs.exists(p):
         fs.mkdirs(p)
-    w = broadcast_if_small(wallets.select("wallet"))
+    w = wallets.select("wallet")
     outs = stream_table(spark, root, "tx_out", max_files_per_trigger=max_files_per_trigger)
     mine = outs.join(w, outs.address == w.wallet).select("wallet", "id", "tx_id").dropDuplicates(["id"])
     retry = (spark.readStream.schema(PENDING_SCHEMA).option("recursiveFileLookup", "true")
@@ -161,7 +160,7 @@ def protocol_match_stream(
     route is a running minimum over all of the transaction's outputs seen so
     far, so outputs arriving in later batches update the row."""
     table = KeyedTable(spark, run.table_path, MATCH_SCHEMA, ["protocol", "tx_id"])
-    r = broadcast_if_small(registry.select("protocol", "route", F.col("address").alias("reg"), "priority"))
+    r = registry.select("protocol", "route", F.col("address").alias("reg"), "priority")
     outs = stream_table(spark, root, "tx_out", max_files_per_trigger=max_files_per_trigger)
     paid = outs.join(r, outs.address == r.reg)
     best = paid.groupBy("protocol", "tx_id").agg(
@@ -196,7 +195,7 @@ def hourly_payments_stream(
     the state is one row per (protocol, hour) plus the ids of protocol
     outputs already counted."""
     table = KeyedTable(spark, run.table_path, HOURLY_SCHEMA, ["protocol", "window_start"])
-    r = broadcast_if_small(registry.select("protocol", F.col("address").alias("reg")).distinct())
+    r = registry.select("protocol", F.col("address").alias("reg")).distinct()
     outs = stream_table(spark, root, "tx_out", max_files_per_trigger=max_files_per_trigger)
     pay = outs.join(r, outs.address == r.reg).select("protocol", "id", "tx_id", "value").dropDuplicates(
         ["protocol", "id"])
@@ -268,7 +267,7 @@ def balance_stream(
     later, subtracts it. Repeats are dropped on both sides. A batch's
     per-wallet changes are added to the stored balances."""
     table = KeyedTable(spark, run.table_path, BALANCE_SCHEMA, ["wallet"])
-    w = broadcast_if_small(wallets.select("wallet"))
+    w = wallets.select("wallet")
     outs = stream_table(spark, root, "tx_out", max_files_per_trigger=max_files_per_trigger)
     ins = stream_table(spark, root, "tx_in", max_files_per_trigger=max_files_per_trigger)
     mine = outs.join(w, outs.address == w.wallet).select(

@@ -62,18 +62,30 @@ def test_report_candidates_from_hash_list_flag_junk(spark, tables):
     assert found.join(valid, ["wallet", "txid"], "left_anti").count() == 0
 
 
-def test_sync_waits_for_blocks_whose_rows_have_not_landed(spark, scratch_dir):
+def test_missing_transaction_holds_back_nothing_and_lands_once(spark, scratch_dir):
     from chainlens.sources.ledger import Ledger
 
-    lg = hl.build(spark)
-    # Transaction 12 (block 4) has its outputs but not yet its tx row.
-    partial = Ledger(block=lg.block, tx=lg.tx.where("id != 12"), tx_out=lg.tx_out, tx_in=lg.tx_in,
+    lg, w = hl.build(spark), hl.wallets(spark)
+    full = sorted(map(tuple, hist.wallet_history(lg, w).collect()))
+    # Every transaction but one of an early block; it lands after later blocks.
+    early = hist.candidate_txs(lg, w).orderBy("block_id", "tx_id").first()
+    partial = Ledger(block=lg.block, tx=lg.tx.where(f"id != {early.tx_id}"), tx_out=lg.tx_out, tx_in=lg.tx_in,
                      ma_tx_out=lg.ma_tx_out, ma_tx_mint=lg.ma_tx_mint, multi_asset=lg.multi_asset)
-    assert hist.complete_block_horizon(partial) == 3
     table = history_jobs.history_table(spark, f"{scratch_dir}/history")
-    first = history_jobs.sync_history(spark, partial, hl.wallets(spark), table)
-    assert max(r.block_id for r in first.collect()) == 3
-    history_jobs.sync_history(spark, lg, hl.wallets(spark), table)
-    full = hist.wallet_history(lg, hl.wallets(spark))
-    assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, full.collect()))
-    assert hist.complete_block_horizon(lg) is None
+    first = history_jobs.sync_history(spark, partial, w, table)
+    assert sorted(map(tuple, first.collect())) == [r for r in full if r[1] != early.txid]
+    assert history_jobs.sync_history(spark, partial, w, table).count() == 0
+    late = history_jobs.sync_history(spark, lg, w, table)
+    assert sorted(map(tuple, late.collect())) == [r for r in full if r[1] == early.txid]
+    assert history_jobs.sync_history(spark, lg, w, table).count() == 0
+    assert sorted(map(tuple, table.read().collect())) == full
+
+
+def test_text_checks_reject_line_breaks(spark):
+    from chainlens.functions.columns import ascii_digits_to_long, hex_hash_or_null
+
+    # Made-up lines as careless exports leave them.
+    df = spark.createDataFrame([("42",), ("42\n",), ("42\r\n",)], "s string")
+    assert [tuple(r) for r in df.select(ascii_digits_to_long("s"), hex_hash_or_null("s")).collect()] == [
+        (42, "42"), (None, None), (None, None)]
+

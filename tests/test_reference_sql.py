@@ -33,22 +33,5 @@ def test_job_matches_reference_sql_on_odd_rows(spark, tables, name):
     assert ok, msg
 
 
-MATERIALIZING = ["coin_airdrop_report", "token_airdrop_report", "staking_rewards_report",
-                 "multi_protocol_reward_report", "wallet_tx_coin_flows", "counterparty_summary",
-                 "reward_fiat_value", "report_run_summary", "approx_top_payees"]
-
-
-@pytest.mark.parametrize("name", MATERIALIZING)
-def test_materialized_intermediates_give_the_same_rows(spark, tables, name):
-    """Large inputs take the path that writes shared intermediates once;
-    forcing it on small tables must not change any row."""
-    spark.conf.set("chainlens.materialize.minBytes", "0")
-    try:
-        ok, msg = compare(JOBS[name](spark, tables["sf0.01"]), tables["sf0.01"], SQL[name])
-    finally:
-        spark.conf.unset("chainlens.materialize.minBytes")
-    assert ok, msg
-
-
 def test_every_sql_names_a_job():
     assert set(SQL) <= set(JOBS)
