@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 U64 = np.uint64
-CHUNK_BYTES = 4 << 20  # text handled at once; bounds a worker's memory
+CHUNK_BYTES = 1 << 20  # text handled at once; bounds a worker's memory
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -96,8 +96,8 @@ class Texts:
         return self.data[self.start[word] : self.end[word]].tobytes()
 
 
-def split_words(column: pa.Array, table: np.ndarray, lower: bool = False) -> Texts:
-    """The words of a string column; null is a text without words."""
+def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string column and the bounds of its texts; null is empty."""
     column = column.cast(pa.large_string())
     n = len(column)
     if column.null_count:
@@ -105,8 +105,12 @@ def split_words(column: pa.Array, table: np.ndarray, lower: bool = False) -> Tex
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64, n + 1, column.offset * 8) if n else np.zeros(1, np.int64)
     low, high = int(bounds[0]), int(bounds[-1])
-    bytes_ = np.frombuffer(data, np.uint8, high - low, low) if high > low else np.zeros(0, np.uint8)
-    bounds = bounds - low
+    return np.frombuffer(data, np.uint8, high - low, low) if high > low else np.zeros(0, np.uint8), bounds - low
+
+
+def split_words(column: pa.Array, table: np.ndarray, lower: bool = False) -> Texts:
+    """The words of a string column; null is a text without words."""
+    bytes_, bounds = utf8(column)
     if lower:
         bytes_ = _LOWER[bytes_]
     inside = table[bytes_]

@@ -29,6 +29,7 @@ from chainlens.llm import spans
 
 WINDOW = 13
 ROUNDS = 4
+TOGETHER = 4 << 20  # bytes of text among which repeats are settled at once
 U64 = np.uint64
 _NOWHERE = -(1 << 40)  # context beyond a text's edge
 _TAG_SHIFT = 40  # positions carry a tag of their text above this bit
@@ -132,7 +133,7 @@ def _by_name(names: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _symbol_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The shared-symbol candidates: stretches of windows with one symbol."""
-    for part in spans.pieces(batches, "text"):
+    for part in spans.pieces(batches, "text", TOGETHER):
         part = part.filter(part.column("key").is_valid())
         texts, words, whole, tags = _texts(part.column("text"))
         if len(words) < window:
@@ -183,7 +184,7 @@ def _inside(column: pa.Array, texts: spans.Texts, tags: np.ndarray) -> tuple[np.
 def _window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The windows under shared symbols. Those that a text here with a
     smaller key holds too are known to be repeats."""
-    for part in spans.pieces(batches, "text"):
+    for part in spans.pieces(batches, "text", TOGETHER):
         texts, words, _, tags = _texts(part.column("text"))
         marked, copied = _inside(part.column("places"), texts, tags)
         names, at = spans.runs(words, texts.first, window)
@@ -264,7 +265,7 @@ def remove_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text
     repeats = places(windows.withColumn("least", F.min("key").over(same)), copied)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in spans.pieces(batches, "text"):
+        for part in spans.pieces(batches, "text", TOGETHER):
             texts, words, _, tags = _texts(part.column("text"))
             gone = _repeated_words(part.column("places"), texts, words, tags, window)
             kept = _kept(texts, gone)

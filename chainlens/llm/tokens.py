@@ -1,29 +1,48 @@
 """Token ids of texts, from a byte-level BPE file of the tokenizers library.
 
-In such a vocabulary a token never continues across a space that follows a
-non-space character, so a text is the concatenation of units cut there.
-Each worker keeps the ids of units it has met and gives only new ones to the
-tokenizer, which makes long texts cost one lookup a word."""
+In such a vocabulary no token spans certain places, such as the one before a
+space that follows another character, so a text is the concatenation of units
+cut there. Each worker keeps the ids of units it has met, under 64-bit hashes,
+and gives only new ones to the tokenizer."""
 
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from functools import lru_cache
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 
-from chainlens.llm.spans import SPACED, split_words
+from chainlens.llm.spans import Texts, utf8
 
-_RUN_OF_SPACE = re.compile(r"\s ")
-_CUT = re.compile(r"(?<=\S)(?= )")
-#: Last bytes of the UTF-8 forms of all white space.
-_MAY_END_SPACE = np.isin(np.arange(256), sorted({chr(i).encode()[-1] for i in range(0x3001) if chr(i).isspace()}))
-MAX_UNITS = 1_000_000  # kept by a worker; beyond them it starts anew
+MAX_UNITS = 2_000_000  # kept by a worker; beyond them it starts anew
 _JOINED = 500
+_BYTE = np.arange(256)
+_SPACE = np.isin(_BYTE, [*range(0x09, 0x0E), *range(0x1C, 0x21)])
+_LETTER = ((_BYTE | 32) >= 97) & ((_BYTE | 32) <= 122) & (_BYTE < 128)
+_OTHER = ~_LETTER & (_BYTE < 128)
+#: Last two bytes of the UTF-8 forms of white space beyond ASCII.
+_WIDE = [tuple(chr(i).encode()[-2:]) for i in range(0x80, 0x3001) if chr(i).isspace()]
+_WIDE_LAST, _WIDE_BEFORE = (np.isin(_BYTE, [pair[i] for pair in _WIDE]) for i in (1, 0))
+
+
+def split_units(column: pa.Array) -> Texts:
+    """Texts cut where no token continues: before white space that follows
+    another character, after an ASCII letter that no letter follows, and
+    after a single line break."""
+    data, bounds = utf8(column)
+    n = len(data)
+    cut = np.zeros(n, bool)
+    if n > 1:
+        space = _SPACE[data]
+        solid = ~space  # ends a character that is surely no white space
+        solid[1:] &= ~(_WIDE_LAST[data[1:]] & _WIDE_BEFORE[data[:-1]])
+        cut[1:] = (solid[:-1] & space[1:]) | (_LETTER[data[:-1]] & _OTHER[data[1:]])
+        cut[2:] |= solid[:-2] & (data[1:-1] == 0x0A) & (data[2:] > 0x20) & (data[2:] < 0x7F)
+    cut[bounds[:-1][bounds[1:] > bounds[:-1]]] = True
+    start = np.flatnonzero(cut)
+    return Texts(data, bounds, start, np.append(start[1:], n)[: len(start)], np.searchsorted(start, bounds))
 
 
 class Encoder:
@@ -39,85 +58,68 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.begin = np.zeros(1 << 16, np.int64)
-        self.used = 0
-
-    def _add(self, units: list, ids: np.ndarray, lengths: np.ndarray) -> None:
-        count, need = len(self.place), self.used + len(ids)
-        while need > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while count + len(units) + 1 > len(self.begin):
-            self.begin = np.concatenate([self.begin, np.zeros_like(self.begin)])
-        self.ids[self.used : need] = ids
-        self.begin[count + 1 : count + 1 + len(units)] = self.used + np.cumsum(lengths)
-        self.place.update(zip(units, range(count, count + len(units))))
-        self.used = need
+        self.known = np.zeros(0, np.uint64)  # hashes of units, in order
+        self.begin, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where their ids lie
+        self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
 
     def _encode(self, strings: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
 
-    def _learn(self, units: set) -> None:
-        """A plain unit is a string without its leading space; a tuple holds
-        the exact string of any other."""
-        plain = [u for u in units if type(u) is str and u and not u[0].isspace() and not u[-1].isspace()]
-        groups = [plain[i : i + _JOINED] for i in range(0, len(plain), _JOINED)]
-        odd = list(units.difference(plain))
-        for group, ids in zip(groups, self._encode([" " + " ".join(g) for g in groups])):
+    def _store(self, ids: np.ndarray) -> None:
+        while self.used + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[self.used : self.used + len(ids)] = ids
+        self.used += len(ids)
+
+    def _learn(self, keys: np.ndarray, units: list[str]) -> None:
+        """Units that begin with their only white space, a space, are encoded
+        many at once, for the vocabulary marks where each begins."""
+        spaced = np.array([u[0] == " " and len(u.split()) == 1 and not u[1].isspace() and not u[-1].isspace() for u in units])
+        plain, odd = np.flatnonzero(spaced), np.flatnonzero(~spaced).tolist()
+        order, sizes, first = [], [], self.used
+        groups = [plain[i : i + _JOINED].tolist() for i in range(0, len(plain), _JOINED)]
+        for group, ids in zip(groups, self._encode(["".join([units[i] for i in g]) for g in groups])):
             ids = np.array(ids, np.uint32)
             cuts = np.flatnonzero(self.opens[ids])
             if len(cuts) == len(group):
-                self._add(group, ids, np.diff(np.append(cuts, len(ids))))
+                self._store(ids)
+                order += group
+                sizes += np.diff(np.append(cuts, len(ids))).tolist()
             else:
                 odd += group
         for i in range(0, len(odd), _JOINED):
-            part = odd[i : i + _JOINED]
-            found = self._encode([u[0] if type(u) is tuple else " " + u for u in part])
-            self._add(part, np.array([x for f in found for x in f], np.uint32), np.array([len(f) for f in found]))
+            found = self._encode([units[j] for j in odd[i : i + _JOINED]])
+            self._store(np.array([x for f in found for x in f], np.uint32))
+            sizes += [len(f) for f in found]
+        order = np.array(order + odd)
+        size, begin = np.zeros(len(units), np.int64), np.zeros(len(units), np.int64)
+        size[order] = sizes
+        begin[order] = first + np.cumsum(sizes) - sizes
+        at = np.searchsorted(self.known, keys)
+        self.known, self.begin, self.size = (
+            np.insert(old, at, new) for old, new in ((self.known, keys), (self.begin, begin), (self.size, size)))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a string column, and the bounds of each text's ids
         among them. Null is an empty text."""
-        texts = column.fill_null("").to_pylist()
-        units: list = []
-        counts = np.zeros(len(texts), np.int64)
-        for i, (text, doubtful) in enumerate(zip(texts, _spaced_out(column))):
-            if doubtful and _RUN_OF_SPACE.search(text):
-                cut = [u[1:] if u[0] == " " and " " not in u[1:] else (u,) for u in _CUT.split(text) if u]
-            else:
-                cut = text.split(" ")
-                cut[0] = (cut[0],)
-            counts[i] = len(cut)
-            units += cut
-        at = np.fromiter(map(self.place.get, units, repeat(-1)), np.int64, len(units))
-        missing = np.flatnonzero(at < 0)
-        if len(missing):
-            new = {units[i] for i in missing}
-            if len(self.place) + len(new) > MAX_UNITS and self.place:
+        texts = split_units(column)
+        if not len(texts.start):
+            return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
+        units, which = np.unique(texts.hashes(), return_inverse=True)
+        new = np.flatnonzero(~np.isin(units, self.known, assume_unique=True))
+        if len(new):
+            if len(self.known) + len(new) > MAX_UNITS and len(self.known):
                 self._forget()
-                new, missing = set(units), np.arange(len(units))
-            self._learn(new)
-            at[missing] = [self.place[units[i]] for i in missing]
-        begin = self.begin[at]
-        lengths = self.begin[at + 1] - begin
-        ends = np.zeros(len(units) + 1, np.int64)
-        np.cumsum(lengths, out=ends[1:])
-        step = np.ones(ends[-1], np.int64)  # from one id's place to the next one's
-        full = np.flatnonzero(lengths)
-        if len(full):
-            step[ends[full]] = np.diff(begin[full] + 0, prepend=0) - np.append(0, lengths[full][:-1] - 1)
-        return self.ids[np.cumsum(step)], ends[np.append(0, np.cumsum(counts))]
-
-
-def _spaced_out(column: pa.Array) -> list[bool]:
-    """Whether a text may have white space before a space."""
-    texts = split_words(column, SPACED)
-    before = np.flatnonzero(texts.data[1:] == 0x20)
-    suspect = before[_MAY_END_SPACE[texts.data[before]]]
-    marks = np.zeros(len(texts), bool)
-    marks[np.searchsorted(texts.bounds, suspect, side="right") - 1] = True
-    return marks.tolist()
+                new = np.arange(len(units))
+            example = np.zeros(len(units), np.int64)
+            example[which] = np.arange(len(which))
+            data, at = texts.data.tobytes(), example[new]
+            self._learn(units[new], [data[a:b].decode() for a, b in zip(texts.start[at].tolist(), texts.end[at].tolist())])
+        place = np.searchsorted(self.known, units)
+        begin, lengths = self.begin[place][which], self.size[place][which]
+        ends = np.append(0, np.cumsum(lengths))
+        own = np.repeat(begin - ends[:-1], lengths) + np.arange(ends[-1])
+        return self.ids[own], ends[texts.first]
 
 
 @lru_cache(maxsize=2)
