@@ -27,16 +27,14 @@ def history_stream_sync(spark: SparkSession, root: str) -> DataFrame:
 
 def protocol_match_stream(spark: SparkSession, root: str) -> DataFrame:
     """Protocol matches maintained while streaming all outputs once."""
-    _, table = sj.protocol_match_stream(spark, root, ledger(spark, root), registry(spark, root),
-                                        new_run(spark, "matches"))
-    return table.current()
+    _, table = sj.protocol_match_stream(spark, root, registry(spark, root), new_run(spark, "matches"))
+    return sj.matches_view(table, ledger(spark, root))
 
 
 def hourly_protocol_payments_stream(spark: SparkSession, root: str) -> DataFrame:
     """Hourly protocol payment counts and coin after streaming all outputs."""
-    _, table = sj.hourly_payments_stream(spark, root, ledger(spark, root), registry(spark, root),
-                                         new_run(spark, "hourly"))
-    return table.current()
+    _, table = sj.hourly_payments_stream(spark, root, registry(spark, root), new_run(spark, "hourly"))
+    return sj.hourly_view(table, ledger(spark, root))
 
 
 def price_stream_latest(spark: SparkSession, root: str) -> DataFrame:

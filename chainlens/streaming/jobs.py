@@ -147,73 +147,84 @@ def history_stream(
 
 MATCH_SCHEMA = T.StructType([
     T.StructField("protocol", T.StringType()), T.StructField("tx_id", T.LongType()),
-    T.StructField("txid", T.StringType()), T.StructField("route", T.StringType()),
-    T.StructField("address", T.StringType()), T.StructField("tx_date", T.StringType()),
+    T.StructField("route", T.StringType()), T.StructField("address", T.StringType()),
 ])
 
 
+def _in_blocks(rows: DataFrame, ledger: Ledger) -> DataFrame:
+    """``rows`` with the hash and block time of their transactions."""
+    tx = ledger.tx.select(F.col("id").alias("tx_id"), "hash", "block_id")
+    block = ledger.block.select(F.col("id").alias("block_id"), "time")
+    return rows.join(tx, "tx_id").join(block, "block_id")
+
+
 def protocol_match_stream(
-    spark: SparkSession, root: str, ledger: Ledger, registry: DataFrame, run: StreamRun,
+    spark: SparkSession, root: str, registry: DataFrame, run: StreamRun,
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ):
     """Keep one match per (protocol, transaction) as outputs stream in. The
     route is a running minimum over all of the transaction's outputs seen so
-    far, so outputs arriving in later batches update the row."""
+    far, so outputs arriving in later batches update the row. Read the result
+    with ``matches_view``: transactions and blocks may land at any time."""
     table = KeyedTable(spark, run.table_path, MATCH_SCHEMA, ["protocol", "tx_id"])
     r = registry.select("protocol", "route", F.col("address").alias("reg"), "priority")
     outs = stream_table(spark, root, "tx_out", max_files_per_trigger=max_files_per_trigger)
     paid = outs.join(r, outs.address == r.reg)
     best = paid.groupBy("protocol", "tx_id").agg(
         F.min(F.struct("priority", F.col("reg").alias("address"), "route")).alias("m"))
-    tx = ledger.tx.select(F.col("id").alias("tx_id"), "hash", "block_id")
-    block = ledger.block.select(F.col("id").alias("block_id"), "time")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(tx, "tx_id").join(block, "block_id").select(
-            "protocol", "tx_id", hash_to_hex("hash").alias("txid"), F.col("m.route").alias("route"),
-            F.col("m.address").alias("address"), tx_date_text("time").alias("tx_date"))
-        table.upsert(rows, tag=batch_id)
+        table.upsert(batch.select("protocol", "tx_id", "m.route", "m.address"), tag=batch_id)
         _maybe_compact(table)
 
     return _run(best, "update", run.checkpoint, handle, available_now), table
 
 
+def matches_view(table: KeyedTable, ledger: Ledger) -> DataFrame:
+    """The matches whose transaction and block have landed."""
+    return _in_blocks(table.current(), ledger).select(
+        "protocol", "tx_id", hash_to_hex("hash").alias("txid"), "route", "address",
+        tx_date_text("time").alias("tx_date")).distinct()
+
+
 # ---- hourly protocol payments --------------------------------------------
 
-HOURLY_SCHEMA = T.StructType([
-    T.StructField("protocol", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
-    T.StructField("payments", T.LongType()), T.StructField("coin", T.DecimalType(30, 6)),
+PAYMENT_SCHEMA = T.StructType([
+    T.StructField("protocol", T.StringType()), T.StructField("tx_id", T.LongType()),
+    T.StructField("payments", T.LongType()), T.StructField("value", T.DecimalType(38, 0)),
 ])
 
 
 def hourly_payments_stream(
-    spark: SparkSession, root: str, ledger: Ledger, registry: DataFrame, run: StreamRun,
+    spark: SparkSession, root: str, registry: DataFrame, run: StreamRun,
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ):
-    """Hourly payment counts and coin per protocol by block time. Windows
-    are updated whenever a late payment arrives: no watermark drops data, and
-    the state is one row per (protocol, hour) plus the ids of protocol
-    outputs already counted."""
-    table = KeyedTable(spark, run.table_path, HOURLY_SCHEMA, ["protocol", "window_start"])
+    """Payment counts and coin per protocol and transaction. No watermark
+    drops data; the state is one row per (protocol, transaction) plus the ids
+    of protocol outputs already counted. ``hourly_view`` adds them up by hour
+    of block time, so transactions and blocks may land at any time."""
+    table = KeyedTable(spark, run.table_path, PAYMENT_SCHEMA, ["protocol", "tx_id"])
     r = registry.select("protocol", F.col("address").alias("reg")).distinct()
     outs = stream_table(spark, root, "tx_out", max_files_per_trigger=max_files_per_trigger)
     pay = outs.join(r, outs.address == r.reg).select("protocol", "id", "tx_id", "value").dropDuplicates(
         ["protocol", "id"])
-    tx = ledger.tx.select(F.col("id").alias("tx_id"), "block_id")
-    block = ledger.block.select(F.col("id").alias("block_id"), "time")
-    timed = pay.join(tx, "tx_id").join(block, "block_id").withColumn(
-        "window_start", hour_start("time"))
-    agg = timed.groupBy("protocol", "window_start").agg(
-        F.count(F.lit(1)).alias("payments"), F.sum("value").alias("v"))
+    agg = pay.groupBy("protocol", "tx_id").agg(F.count(F.lit(1)).alias("payments"), F.sum("value").alias("value"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select("protocol", "window_start", "payments", scaled("v").alias("coin")),
-                     tag=batch_id)
+        table.upsert(batch, tag=batch_id)
         _maybe_compact(table)
 
     return _run(agg, "update", run.checkpoint, handle, available_now), table
 
 
+def hourly_view(table: KeyedTable, ledger: Ledger) -> DataFrame:
+    """Payments and coin per protocol and hour, of the transactions landed."""
+    timed = _in_blocks(table.current(), ledger).select(
+        "protocol", "tx_id", "payments", "value", hour_start("time").alias("window_start")).distinct()
+    return timed.groupBy("protocol", "window_start").agg(
+        F.sum("payments").alias("payments"), scaled(F.sum("value")).cast("decimal(30,6)").alias("coin"))
+
+
 # ---- latest price --------------------------------------------------------
 
 PRICE_SCHEMA = T.StructType([

@@ -58,11 +58,25 @@ def test_match_stream_updates_route_across_batches(spark, tables, scratch_dir):
     rest = _split(src, root, "tx_out", 3, 1)
     lg, reg = ledger(spark, src), registry(spark, src)
     run = sj.StreamRun(f"{scratch_dir}/ckpt", f"{scratch_dir}/out")
-    sj.protocol_match_stream(spark, root, lg, reg, run, max_files_per_trigger=1)
+    sj.protocol_match_stream(spark, root, reg, run, max_files_per_trigger=1)
     rest()
-    _, table = sj.protocol_match_stream(spark, root, lg, reg, run, max_files_per_trigger=1)
+    _, table = sj.protocol_match_stream(spark, root, reg, run, max_files_per_trigger=1)
     want = matching.protocol_tx_matches(lg, reg)
-    assert sorted(tuple(r) for r in table.current().collect()) == sorted(tuple(r) for r in want.collect())
+    assert sorted(tuple(r) for r in sj.matches_view(table, lg).collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_matches_and_payments_include_transactions_that_land_late(spark, tables, scratch_dir):
+    from dataclasses import replace
+
+    src = tables["sf0.001"]
+    lg, reg = ledger(spark, src), registry(spark, src)
+    early = replace(lg, tx=lg.tx.where("id % 3 > 0"))
+    for stream, view in ((sj.protocol_match_stream, sj.matches_view), (sj.hourly_payments_stream, sj.hourly_view)):
+        _, table = stream(spark, src, reg, sj.StreamRun(f"{scratch_dir}/{view.__name__}", f"{scratch_dir}/{view.__name__}-out"))
+        before, after = view(table, early).count(), view(table, lg).count()
+        assert before < after
+    assert sj.matches_view(sj.KeyedTable(spark, f"{scratch_dir}/matches_view-out", sj.MATCH_SCHEMA, ["protocol", "tx_id"]), lg).count() == (
+        matching.protocol_tx_matches(lg, reg).count())
 
 
 def test_balance_stream_with_inputs_before_outputs(spark, tables, scratch_dir):
@@ -101,15 +115,15 @@ def test_hourly_stream_updates_windows_with_late_payments(spark, tables, scratch
     rest = _split(src, root, "tx_out", 4, 2)
     lg, reg = ledger(spark, src), registry(spark, src)
     run = sj.StreamRun(f"{scratch_dir}/ckpt", f"{scratch_dir}/out")
-    sj.hourly_payments_stream(spark, root, lg, reg, run, max_files_per_trigger=1)
+    sj.hourly_payments_stream(spark, root, reg, run, max_files_per_trigger=1)
     rest()
-    _, table = sj.hourly_payments_stream(spark, root, lg, reg, run, max_files_per_trigger=1)
+    _, table = sj.hourly_payments_stream(spark, root, reg, run, max_files_per_trigger=1)
     pay = matching.protocol_payments(lg, reg).select("protocol", "output_id", "tx_id", "value").distinct()
     timed = pay.join(lg.tx.select(F.col("id").alias("tx_id"), "block_id"), "tx_id").join(
         lg.block.select(F.col("id").alias("block_id"), "time"), "block_id")
     want = timed.groupBy("protocol", hour_start("time").alias("window_start")).agg(
         F.count(F.lit(1)).alias("payments"), scaled(F.sum("value")).alias("coin"))
-    assert sorted(map(tuple, table.current().collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(map(tuple, sj.hourly_view(table, lg).collect())) == sorted(map(tuple, want.collect()))
 
 
 def test_history_stream_waits_for_transactions_that_land_late(spark, tables, scratch_dir):
