@@ -161,7 +161,8 @@ def _symbol_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         # One row speaks for a name that several texts here share.
         spoken = shared & np.append(False, names[1:] == names[:-1])
         names = np.where(spoken, spans.mix(names + places.astype(U64)), names)
-        yield _batch(names, keys, places, length, shared)
+        back = np.argsort(order)  # neighbours with one key and tag compress well
+        yield _batch(names[back], keys[back], places[back], length[back], shared[back])
 
 
 def _inside(column: pa.Array, texts: spans.Texts, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -198,7 +199,7 @@ def _window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.
         later[order] |= keys[order] > least
         # Windows that a text repeats share the answer to the first of them.
         open_ = np.flatnonzero(~later)
-        open_ = open_[np.unique(_within(names, owner)[open_], return_index=True)[1]]
+        open_ = open_[np.sort(np.unique(_within(names, owner)[open_], return_index=True)[1])]
         yield _batch(names[open_], keys[open_], places[open_], np.ones(len(open_)), np.zeros(len(open_), bool))
         if later.any():
             at, keys, places, owner = at[later], keys[later], places[later], owner[later]
