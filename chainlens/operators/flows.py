@@ -32,9 +32,12 @@ def resolve_inputs(ledger: Ledger) -> DataFrame:
     )
     outs = ledger.tx_out.select(
         F.col("id").alias("output_id"), "tx_id", "index", "address", "value"
-    ).distinct()
+    )
     j = ins.join(outs, (ins.tx_out_id == outs.tx_id) & (ins.tx_out_index == outs.index))
-    return j.select("input_id", "spending_tx_id", "output_id", "address", "value").distinct()
+    # Repeated deliveries go after the join. With the join's keys among the
+    # columns, rows are already where the distinct needs them: no new shuffle.
+    rows = j.select("input_id", "spending_tx_id", "output_id", "address", "value", "tx_id", "index").distinct()
+    return rows.drop("tx_id", "index")
 
 
 def wallet_outputs(ledger: Ledger, wallets: DataFrame, deduplicated: bool = False) -> DataFrame:

@@ -92,19 +92,20 @@ def trace_forward(spark: SparkSession, ledger: Ledger, seeds: DataFrame, hops: i
     from each seed output by following spends, up to ``hops`` hops, each at
     the smallest hop it is reached. The seeds and each hop's frontier are
     checkpointed under ``spark.checkpoint.dir``, so later hops neither
-    recompute earlier ones nor carry their lineage."""
+    recompute earlier ones nor carry their lineage. Repeated deliveries are
+    removed from the rows reached, never from the whole tables."""
     ensure_rdd_checkpoint_dir(spark)
     seeds = seeds.select("seed_output_id").distinct().checkpoint()
     outs = ledger.tx_out.select(
         F.col("id").alias("output_id"), "tx_id", "index", "address", "value"
-    ).dropDuplicates(["output_id"])
+    )
     spends = ledger.tx_in.select(
         F.col("tx_in_id").alias("spender"), F.col("tx_out_id").alias("s_tx"),
         F.col("tx_out_index").alias("s_idx"),
-    ).distinct()
+    )
     frontier = seeds.select("seed_output_id", F.col("seed_output_id").alias("output_id")).join(
         outs, "output_id"
-    ).select("seed_output_id", "output_id", "tx_id", "index")
+    ).select("seed_output_id", "output_id", "tx_id", "index").distinct()
     reached = frontier.select("seed_output_id", "output_id", F.lit(0).alias("hop"))
     for h in range(1, hops + 1):
         nxt_tx = frontier.join(
@@ -117,4 +118,4 @@ def trace_forward(spark: SparkSession, ledger: Ledger, seeds: DataFrame, hops: i
     best = reached.groupBy("seed_output_id", "output_id").agg(F.min("hop").alias("hop"))
     return best.join(outs.select("output_id", "address", "value"), "output_id").select(
         "seed_output_id", "output_id", F.col("hop").cast("int"), "address", "value"
-    )
+    ).distinct()

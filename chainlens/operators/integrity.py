@@ -29,21 +29,20 @@ def _count(df: DataFrame) -> DataFrame:
 
 
 def failing_rows(ledger: Ledger) -> dict[str, dict[str, DataFrame]]:
-    """Per table and check, the distinct rows failing a reference check."""
+    """Per table and check, the rows failing a reference check, repeated
+    deliveries included."""
     tx_ids = ledger.tx.select(F.col("id").alias("ref"))
     out_keys = ledger.tx_out.select(
         F.col("tx_id").alias("k_tx"), F.col("index").alias("k_idx")
-    ).distinct()
+    )
     asset_ids = ledger.multi_asset.select(F.col("id").alias("ref"))
-    out_ids = ledger.tx_out.select(F.col("id").alias("ref")).distinct()
+    out_ids = ledger.tx_out.select(F.col("id").alias("ref"))
     block_ids = ledger.block.select(F.col("id").alias("ref"))
 
     def anti(df, col, ref):
         return df.join(ref, df[col] == ref.ref, "left_anti")
 
-    tx_in = ledger.tx_in.dropDuplicates(["id"])
-    tx_out = ledger.tx_out.dropDuplicates(["id"])
-    ma = ledger.ma_tx_out.dropDuplicates(["id"])
+    tx_in, tx_out, ma = ledger.tx_in, ledger.tx_out, ledger.ma_tx_out
     unresolved = tx_in.join(
         out_keys, (tx_in.tx_out_id == out_keys.k_tx) & (tx_in.tx_out_index == out_keys.k_idx),
         "left_anti",
@@ -101,7 +100,7 @@ def write_quarantine(spark: SparkSession, ledger: Ledger, root: str) -> list[str
 
     written = []
     for table, checks in failing_rows(ledger).items():
-        frames = [rows.withColumn("check", F.lit(check)) for check, rows in checks.items()]
+        frames = [rows.dropDuplicates(["id"]).withColumn("check", F.lit(check)) for check, rows in checks.items()]
         df = reduce(lambda a, b: a.unionByName(b), frames)
         vt = VersionedTable(spark, f"{root.rstrip('/')}/{table}", df.schema)
         p = vt.replace(df)

@@ -99,7 +99,7 @@ STAKING_DIRECT_ASSETS = ProtocolSpec(
 )
 
 
-def _report_slice(ledger: Ledger, wallets: DataFrame, registry: DataFrame, protocols) -> Ledger:
+def report_slice(ledger: Ledger, wallets: DataFrame, registry: DataFrame, protocols) -> Ledger:
     """The ledger with outputs cut to those paying a tracked wallet or an
     address of the chosen protocols; a report reads nothing else of the
     output table."""
@@ -173,7 +173,7 @@ def reward_report(
     the columns ``tx_id, block_id, route, epoch_no`` are kept as well.
     ``outs`` passes wallet outputs already computed for these wallets."""
     if outs is None:
-        ledger = _report_slice(ledger, wallets, registry, [spec.protocol])
+        ledger = report_slice(ledger, wallets, registry, [spec.protocol])
         outs = wallet_outputs(ledger, wallets, deduplicated=True)
     rows = matched_candidates(
         ledger, wallets, registry, [spec.protocol], outs=outs, candidates=candidates
@@ -214,7 +214,7 @@ def multi_protocol_report(
     txid, tx_date, coin_amount, token_amount`` (net coin and pooled net
     tokens, each output once), plus ``tx_id, block_time`` for callers."""
     if outs is None:
-        ledger = _report_slice(ledger, wallets, registry, protocols)
+        ledger = report_slice(ledger, wallets, registry, protocols)
         outs = wallet_outputs(ledger, wallets, deduplicated=True)
     rows = matched_candidates(ledger, wallets, registry, protocols, outs=outs)
     spec = ProtocolSpec("*", token_measure="pooled")

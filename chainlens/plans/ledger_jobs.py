@@ -200,11 +200,11 @@ def stake_account_balances(spark: SparkSession, root: str) -> DataFrame:
     addresses holding it, and how many tracked wallets share the account."""
     lg, w = ledger(spark, root), wallets(spark, root)
     outs = lg.tx_out.select("id", "tx_id", "index", "address", "stake_address", "value").where(
-        F.col("stake_address").isNotNull()).distinct()
+        F.col("stake_address").isNotNull())
     tracked_addresses = w.select(F.col("wallet").alias("address"))
     keys = outs.join(tracked_addresses, "address", "left_semi").select("stake_address", "address").distinct()
     tracked = keys.groupBy("stake_address").agg(F.count(F.lit(1)).alias("tracked_wallets"))
-    acct = outs.join(tracked.select("stake_address"), "stake_address", "left_semi")
+    acct = outs.join(tracked.select("stake_address"), "stake_address", "left_semi").distinct()
     spends = lg.tx_in.select(F.col("tx_out_id").alias("tx_id"), F.col("tx_out_index").alias("index"))
     unspent = acct.join(spends, ["tx_id", "index"], "left_anti")
     g = unspent.groupBy("stake_address").agg(

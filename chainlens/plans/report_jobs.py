@@ -196,12 +196,13 @@ def token_reward_by_asset(spark: SparkSession, root: str) -> DataFrame:
 
 def report_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per wallet and report protocol: history rows, matches by route and
-    report rows, zeros included. The three reports share one computation of
-    the wallets' outputs."""
+    report rows, zeros included. The three reports share one slice of the
+    output table."""
     from chainlens.operators.history import output_context
 
     lg, w, reg = ledger(spark, root), wallets(spark, root), registry(spark, root)
-    outs = materialize(wallet_outputs(lg, w))
+    lg = rp.report_slice(lg, w, reg, REPORT_PROTOCOLS)
+    outs = wallet_outputs(lg, w, deduplicated=True)
     # Every wallet with each report protocol (a fixed list of three).
     grid = w.select("wallet", F.explode(F.array(*[F.lit(p) for p in REPORT_PROTOCOLS])).alias("protocol"))
     hrows = output_context(outs, lg).groupBy("wallet").agg(F.count(F.lit(1)).alias("history_rows"))
