@@ -4,6 +4,8 @@ The automaton of the normalised test items follows a text word by word and
 knows, at each word, the longest run ending there that also occurs in an
 item. Runs of ``run_words`` words, or whole items that are shorter, count as
 occurrences. A text is contaminated when occurrences cover enough of it.
+Full runs are removed from every text, whole shorter items only from
+contaminated ones, for short items also occur by chance.
 
 Texts meet the automaton only where consecutive words also stand together in
 some item; elsewhere no run of two words can match."""
@@ -16,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from chainlens.llm import spans
 
 #: Item text (bytes) that one automaton holds; more items get further ones.
 AUTOMATON_BYTES = 16 << 20
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
 @dataclass(frozen=True)
@@ -126,8 +130,9 @@ class ItemAutomaton:
                 state = self.link[state]
 
     def scan(self, texts: spans.Texts, hit: np.ndarray, items: list[set]) -> None:
-        """Marks the words of ``texts`` inside occurrences in ``hit``, and
-        adds the items that occur to each text's set."""
+        """Marks the words of ``texts`` inside occurrences in ``hit`` (2 in
+        full runs, 1 in shorter items only), and adds the items that occur to
+        each text's set."""
         hashes = texts.hashes()
         inside = self.known[0].has(hashes)
         keys, at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -148,7 +153,8 @@ class ItemAutomaton:
             owner = int(np.searchsorted(texts.first, a, side="right")) - 1
             words = np.searchsorted(self.words, hashes[a:b]).tolist()
             for x, y, found in self.occurrences(words):
-                hit[a + x : a + y] = True
+                inner = hit[a + x : a + y]
+                np.maximum(inner, 2 if y - x >= self.run else 1, out=inner)
                 items[owner] |= found
 
 
@@ -184,12 +190,34 @@ def _automata(items: DataFrame, item_key: str, text: str, run_words: int) -> lis
 
 
 def _scan(column: pa.Array, automata: list, limits: ContaminationLimits):
+    """The words of the texts, for each text the number inside occurrences,
+    the items and whether it is contaminated, and which words to remove."""
     texts = spans.split_words(column, spans.ALNUM, lower=True)
-    hit, items = np.zeros(len(texts.start), bool), [set() for _ in range(len(texts))]
+    hit, items = np.zeros(len(texts.start), np.int8), [set() for _ in range(len(texts))]
     for automaton in automata:
         automaton.value.scan(texts, hit, items)
-    words, hits = texts.counts(), spans.per_text(hit, texts.first)
-    return words, hits, items, (hits > 0) & (limits.min_part * hits >= words)
+    hits = spans.per_text(hit > 0, texts.first)
+    bad = (hits > 0) & (limits.min_part * hits >= texts.counts())
+    return texts, hits, items, bad, (hit == 2) | ((hit > 0) & np.repeat(bad, texts.counts()))
+
+
+def _without(column: pa.Array, texts: spans.Texts, gone: np.ndarray) -> tuple[list[list[dict]], pa.Array, pa.Array]:
+    """The spans of neighbouring words in ``gone``, in characters of their
+    text, the texts without them, and which texts that changes."""
+    removed, clean = [[] for _ in range(len(texts))], []
+    changed = spans.per_text(gone, texts.first) > 0
+    for i in np.flatnonzero(changed).tolist():
+        a, b = texts.first[i], texts.first[i + 1]
+        edges = a + np.flatnonzero(np.diff(np.concatenate([[0], gone[a:b], [0]])))
+        raw, kept, at, chars = column[i].as_py().encode(), [], 0, 0
+        for x, y in zip((texts.start[edges[::2]] - texts.bounds[i]).tolist(), (texts.end[edges[1::2] - 1] - texts.bounds[i]).tolist()):
+            kept.append(raw[at:x].decode())
+            start = chars + len(kept[-1])
+            chars, at = start + len(raw[x:y].decode()), y
+            removed[i].append({"start": start, "end": chars})
+        clean.append("".join(kept) + raw[at:].decode())
+    mask = pa.array(changed)
+    return removed, pc.replace_with_mask(column, mask, pa.array(clean, column.type)), mask
 
 
 def contamination(
@@ -198,7 +226,9 @@ def contamination(
 ) -> DataFrame:
     """One row per row of ``docs``: its words, the words inside occurrences,
     the number of items that occur, the SHA-256 of their keys (sorted as
-    strings, joined by commas) and whether it is contaminated.
+    strings, joined by commas), whether it is contaminated, the ``removed``
+    spans (start and end in characters) and ``clean_text``, the text without
+    them.
 
     Null and empty texts have no words and are clean, null items are left
     out, a repeated item counts once per key, repeated documents are judged
@@ -208,29 +238,42 @@ def contamination(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in spans.pieces(batches, "text"):
-            words, hits, found, bad = _scan(part.column("text"), automata, limits)
+            texts, hits, found, bad, gone = _scan(part.column("text"), automata, limits)
+            removed, clean, _ = _without(part.column("text"), texts, gone)
             digests = [hashlib.sha256(",".join(sorted(map(str, f))).encode()).hexdigest() for f in found]
             yield pa.RecordBatch.from_arrays(
-                [part.column("key"), pa.array(words), pa.array(hits), pa.array([len(f) for f in found], pa.int64()),
-                 pa.array(digests, pa.string()), pa.array(bad)],
-                ["key", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"])
+                [part.column("key"), pa.array(texts.counts()), pa.array(hits), pa.array([len(f) for f in found], pa.int64()),
+                 pa.array(digests, pa.string()), pa.array(bad), pa.array(removed, _SPANS), clean],
+                ["key", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "removed", "clean_text"])
 
     rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(
-        run, f"key {kind}, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
+        run, f"key {kind}, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
+        "removed array<struct<start: int, end: int>>, clean_text string"
     ).withColumnRenamed("key", key)
 
 
-def keep_uncontaminated(
-    docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text",
-    limits: ContaminationLimits = ContaminationLimits(),
+def remove_contamination(
+    docs: DataFrame, items: DataFrame, text: str = "text", length: str | None = None, item_key: str = "item_id",
+    item_text: str = "text", limits: ContaminationLimits = ContaminationLimits(),
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, that are not contaminated."""
+    """``docs`` without the passages that ``contamination`` lists as removed.
+    The column ``length``, if named, follows the new text. Rows without such
+    passages stay as they are; those of which no word is left go."""
     automata = _automata(items, item_key, item_text, limits.run_words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in spans.pieces(batches, text):
-            yield part.filter(pa.array(~_scan(part.column(text), automata, limits)[3]))
+            column = part.column(text)
+            texts, _, _, _, gone = _scan(column, automata, limits)
+            _, clean, changed = _without(column, texts, gone)
+            new = {text: clean}
+            if length is not None:
+                old = part.column(length)
+                new[length] = pc.if_else(changed, pc.utf8_length(clean).cast(old.type), old)
+            left = texts.counts() - spans.per_text(gone, texts.first)
+            part = pa.RecordBatch.from_arrays([new.get(name, part.column(name)) for name in part.schema.names], schema=part.schema)
+            yield part.filter(pa.array((left > 0) | (texts.counts() == 0)))
 
     return docs.mapInArrow(run, docs.schema)

@@ -25,9 +25,9 @@ def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that benchmark passages make up in good part."""
+    """Remove benchmark passages from the texts."""
     items = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    return contamination.keep_uncontaminated(docs, items)
+    return contamination.remove_contamination(docs, items, length="n_chars")
 
 
 def credential_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
