@@ -2,12 +2,14 @@
 
 In such a vocabulary no token spans certain places, such as the one before a
 space that follows another character, so a text is the concatenation of units
-cut there. Each worker keeps the ids of units it has met, under 64-bit hashes,
+cut there. Tokens that the file adds to the vocabulary, such as the end of a
+text, are units of their own wherever a text holds them. Each worker keeps the ids of units it has met, under 64-bit hashes,
 and gives only new ones to the tokenizer."""
 
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from functools import lru_cache
 
@@ -27,10 +29,10 @@ _WIDE = [tuple(chr(i).encode()[-2:]) for i in range(0x80, 0x3001) if chr(i).issp
 _WIDE_LAST, _WIDE_BEFORE = (np.isin(_BYTE, [pair[i] for pair in _WIDE]) for i in (1, 0))
 
 
-def split_units(column: pa.Array) -> Texts:
+def split_units(column: pa.Array, added: re.Pattern[bytes] | None = None) -> Texts:
     """Texts cut where no token continues: before white space that follows
     another character, after an ASCII letter that no letter follows, and
-    after a single line break."""
+    after a single line break. What ``added`` matches stays whole."""
     data, bounds = utf8(column)
     n = len(data)
     cut = np.zeros(n, bool)
@@ -40,6 +42,13 @@ def split_units(column: pa.Array) -> Texts:
         solid[1:] &= ~(_WIDE_LAST[data[1:]] & _WIDE_BEFORE[data[:-1]])
         cut[1:] = (solid[:-1] & space[1:]) | (_LETTER[data[:-1]] & _OTHER[data[1:]])
         cut[2:] |= solid[:-2] & (data[1:-1] == 0x0A) & (data[2:] > 0x20) & (data[2:] < 0x7F)
+    if added is not None:
+        raw = data.tobytes()
+        for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
+            for match in added.finditer(raw, a, b):
+                cut[match.start() : match.end()] = False
+                cut[match.start()] = True
+                cut[match.end() : match.end() + 1] = True
     cut[bounds[:-1][bounds[1:] > bounds[:-1]]] = True
     start = np.flatnonzero(cut)
     return Texts(data, bounds, start, np.append(start[1:], n)[: len(start)], np.searchsorted(start, bounds))
@@ -51,7 +60,11 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if any(t.lstrip or t.rstrip or t.single_word for t in added):
+            raise ValueError(f"{path} adds tokens that depend on the text around them")
+        longest_first = sorted((t.content.encode() for t in added), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, longest_first))) if longest_first else None
         self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.opens[i] = token.startswith("Ġ")  # how the vocabulary writes a space
@@ -102,7 +115,7 @@ class Encoder:
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a string column, and the bounds of each text's ids
         among them. Null is an empty text."""
-        texts = split_units(column)
+        texts = split_units(column, self.added)
         if not len(texts.start):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         units, which = np.unique(texts.hashes(), return_inverse=True)
