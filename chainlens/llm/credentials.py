@@ -35,7 +35,7 @@ PARTS = (
     Part("access", r"AKIA[A-Z0-9]{14,}", "identifier"),
     Part("hex", r"[0-9a-f]{16,}", "secret"),
     Part("key", r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", "secret", ("identifier",)),
-    Part("endpoint", r"(?:https?|s3|postgres|mysql|redis|amqp)://[^\s\"'<>]{4,200}", "endpoint", ("identifier", "secret")),
+    Part("endpoint", r"(?:https?|s3|postgres|mysql|redis|amqp)://[^\s\"'<>]{4,}", "endpoint", ("identifier", "secret")),
 )
 BASE = ("assign", "access", "hex")
 REACH = 1000  # characters between parts of one credential
@@ -73,10 +73,13 @@ def _linked(docs: DataFrame, text: str, keep: list[str], carry_text: bool, reach
         valid = F.lit(True) if part.value is None else (
             F.length(F.regexp_extract("match", part.value, 1)) >= part.min_value)
         role = F.when((F.col("kind") == i) & valid, F.lit(part.role)).otherwise(role)
-    near = Window.partitionBy("row").orderBy("start").rangeBetween(-reach, reach)
+    # Parts may be long, so distances run from the end of one to the start of the next.
+    before = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
     roles = sorted({r for part in PARTS for r in part.needs})
     rows = rows.withColumn("role", role).withColumns(
-        {f"near_{r}": F.max(F.when(F.col("role") == r, F.lit(True)).otherwise(False)).over(near) for r in roles})
+        {f"near_{r}": F.coalesce(F.max(F.when(F.col("role") == r, F.col("end"))).over(before) >= F.col("start") - reach, F.lit(False))
+         | F.coalesce(F.min(F.when(F.col("role") == r, F.col("start"))).over(after) <= F.col("end") + reach, F.lit(False)) for r in roles})
     for i, part in enumerate(PARTS):
         complete = F.col("role").isNotNull()
         for r in part.needs:
