@@ -6,19 +6,23 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainlens.llm import (
     contamination,
+    conversations,
     credentials,
     licences,
     near_duplicates,
     packing,
+    pair_merges,
     repetition,
     substrings,
     token_files,
     warc,
 )
 from chainlens.llm.tokens import default_vocabulary
+from chainlens.operators.sizing import materialize
 from chainlens.session import checkpoint_dir
 
 END_OF_DOCUMENT = 2
@@ -80,3 +84,28 @@ def web_archive_index(spark: SparkSession, root: str) -> DataFrame:
 def licence_marks(spark: SparkSession, root: str) -> DataFrame:
     """Licence names and notices in each document."""
     return licences.licence_marks(_table(spark, root, "documents"))
+
+
+def repaired_conversations(turns: DataFrame, conversations_: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired text of each
+    conversation in ``conversations_`` (column ``conv_id``)."""
+    messages = conversations.numbered_messages(turns)
+    audits = materialize(conversations.conversation_audits(messages))
+    lines = conversations.repaired_messages(messages, audits).groupBy("conv_id").agg(
+        F.array_sort(F.collect_list(F.struct("place", F.concat_ws(":", "role", "text").alias("line")))).alias("lines"))
+    text = F.array_join(F.transform("lines", lambda line: line["line"]), "\n")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return conversations_.join(audits, "conv_id", "left").join(lines, "conv_id", "left").select(
+        "conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+        F.sha2(F.coalesce(text, F.lit("")), 256).alias("repaired_sha256"))
+
+
+def word_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document's ids in a vocabulary of lower-case words and
+    of what these ids stand for."""
+    path = pair_merges.word_vocabulary()
+    rows = pair_merges.decode_ids(pair_merges.encode_texts(_table(spark, root, "documents"), path), path)
+    return rows.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
