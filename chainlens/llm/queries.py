@@ -3,12 +3,14 @@ vocabulary file is ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR names."""
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.llm import (
+    alignment,
     contamination,
     conversations,
     credentials,
@@ -109,3 +111,12 @@ def word_token_ids(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary line up in
+    each document, and how usual their links are in all of them."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = alignment.align_tokens(_table(spark, root, "documents"), default_vocabulary(), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups"), alignment.piece_count(pieces))
