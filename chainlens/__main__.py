@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 from chainlens.operators.sizing import clear_materialized
 from chainlens.plans.catalog import JOBS
-from chainlens.sources.tables import VersionedTable
+from chainlens.sources.outputs import write_report
 
 
 def main(argv=None) -> None:
@@ -25,7 +25,7 @@ def main(argv=None) -> None:
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"chainlens-{args.job}").getOrCreate()
     df = JOBS[args.job](spark, args.tables)
-    VersionedTable(spark, args.output, df.schema, args.format).replace(df)
+    write_report(df, args.output, args.format)
     clear_materialized(spark)
 
 

@@ -92,18 +92,14 @@ def integrity_counts(ledger: Ledger) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_quarantine(spark: SparkSession, ledger: Ledger, root: str) -> list[str]:
-    """Write rows failing a reference check to ``root/<table>`` as a new
-    snapshot of a versioned table, one per ledger table, with a ``check``
-    column. Returns the part paths written."""
-    from chainlens.sources.tables import VersionedTable
+def write_quarantine(ledger: Ledger, root: str) -> list[str]:
+    """Write rows failing a reference check as a report at ``root/<table>``,
+    one per ledger table, with a ``check`` column. Returns the folders."""
+    from chainlens.sources.outputs import write_report
 
     written = []
     for table, checks in failing_rows(ledger).items():
         frames = [rows.dropDuplicates(["id"]).withColumn("check", F.lit(check)) for check, rows in checks.items()]
         df = reduce(lambda a, b: a.unionByName(b), frames)
-        vt = VersionedTable(spark, f"{root.rstrip('/')}/{table}", df.schema)
-        p = vt.replace(df)
-        if p:
-            written.append(p)
+        written.append(write_report(df, f"{root.rstrip('/')}/{table}", "parquet"))
     return written

@@ -1,19 +1,16 @@
-"""Exchange quotes: validation, deduplication and an as-of lookup.
+"""Exchange quotes: validation, deduplication and the latest quote at a time.
 
-The as-of lookup (latest quote at or before each event time) is built
-without pairing events with quotes. Events and quotes are put in one
-time-ordered stream per time bucket and each event takes the last quote
-before it with a running ``last(..., ignorenulls)``. Events whose bucket has
-no earlier quote take the bucket's carry-in: the latest quote of any
-earlier bucket, found over one row per bucket. Work per task is bounded by
-the bucket width, not by the number of quotes."""
+The lookup pairs no events with quotes. Both lie on one time line for each pair
+of currencies, which is cut into slices of like size, and each event takes the
+last quote before it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions import ntz_micros
+from chainlens.operators.windows import last_known
 
 
 def valid_tick(price_col: str = "price"):
@@ -41,77 +38,25 @@ def rejected_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where(~F.coalesce(valid_tick(), F.lit(False)))
 
 
-def as_of_quote(
-    events: DataFrame, time_col: str, quotes: DataFrame, bucket: str = "1 day"
-) -> DataFrame:
-    """``events`` with ``quote_ts`` and ``price_usd`` (see
-    ``as_of_quote_times``). The lookup runs once per distinct event time and
-    is joined back, so many events at one instant (a large airdrop in one
-    block) cost one lookup row."""
-
-    times = events.select(F.col(time_col).alias("_t")).distinct()
-    looked = as_of_quote_times(times, "_t", quotes, bucket)
-    return events.join(looked, events[time_col] == looked["_t"], "left").drop("_t")
-
-
-def as_of_quote_times(
-    events: DataFrame, time_col: str, quotes: DataFrame, bucket: str = "1 day"
-) -> DataFrame:
-    """``events`` with ``quote_ts`` and ``price_usd``: the quote with the
-    greatest ``ts`` not after the event time; among quotes at that ts the
-    latest ``received_at``, then the smallest source. Null when no quote
-    precedes. ``quotes`` needs ``ts, received_at, source, price``."""
-    seconds = {"1 hour": 3600, "1 day": 86400}[bucket]
-    quote_type = "struct<quote_ts:timestamp_ntz,price_usd:double>"
-
-    def bucket_of(c):
-        return F.floor(ntz_micros(c) / (seconds * 1_000_000)).cast("long")
-
-    payload_type = events.select(F.struct(*events.columns).alias("p")).schema["p"].dataType
-    q = quotes.select(
-        F.col("ts").alias("t"), F.lit(0).alias("kind"),
-        F.struct(F.col("ts").alias("quote_ts"), F.col("price").alias("price_usd")).alias("quote"),
-        ntz_micros("received_at").alias("r"),
-        F.col("source").alias("src"),
-        F.lit(None).cast(payload_type).alias("event"),
-    ).withColumn("b", bucket_of("t"))
-    e = events.select(
-        F.col(time_col).alias("t"), F.lit(1).alias("kind"),
-        F.lit(None).cast(quote_type).alias("quote"),
-        F.lit(None).cast("long").alias("r"), F.lit(None).cast("string").alias("src"),
-        F.struct(*events.columns).alias("event"),
-    ).withColumn("b", bucket_of("t"))
-    # Within one ts the chosen quote (latest received, then smallest source)
-    # sorts last, and events sort after every quote of their ts.
-    order = Window.partitionBy("b").orderBy(
-        F.col("t"), F.col("kind"), F.col("r").asc_nulls_last(), F.col("src").desc_nulls_last()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = q.unionByName(e).select(
-        "b", "kind", "event", F.last("quote", ignorenulls=True).over(order).alias("in_bucket")
-    ).where(F.col("kind") == 1)
-    # Carry-in per bucket: the chosen quote of the latest earlier bucket.
-    # This window runs over one row per bucket, whose number is set by the
-    # time span, not by the data volume.
-    last_in_bucket = q.groupBy("b").agg(F.min(F.struct(
-        (-ntz_micros("t")).alias("nt"), (-F.col("r")).alias("nr"),
-        F.col("src"), F.col("quote"),
-    )).alias("m")).select("b", F.col("m.quote").alias("lastq"), F.lit(0).alias("is_event"))
-    event_buckets = scanned.select("b").distinct().select(
-        "b", F.lit(None).cast(quote_type).alias("lastq"), F.lit(1).alias("is_event")
-    )
-    carry_order = Window.orderBy(F.col("b"), F.col("is_event").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carry = (
-        last_in_bucket.unionByName(event_buckets)
-        .select("b", "is_event", F.last("lastq", ignorenulls=True).over(carry_order).alias("carry"))
-        .where("is_event = 1")
-        .select("b", "carry")
-    )
-    chosen = scanned.join(carry, "b", "left").select(
-        "event", F.coalesce("in_bucket", "carry").alias("q")
-    )
-    return chosen.select(
-        *[F.col("event")[c].alias(c) for c in events.columns],
-        F.col("q.quote_ts").alias("quote_ts"), F.col("q.price_usd").alias("price_usd"),
-    )
+def latest_quotes(times: DataFrame, quotes: DataFrame) -> DataFrame:
+    """``pair, time, price`` for each distinct row of ``times`` (``pair``,
+    ``time``): the price of the pair's quote with the greatest ``ts`` not after
+    the time; among quotes at that ts the latest ``received_at``, then the
+    smallest source. Null when no quote precedes."""
+    asked = times.select("pair", F.col("time").alias("t"), F.lit(None).cast("struct<price:double>").alias("quote"), F.lit(True).alias("asked"))
+    # One quote for each time, so that order among its sources is settled here.
+    best = quotes.groupBy("pair", F.col("ts").alias("t")).agg(
+        F.min(F.struct((-ntz_micros("received_at")).alias("r"), "source", "price")).alias("b"))
+    known = best.select("pair", "t", F.struct("b.price").alias("quote"), F.lit(False).alias("asked"))
+    points = asked.distinct().unionByName(known)
+    found = last_known(points, ["pair"], ["t", "asked"], ["quote"]).where("asked")
+    return found.select("pair", F.col("t").alias("time"), F.col("quote.price").alias("price"))
+
+
+def with_price(events: DataFrame, time: str, quotes: DataFrame, pair: str, out: str = "price_usd") -> DataFrame:
+    """``events`` with ``out``, the pair's latest price at the event's time
+    (see ``latest_quotes``). Many events at one instant, such as a large airdrop
+    in one block, cost one lookup."""
+    times = events.select(F.lit(pair).alias("pair"), F.col(time).alias("time"))
+    found = latest_quotes(times, quotes.where(F.col("pair") == pair)).select(F.col("time").alias("_time"), F.col("price").alias(out))
+    return events.join(found, events[time].eqNullSafe(found["_time"]), "left").drop("_time")

@@ -31,12 +31,12 @@ def clear_materialized(spark) -> int:
     """Delete the folders that ``materialize`` wrote in this process. Call it
     once the results that read them have been written; returns how many
     folders were removed."""
-    from chainlens.sources.tables import _hadoop_fs
+    from chainlens.sources.outputs import hadoop_path
 
     removed = 0
     while _MATERIALIZED:
         path = _MATERIALIZED.pop()
-        fs, p, _ = _hadoop_fs(spark, path)
+        fs, p = hadoop_path(spark, path)
         if fs.exists(p) and fs.delete(p, True):
             removed += 1
     return removed

@@ -7,13 +7,18 @@ task, so a hot wallet would be sorted by a single task. These helpers add a
 range of block ids or a day): the window runs per (group, bucket), and the
 boundary values (a running total, the previous row) come from one summary
 row per (group, bucket), which is small however the rows are skewed. The
-results equal those of the plain window."""
+results equal those of the plain window.
+
+Where no column tells good buckets, ``ordered_slices`` lets Spark sample the
+rows and cut them into ranges of like size."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.operators.sizing import materialize
+
 
 def running_sum(
     df: DataFrame, group: list[str], order: list[str], bucket: Column, value: str, out: str
@@ -52,3 +57,28 @@ def previous_row(
     for c in cols:
         j = j.withColumn(prefix + c, F.when(F.col("_pos") == 1, F.col("_carry")[c]).otherwise(F.col(prefix + c)))
     return j.drop("_bucket", "_pos", "_carry")
+
+
+def ordered_slices(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` with ``_slice``, which does not decrease along ``order`` and holds
+    about as many rows as any other. Stored, because the sampled borders differ
+    when they are drawn again."""
+    return materialize(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+
+
+def last_known(df: DataFrame, group: list[str], order: list[str], columns: list[str]) -> DataFrame:
+    """``df`` with each of ``columns`` replaced by its latest value that is not
+    null, in the group's ``order`` up to and including the row."""
+    s = ordered_slices(df, [*group, *order])
+    within = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    position = F.struct(*order)
+    ends = s.groupBy(*group, "_slice").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(c) for c in columns])
+    carried = ends.select(
+        *[F.col(g).alias(f"_{g}") for g in group], F.col("_slice").alias("_before"),
+        *[F.last(c, ignorenulls=True).over(before).alias(f"_{c}") for c in columns])
+    local = s.select("*", *[F.last(c, ignorenulls=True).over(within).alias(f"_local_{c}") for c in columns])
+    same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in group] + [F.col("_slice") == F.col("_before")]
+    return local.join(carried, same).select(
+        *[F.coalesce(f"_local_{c}", f"_{c}").alias(c) if c in columns else c for c in df.columns])

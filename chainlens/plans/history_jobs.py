@@ -5,17 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chainlens.functions import hash_to_hex, hex_hash_or_null
 from chainlens.operators import history as hist
-from chainlens.operators.flows import wallet_outputs
 from chainlens.operators.sizing import materialize
 from chainlens.plans.common import ledger, wallets
 from chainlens.sources.inputs import parse_saved_history, read_input
 from chainlens.sources.ledger import Ledger
 from chainlens.sources.schemas import HISTORY_SCHEMA
-from chainlens.sources.tables import VersionedTable
+from chainlens.sources.outputs import hadoop_path, options
 
 
 def wallet_history(spark: SparkSession, root: str) -> DataFrame:
@@ -87,65 +85,33 @@ def history_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return not_in.unionByName(missing).select("wallet", "tx_hash", "status", F.col("rows").cast("long"))
 
 
-# ---- keeping a history table ------------------------------------------
-
-def history_table(spark: SparkSession, path: str, fmt: str = "csv") -> VersionedTable:
-    """The history table at ``path``: CSV with a header by default, the
-    layout of a wallet's transactions file plus a leading wallet column."""
-    return VersionedTable(spark, path, HISTORY_SCHEMA, fmt)
-
-
-def load_full_history(spark: SparkSession, lg: Ledger, w: DataFrame, table: VersionedTable) -> DataFrame:
-    """Full load: write the whole history as a new snapshot (the earlier
-    content is superseded, not deleted) and return it."""
-    h = hist.wallet_history(lg, w)
-    table.replace(h)
-    return table.read()
-
-
-PENDING_SCHEMA = T.StructType([
-    T.StructField("wallet", T.StringType()), T.StructField("id", T.LongType()),
-    T.StructField("tx_id", T.LongType()), T.StructField("due", T.BooleanType()),
-])
-
-
-def sync_history(spark: SparkSession, lg: Ledger, w: DataFrame, table: VersionedTable) -> DataFrame:
-    """One incremental sync of ``table``: every row above its wallet's
-    cursor, appended as one part (an empty batch writes nothing). Returns
-    the batch.
-
-    Outputs of tracked wallets whose transaction or block has not landed
-    wait in a table beside the history and hold back nothing. When they land
-    they are appended once, also below the cursor. That table is written
-    first and marks the rows that this batch owes; if the batch is never
-    committed, the next sync still owes them. A row with neither wallet nor
-    transaction keeps the highest output id that was looked at."""
-    pending = VersionedTable(spark, f"{table.path}-pending", PENDING_SCHEMA)
-    last = pending.live_parts()[-1:]
-    waited, turn, mark = pending.read(), 0, -1
-    if last:
-        turn = last[0].tag + 1
-        mark = waited.where("wallet IS NULL").agg(F.max("id")).first()[0]
-        waited = waited.where("wallet IS NOT NULL")
-        if table.has_tag(last[0].tag):
-            waited = waited.where("NOT due")
-    cursors = materialize(w.join(hist.block_cursors(table.read()), "wallet", "left").select("wallet", "cursor"))
-    fresh = hist.wallet_history(lg, w, cursors)
-
-    outs = wallet_outputs(lg, w).select("wallet", F.col("output_id").alias("id"), "tx_id").join(cursors, "wallet")
-    unseen = outs.where((F.col("id") > mark) | F.col("cursor").isNull()).select("wallet", "id", "tx_id")
-    open_ = waited.select("wallet", "id", "tx_id").withColumn("waited", F.lit(True)).unionByName(
-        unseen.withColumn("waited", F.lit(False))).groupBy("wallet", "id", "tx_id").agg(F.max("waited").alias("waited"))
-    tx = lg.tx.select(F.col("id").alias("tx_id"), "hash", "block_id")
-    block = lg.block.select(F.col("id").alias("block_id"), F.col("time").alias("timestamp"))
-    found = open_.join(tx, "tx_id", "left").join(block, "block_id", "left").join(cursors, "wallet", "left")
-    due = F.col("timestamp").isNotNull() & F.col("waited") & F.coalesce(F.col("block_id") <= F.col("cursor"), F.lit(False))
-    found = materialize(found.withColumn("due", due).where(F.col("due") | F.col("timestamp").isNull()))
-    late = found.where("due").select("wallet", hash_to_hex("hash").alias("tx_hash"), "block_id", "timestamp")
-    batch = materialize(fresh.unionByName(late))
-
-    seen = lg.tx_out.agg(F.greatest(F.max("id"), F.lit(mark)).alias("id")).select(
-        F.lit(None).cast("string").alias("wallet"), "id", F.lit(None).cast("long").alias("tx_id"), F.lit(False).alias("due"))
-    pending.commit(found.select("wallet", "id", "tx_id", "due").unionByName(seen), "snapshot", tag=turn)
-    table.append(batch, skip_empty=True, tag=turn)
+# ---- keeping a history -------------------------------------------------
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The history at ``path``: CSV files with a header, the layout of a
+    wallet's transactions file plus a leading wallet column."""
+    fs, p = hadoop_path(spark, path)
+    if not fs.exists(p):
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return spark.read.schema(HISTORY_SCHEMA).options(**options("csv")).csv(path)
+
+
+def sync_history(spark: SparkSession, lg: Ledger, w: DataFrame, path: str) -> DataFrame:
+    """Append what the history at ``path`` lacks, and return it. A history that
+    does not exist yet is loaded in full; with nothing new nothing is written.
+
+    What is lacking is counted for each wallet and transaction, so outputs,
+    transactions and blocks may land in any order and late, and a sync that
+    stopped half way is completed by the next one. All of a wallet's outputs are
+    found by one scan of the output table, which has no block to resume from.
+    To load anew, for example after blocks were rolled back, give a new path."""
+    key = ["wallet", "tx_hash"]
+    found = hist.wallet_history(lg, w).groupBy(*key, "block_id", "timestamp").agg(F.count("*").alias("n"))
+    saved = read_history(spark, path).groupBy(*key).agg(F.count("*").alias("saved"))
+    lacking = F.col("n") - F.coalesce("saved", F.lit(0))
+    rows = found.join(saved, key, "left").where(lacking > 0)
+    # Stored first: the history is read and written in one go otherwise.
+    batch = materialize(rows.select(*HISTORY_SCHEMA.names, F.explode(F.array_repeat(F.lit(1), lacking.cast("int")))).drop("col"))
+    if not batch.isEmpty():
+        batch.write.options(**options("csv")).mode("append").csv(path)
     return batch

@@ -11,7 +11,7 @@ from chainlens.operators import reports as rp
 from chainlens.operators.sizing import materialize
 from chainlens.plans.common import ledger, registry, wallets
 from chainlens.sources.inputs import read_input
-from chainlens.sources.tables import VersionedTable
+from chainlens.sources.outputs import write_report
 
 USD_PAIR = "ADA/USD"
 
@@ -22,20 +22,22 @@ def price_ticks_clean(spark: SparkSession, root: str) -> DataFrame:
         "pair", "source", "ts", "price", "volume", "received_at")
 
 
-def write_rejected_ticks(spark: SparkSession, root: str, quarantine_path: str) -> str | None:
-    """Commit the ticks that fail validation to a quarantine table."""
-    bad = prices.rejected_ticks(read_input(spark, root, "price_ticks"))
-    return VersionedTable(spark, quarantine_path, bad.schema).replace(bad)
+def write_rejected_ticks(spark: SparkSession, root: str, quarantine_path: str) -> str:
+    """Write the ticks that fail validation; returns their folder."""
+    return write_report(prices.rejected_ticks(read_input(spark, root, "price_ticks")), quarantine_path, "parquet")
 
 
-def reward_fiat_value(spark: SparkSession, root: str) -> DataFrame:
-    """Each coin airdrop valued at the latest ADA/USD quote at or before it."""
+def coin_airdrops(spark: SparkSession, root: str) -> DataFrame:
+    """``wallet, txid, block_time, ada_amount`` of the coin airdrop report."""
     rep = rp.reward_report(ledger(spark, root), wallets(spark, root), registry(spark, root),
                            rp.COIN_AIRDROP, keep_keys=True)
-    # The report rows feed several branches of the lookup; write them once.
-    events = materialize(rep.select("wallet", "txid", "block_time", "ada_amount"))
-    quotes = price_ticks_clean(spark, root).where(F.col("pair") == USD_PAIR)
-    v = prices.as_of_quote(events, "block_time", quotes)
+    return rep.select("wallet", "txid", "block_time", "ada_amount")
+
+
+def reward_fiat_value(spark: SparkSession, root: str) -> DataFrame:
+    """Each coin airdrop valued at the latest ADA/USD quote at or before it."""
+    # The rewards give the times to look up and take the prices; write them once.
+    v = prices.with_price(materialize(coin_airdrops(spark, root)), "block_time", price_ticks_clean(spark, root), USD_PAIR)
     return v.select("wallet", "txid", "block_time", "ada_amount", "price_usd",
                     (F.col("ada_amount").cast("double") * F.col("price_usd")).alias("value_usd"))
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from chainlens.functions import hash_to_hex, month_text, ntz_micros, scaled, zero_if_null
 from chainlens.operators import reports as rp
-from chainlens.operators.flows import asset_flows, wallet_legs, wallet_outputs
+from chainlens.operators.flows import asset_flows, coin_flows, wallet_legs, wallet_outputs
 from chainlens.operators.sizing import materialize
 from chainlens.plans.common import ledger, registry, wallets
 from chainlens.plans.history_jobs import history_cursors
 from chainlens.sources.inputs import candidate_hashes, clean_hash_lines, read_input
-from chainlens.sources.tables import KeyedTable
+from chainlens.sources.outputs import read_report, write_report
 
 REPORT_PROTOCOLS = {"coin_airdrop": rp.COIN_AIRDROP, "token_airdrop": rp.TOKEN_AIRDROP,
                     "staking": rp.STAKING}
@@ -196,27 +196,27 @@ def token_reward_by_asset(spark: SparkSession, root: str) -> DataFrame:
 
 def report_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per wallet and report protocol: history rows, matches by route and
-    report rows, zeros included. The three reports share one slice of the
-    output table."""
-    from chainlens.operators.history import output_context
+    report rows, zeros included. Candidates meet ``tx`` and ``block`` once for
+    all reports."""
+    from chainlens.operators.history import candidate_txs
 
     lg, w, reg = ledger(spark, root), wallets(spark, root), registry(spark, root)
     lg = rp.report_slice(lg, w, reg, REPORT_PROTOCOLS)
     outs = wallet_outputs(lg, w, deduplicated=True)
+    cands = materialize(candidate_txs(lg, w, outs).select("wallet", "tx_id"))
     # Every wallet with each report protocol (a fixed list of three).
     grid = w.select("wallet", F.explode(F.array(*[F.lit(p) for p in REPORT_PROTOCOLS])).alias("protocol"))
-    hrows = output_context(outs, lg).groupBy("wallet").agg(F.count(F.lit(1)).alias("history_rows"))
-    m = rp.matched_candidates(lg, w, reg, list(REPORT_PROTOCOLS), outs=outs).groupBy("wallet", "protocol").agg(
+    hrows = outs.join(cands, ["wallet", "tx_id"], "left_semi").groupBy("wallet").agg(F.count(F.lit(1)).alias("history_rows"))
+    matched = materialize(rp.matched_candidates(lg, w, reg, list(REPORT_PROTOCOLS), candidates=cands))
+    # A report keeps all matches, or only those that gained coin.
+    gains = F.col("protocol").isin([p for p, spec in REPORT_PROTOCOLS.items() if spec.positive_only])
+    net = coin_flows(wallet_legs(lg, w, pairs=matched.where(gains), outs=outs)).select("wallet", "tx_id", "net")
+    m = matched.join(net, ["wallet", "tx_id"], "left").groupBy("wallet", "protocol").agg(
         F.count(F.lit(1)).alias("matches"),
         F.count(F.when(F.col("route") == "token", 1)).alias("token_matches"),
-        F.count(F.when(F.col("route") == "coin", 1)).alias("coin_matches"))
-    reps = None
-    for name, spec in REPORT_PROTOCOLS.items():
-        r = rp.reward_report(lg, w, reg, spec, outs=outs).groupBy("wallet").agg(
-            F.count(F.lit(1)).alias("report_rows")).withColumn("protocol", F.lit(name))
-        reps = r if reps is None else reps.unionByName(r)
-    out = grid.join(hrows, "wallet", "left").join(m, ["wallet", "protocol"], "left").join(
-        reps, ["wallet", "protocol"], "left")
+        F.count(F.when(F.col("route") == "coin", 1)).alias("coin_matches"),
+        F.count(F.when(~gains | (F.col("net") > 0), 1)).alias("report_rows"))
+    out = grid.join(hrows, "wallet", "left").join(m, ["wallet", "protocol"], "left")
     return out.select("wallet", "protocol", *[
         zero_if_null(c).cast("long").alias(c)
         for c in ("history_rows", "matches", "token_matches", "coin_matches", "report_rows")])
@@ -285,8 +285,8 @@ def merge_report(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Merge report rows into the stored report at ``path`` by (wallet,
     txid): rows with the same key are replaced, others kept. Merging the
     same rows again changes nothing. Returns the stored report."""
-    table = KeyedTable(spark, path, rows.schema, ["wallet", "txid"])
-    current = table.current()
-    changed = rows.exceptAll(current.select(*rows.columns))
-    table.upsert(changed)
-    return table.current()
+    stored = read_report(spark, path, rows.schema, "parquet")
+    if not rows.exceptAll(stored).isEmpty():
+        kept = stored.join(rows, ["wallet", "txid"], "left_anti").select(*rows.columns)
+        write_report(kept.unionByName(rows), path, "parquet")
+    return read_report(spark, path, rows.schema, "parquet")

@@ -1,6 +1,6 @@
 """Named streaming jobs: each consumes everything now available in its
-input streams (trigger ``availableNow``) into a table below
-``spark.checkpoint.dir`` and returns that table's current rows."""
+input streams (trigger ``availableNow``) into a folder below
+``spark.checkpoint.dir`` and returns the result as it stands then."""
 
 from __future__ import annotations
 
@@ -19,32 +19,35 @@ def new_run(spark: SparkSession, name: str) -> sj.StreamRun:
 
 
 def history_stream_sync(spark: SparkSession, root: str) -> DataFrame:
-    """History rows written by streaming all outputs once."""
-    _, table = sj.history_stream(spark, root, ledger(spark, root), wallets(spark, root),
-                                 new_run(spark, "history"))
-    return table.read()
+    """The history after streaming all outputs once."""
+    run = new_run(spark, "history")
+    sj.history_stream(spark, root, wallets(spark, root), run)
+    return sj.history_view(spark, run, ledger(spark, root))
 
 
 def protocol_match_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Protocol matches maintained while streaming all outputs once."""
-    _, table = sj.protocol_match_stream(spark, root, registry(spark, root), new_run(spark, "matches"))
-    return sj.matches_view(table, ledger(spark, root))
+    """Protocol matches after streaming all outputs once."""
+    run = new_run(spark, "matches")
+    sj.payment_stream(spark, root, registry(spark, root), run)
+    return sj.matches_view(spark, run, ledger(spark, root))
 
 
 def hourly_protocol_payments_stream(spark: SparkSession, root: str) -> DataFrame:
     """Hourly protocol payment counts and coin after streaming all outputs."""
-    _, table = sj.hourly_payments_stream(spark, root, registry(spark, root), new_run(spark, "hourly"))
-    return sj.hourly_view(table, ledger(spark, root))
+    run = new_run(spark, "hourly")
+    sj.payment_stream(spark, root, registry(spark, root), run)
+    return sj.hourly_view(spark, run, ledger(spark, root))
 
 
 def price_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     """Latest valid quote per pair after streaming all ticks."""
-    _, table = sj.latest_price_stream(spark, root, new_run(spark, "prices"))
-    return table.current()
+    run = new_run(spark, "prices")
+    sj.latest_price_stream(spark, root, run)
+    return sj.prices_view(spark, run)
 
 
 def wallet_balance_stream(spark: SparkSession, root: str) -> DataFrame:
     """Tracked wallets' balances after streaming all outputs and inputs."""
-    w = wallets(spark, root)
-    _, table = sj.balance_stream(spark, root, w, new_run(spark, "balances"))
-    return sj.balances_view(table, w)
+    w, run = wallets(spark, root), new_run(spark, "balances")
+    sj.balance_stream(spark, root, w, run)
+    return sj.balances_view(spark, run, w)

@@ -23,7 +23,7 @@ def tracked_wallet_list(spark: SparkSession, root: str) -> DataFrame:
 
 def resolved_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Each input with the id, address and value of the output it spends."""
-    return flows.resolve_inputs(ledger(spark, root)).dropDuplicates(["input_id"])
+    return flows.resolve_inputs(ledger(spark, root))
 
 
 def wallet_tx_coin_flows(spark: SparkSession, root: str) -> DataFrame:

@@ -42,11 +42,12 @@ def read_ledger(spark: SparkSession, root: str, fmt: str = "parquet") -> Ledger:
     return Ledger(**{n: read_table(spark, root, n, fmt) for n in LEDGER_SCHEMAS})
 
 
-# Column used to split each table into parallel JDBC range reads.
-_JDBC_PARTITION_COLUMN = {
-    "block": "id", "tx": "id", "tx_out": "id", "tx_in": "id",
-    "ma_tx_out": "id", "ma_tx_mint": "id", "multi_asset": "id",
-}
+def id_bounds(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> tuple[int, int] | None:
+    """The smallest and largest id of a database table, from its index; none
+    if it has no rows."""
+    query = f"SELECT MIN(id) AS low, MAX(id) AS high FROM {table}"
+    low, high = spark.read.options(**properties).format("jdbc").option("url", url).option("query", query).load().first()
+    return None if low is None else (int(low), int(high))
 
 
 def read_ledger_jdbc(
@@ -57,20 +58,15 @@ def read_ledger_jdbc(
     bounds: dict[str, tuple[int, int]] | None = None,
 ) -> Ledger:
     """The ledger from a database, each table read as ``num_partitions``
-    parallel range scans on its id. ``bounds`` gives (lower, upper) ids per
-    table; without them the table is read by one task. Columns are cast to
-    the declared schema."""
+    parallel ranges of its id. The ranges lie between the table's smallest and
+    largest id, asked from the database unless ``bounds`` has them. Columns are
+    cast to the declared schema."""
     frames = {}
     for name, schema in LEDGER_SCHEMAS.items():
-        reader = spark.read.options(**properties)
-        if bounds and name in bounds:
-            lo, hi = bounds[name]
-            df = reader.jdbc(
-                url, name, column=_JDBC_PARTITION_COLUMN[name],
-                lowerBound=lo, upperBound=hi, numPartitions=num_partitions,
-            )
-        else:
-            df = reader.jdbc(url, name)
+        known = (bounds or {}).get(name) or id_bounds(spark, url, name, properties)
+        ranges = {} if known is None else {
+            "column": "id", "lowerBound": known[0], "upperBound": known[1] + 1, "numPartitions": num_partitions}
+        df = spark.read.options(**properties).jdbc(url, name, **ranges)
         lower = {c.lower(): c for c in df.columns}
         frames[name] = df.select(
             *[df[lower[f.name.lower()]].cast(f.dataType).alias(f.name) for f in schema.fields]

@@ -1,310 +1,175 @@
 """Structured Streaming jobs.
 
-Each job reads one or more ledger tables as file streams, joins static
-tables where needed, and writes through ``foreachBatch`` into a versioned
-table (see ``chainlens.sources.tables``) tagged with the micro-batch id.
-Progress and operator state live in the checkpoint; a batch replayed after
-a failure finds its tag already committed and writes nothing, so output is
-exactly once. State stays bounded by what the job must remember: ids of
-tracked-wallet or protocol outputs (to drop repeated deliveries), one row
-per key of the result, and spends whose output has not arrived yet.
-
-Queries start with the RocksDB state store (state on local disk with
-changelog checkpoints to the checkpoint folder, so it can exceed executor
-memory); the setting is applied to the starting query only and kept in its
-checkpoint for restarts.
+Each job reads ledger tables as file streams, keeps the few rows and columns
+that matter, and appends them to a folder of Parquet files. Progress lives in
+the checkpoint, and Spark's file sink lists each file once, so a run that was
+stopped resumes without loss or repeats. Hashes, blocks and sums are joined when
+the result is read (the ``..._view`` functions): transactions and blocks may
+land at any time, and a stream holds no state for them.
+
+Only balances need state, to match spends with outputs that arrive in another
+order. It lives in RocksDB, so it can exceed an executor's memory; that setting
+is applied to the starting query only and kept in its checkpoint for restarts.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chainlens.functions import hash_to_hex, hour_start, ntz_micros, scaled, tx_date_text, zero_if_null
+from chainlens.operators.matching import choose_route
 from chainlens.operators.prices import valid_tick
 from chainlens.sources.ledger import Ledger
-from chainlens.sources.schemas import HISTORY_SCHEMA
-from chainlens.sources.tables import KeyedTable, VersionedTable
 from chainlens.streaming.sources import stream_table
 
-COMPACT_AFTER_PARTS = 32
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+WALLET_OUTPUTS = "wallet string, id long, tx_id long"
+PAYMENTS = "protocol string, route string, address string, priority int, output_id long, tx_id long, value decimal(20,0)"
+QUOTES = "pair string, ts timestamp_ntz, price double, source string, received_at timestamp_ntz"
+MOVES = "wallet string, output_id long, value decimal(20,0), spent boolean"
+
 
 @dataclass(frozen=True)
 class StreamRun:
+    """Where a stream keeps its progress and its rows."""
+
     checkpoint: str
     table_path: str
 
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(self.table_path)
+
 
-def _run(df: DataFrame, mode: str, checkpoint: str, handler, available_now: bool = True,
-         name: str | None = None):
-    w = df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if name:
-        w = w.queryName(name)
-    spark = df.sparkSession
+def _start(writer: DataStreamWriter, spark: SparkSession, run: StreamRun, available_now: bool) -> StreamingQuery:
+    writer = writer.outputMode("append").option("checkpointLocation", run.checkpoint)
     previous = spark.conf.get(STATE_STORE_KEY, None)
     spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
     try:
-        q = w.trigger(availableNow=True).start() if available_now else w.start()
+        query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     finally:
         if previous is None:
             spark.conf.unset(STATE_STORE_KEY)
         else:
             spark.conf.set(STATE_STORE_KEY, previous)
     if available_now:
-        q.awaitTermination()
-    return q
-
-
-def _maybe_compact(table: KeyedTable) -> None:
-    if len(table.live_parts()) > COMPACT_AFTER_PARTS:
-        table.compact()
-
-
-# ---- history ------------------------------------------------------------
-
-PENDING_SCHEMA = T.StructType([
-    T.StructField("wallet", T.StringType()), T.StructField("id", T.LongType()),
-    T.StructField("tx_id", T.LongType()),
-])
-
+        query.awaitTermination()
+    return query
 
-def _committed_folder(spark: SparkSession, root: str, prefix: str) -> str | None:
-    """The committed sub-folder of ``root`` whose name starts with
-    ``prefix``, if any."""
-    from chainlens.sources.tables import _hadoop_fs
 
-    fs, p, jvm = _hadoop_fs(spark, root)
-    if not fs.exists(p):
-        return None
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            return f"{root}/{name}"
-    return None
-
-
-def history_stream(
-    spark: SparkSession, root: str, ledger: Ledger, wallets: DataFrame, run: StreamRun,
-    available_now: bool = True, max_files_per_trigger: int | None = None,
-):
-    """Append new history rows of tracked wallets as outputs stream in.
-
-    Repeated deliveries of an output are dropped by id. Each micro-batch is
-    joined with ``tx`` and ``block`` as they are at that moment; outputs
-    whose transaction or block row has not landed yet are written to a
-    pending folder, which the query also reads as a stream, so they are
-    tried again in a later batch (or run) instead of being lost. A replayed
-    batch reuses its recorded pending decision, so no output is written
-    twice. ``ledger`` is not read: context comes from ``root`` per batch."""
-    from chainlens.sources.ledger import read_table
-    from chainlens.sources.tables import _hadoop_fs
-
-    table = VersionedTable(spark, run.table_path, HISTORY_SCHEMA)
-    pending_root = f"{run.checkpoint.rstrip('/')}-pending"
-    fs, p, _ = _hadoop_fs(spark, pending_root)
-    if not fs.exists(p):
-        fs.mkdirs(p)
-    w = wallets.select("wallet")
-    outs = stream_table(spark, root, "tx_out", max_files_per_trigger=max_files_per_trigger)
-    mine = outs.join(w, outs.address == w.wallet).select("wallet", "id", "tx_id").dropDuplicates(["id"])
-    retry = (spark.readStream.schema(PENDING_SCHEMA).option("recursiveFileLookup", "true")
-             .parquet(pending_root))
-    arrivals = mine.unionByName(retry)
-
-    def context_rows(rows: DataFrame) -> DataFrame:
-        tx = read_table(spark, root, "tx").select(F.col("id").alias("tx_id"), "hash", "block_id")
-        block = read_table(spark, root, "block").select(
-            F.col("id").alias("block_id"), F.col("time").alias("timestamp"))
-        return rows.join(tx, "tx_id").join(block, "block_id")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.has_tag(batch_id):
-            return
-        prefix = f"{batch_id:012d}."
-        decided = _committed_folder(spark, pending_root, prefix)
-        if decided is None:
-            matched_ids = context_rows(batch).select("id")
-            waiting = batch.join(matched_ids, "id", "left_anti")
-            target = f"{pending_root}/{prefix}{uuid.uuid4().hex[:8]}"
-            waiting.write.mode("errorifexists").parquet(target)
-            decided = target
-        deferred = spark.read.schema(PENDING_SCHEMA).parquet(decided).select("id")
-        rows = context_rows(batch.join(deferred, "id", "left_anti")).select(
-            "wallet", hash_to_hex("hash").alias("tx_hash"), "block_id", "timestamp")
-        table.append(rows, skip_empty=False, tag=batch_id)
-
-    return _run(arrivals, "append", run.checkpoint, handle, available_now), table
-
-
-# ---- protocol matches ---------------------------------------------------
-
-MATCH_SCHEMA = T.StructType([
-    T.StructField("protocol", T.StringType()), T.StructField("tx_id", T.LongType()),
-    T.StructField("route", T.StringType()), T.StructField("address", T.StringType()),
-])
+def _append(rows: DataFrame, run: StreamRun, available_now: bool) -> StreamingQuery:
+    return _start(rows.writeStream.format("parquet").option("path", run.table_path), rows.sparkSession, run, available_now)
 
 
 def _in_blocks(rows: DataFrame, ledger: Ledger) -> DataFrame:
-    """``rows`` with the hash and block time of their transactions."""
+    """``rows`` with the hash and block of their transactions."""
     tx = ledger.tx.select(F.col("id").alias("tx_id"), "hash", "block_id")
     block = ledger.block.select(F.col("id").alias("block_id"), "time")
     return rows.join(tx, "tx_id").join(block, "block_id")
 
 
-def protocol_match_stream(
-    spark: SparkSession, root: str, registry: DataFrame, run: StreamRun,
+def history_stream(
+    spark: SparkSession, root: str, wallets: DataFrame, run: StreamRun,
     available_now: bool = True, max_files_per_trigger: int | None = None,
-):
-    """Keep one match per (protocol, transaction) as outputs stream in. The
-    route is a running minimum over all of the transaction's outputs seen so
-    far, so outputs arriving in later batches update the row. Read the result
-    with ``matches_view``: transactions and blocks may land at any time."""
-    table = KeyedTable(spark, run.table_path, MATCH_SCHEMA, ["protocol", "tx_id"])
-    r = registry.select("protocol", "route", F.col("address").alias("reg"), "priority")
+) -> StreamingQuery:
+    """Append the outputs that pay a tracked wallet as they stream in."""
     outs = stream_table(spark, root, "tx_out", max_files_per_trigger=max_files_per_trigger)
-    paid = outs.join(r, outs.address == r.reg)
-    best = paid.groupBy("protocol", "tx_id").agg(
-        F.min(F.struct("priority", F.col("reg").alias("address"), "route")).alias("m"))
+    mine = outs.join(wallets.select("wallet"), outs.address == F.col("wallet")).select("wallet", "id", "tx_id")
+    return _append(mine, run, available_now)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.select("protocol", "tx_id", "m.route", "m.address"), tag=batch_id)
-        _maybe_compact(table)
 
-    return _run(best, "update", run.checkpoint, handle, available_now), table
+def history_view(spark: SparkSession, run: StreamRun, ledger: Ledger) -> DataFrame:
+    """The history of the outputs streamed so far whose transaction and block
+    have landed, repeated deliveries once."""
+    return _in_blocks(run.read(spark, WALLET_OUTPUTS).distinct(), ledger).select(
+        "wallet", hash_to_hex("hash").alias("tx_hash"), "block_id", F.col("time").alias("timestamp"))
 
 
-def matches_view(table: KeyedTable, ledger: Ledger) -> DataFrame:
-    """The matches whose transaction and block have landed."""
-    return _in_blocks(table.current(), ledger).select(
-        "protocol", "tx_id", hash_to_hex("hash").alias("txid"), "route", "address",
-        tx_date_text("time").alias("tx_date")).distinct()
-
-
-# ---- hourly protocol payments --------------------------------------------
-
-PAYMENT_SCHEMA = T.StructType([
-    T.StructField("protocol", T.StringType()), T.StructField("tx_id", T.LongType()),
-    T.StructField("payments", T.LongType()), T.StructField("value", T.DecimalType(38, 0)),
-])
-
-
-def hourly_payments_stream(
+def payment_stream(
     spark: SparkSession, root: str, registry: DataFrame, run: StreamRun,
     available_now: bool = True, max_files_per_trigger: int | None = None,
-):
-    """Payment counts and coin per protocol and transaction. No watermark
-    drops data; the state is one row per (protocol, transaction) plus the ids
-    of protocol outputs already counted. ``hourly_view`` adds them up by hour
-    of block time, so transactions and blocks may land at any time."""
-    table = KeyedTable(spark, run.table_path, PAYMENT_SCHEMA, ["protocol", "tx_id"])
-    r = registry.select("protocol", F.col("address").alias("reg")).distinct()
-    outs = stream_table(spark, root, "tx_out", max_files_per_trigger=max_files_per_trigger)
-    pay = outs.join(r, outs.address == r.reg).select("protocol", "id", "tx_id", "value").dropDuplicates(
-        ["protocol", "id"])
-    agg = pay.groupBy("protocol", "tx_id").agg(F.count(F.lit(1)).alias("payments"), F.sum("value").alias("value"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, tag=batch_id)
-        _maybe_compact(table)
-
-    return _run(agg, "update", run.checkpoint, handle, available_now), table
+) -> StreamingQuery:
+    """Append the outputs that pay a registered protocol address."""
+    outs = stream_table(spark, root, "tx_out", max_files_per_trigger=max_files_per_trigger).select(
+        F.col("id").alias("output_id"), "tx_id", F.col("address").alias("paid"), "value")
+    paid = outs.join(registry, F.col("paid") == F.col("address")).select(
+        "protocol", "route", "address", "priority", "output_id", "tx_id", "value")
+    return _append(paid, run, available_now)
+
+
+def matches_view(spark: SparkSession, run: StreamRun, ledger: Ledger) -> DataFrame:
+    """One match per protocol and transaction landed, with the route chosen
+    among all its payments streamed so far."""
+    return _in_blocks(choose_route(run.read(spark, PAYMENTS)), ledger).select(
+        "protocol", "tx_id", hash_to_hex("hash").alias("txid"), "route", "address",
+        tx_date_text("time").alias("tx_date")).distinct()
 
 
-def hourly_view(table: KeyedTable, ledger: Ledger) -> DataFrame:
-    """Payments and coin per protocol and hour, of the transactions landed."""
-    timed = _in_blocks(table.current(), ledger).select(
+def hourly_view(spark: SparkSession, run: StreamRun, ledger: Ledger) -> DataFrame:
+    """Payments and coin per protocol and hour of block time."""
+    paid = run.read(spark, PAYMENTS).select("protocol", "output_id", "tx_id", "value").distinct()
+    per_tx = paid.groupBy("protocol", "tx_id").agg(F.count(F.lit(1)).alias("payments"), F.sum("value").alias("value"))
+    timed = _in_blocks(per_tx, ledger).select(
         "protocol", "tx_id", "payments", "value", hour_start("time").alias("window_start")).distinct()
     return timed.groupBy("protocol", "window_start").agg(
         F.sum("payments").alias("payments"), scaled(F.sum("value")).cast("decimal(30,6)").alias("coin"))
 
 
-# ---- latest price --------------------------------------------------------
-
-PRICE_SCHEMA = T.StructType([
-    T.StructField("pair", T.StringType()), T.StructField("ts", T.TimestampNTZType()),
-    T.StructField("price", T.DoubleType()), T.StructField("source", T.StringType()),
-    T.StructField("received_at", T.TimestampNTZType()),
-])
+def _latest(quotes: DataFrame) -> DataFrame:
+    """Per pair the quote with the greatest ts, then the latest received_at,
+    the smallest source and the lowest price."""
+    best = F.min(F.struct(
+        (-ntz_micros("ts")).alias("nt"), (-ntz_micros("received_at")).alias("nr"), "source", "price", "ts", "received_at"))
+    return quotes.groupBy("pair").agg(best.alias("b")).select("pair", "b.ts", "b.price", "b.source", "b.received_at")
 
 
 def latest_price_stream(
     spark: SparkSession, root: str, run: StreamRun, available_now: bool = True,
     max_files_per_trigger: int | None = None,
-):
-    """The latest valid quote per pair from ticks arriving in any order: the
-    greatest ts, then the latest received_at, the smallest source and the
-    lowest price. A late tick replaces the row only when it ranks higher."""
-    table = KeyedTable(spark, run.table_path, PRICE_SCHEMA, ["pair"])
-    ticks = stream_table(spark, root, "price_ticks", max_files_per_trigger=max_files_per_trigger)
-    ok = ticks.where(valid_tick())
-    best = ok.groupBy("pair").agg(F.min(F.struct(
-        (-ntz_micros("ts")).alias("nt"),
-        (-ntz_micros("received_at")).alias("nr"),
-        F.col("source"), F.col("price"), F.col("ts"), F.col("received_at"),
-    )).alias("b"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("pair", F.col("b.ts").alias("ts"), F.col("b.price").alias("price"),
-                            F.col("b.source").alias("source"), F.col("b.received_at").alias("received_at"))
-        table.upsert(rows, tag=batch_id)
-        _maybe_compact(table)
+) -> StreamingQuery:
+    """Append the latest valid quote per pair of each batch of ticks. A batch
+    that is written again adds the same rows, which change no result."""
+    ticks = stream_table(spark, root, "price_ticks", max_files_per_trigger=max_files_per_trigger).where(valid_tick())
 
-    return _run(best, "update", run.checkpoint, handle, available_now), table
+    def handle(batch: DataFrame, _: int) -> None:
+        _latest(batch).write.mode("append").parquet(run.table_path)
 
+    return _start(ticks.writeStream.foreachBatch(handle), spark, run, available_now)
 
-# ---- wallet balances -----------------------------------------------------
 
-BALANCE_SCHEMA = T.StructType([
-    T.StructField("wallet", T.StringType()), T.StructField("value", T.DecimalType(38, 0)),
-    T.StructField("outputs", T.LongType()),
-])
+def prices_view(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The latest valid quote per pair, in whatever order ticks arrived."""
+    return _latest(run.read(spark, QUOTES))
 
 
 def balance_stream(
     spark: SparkSession, root: str, wallets: DataFrame, run: StreamRun,
     available_now: bool = True, max_files_per_trigger: int | None = None,
-):
-    """Coin balances of tracked wallets from output and input streams.
-
-    Each new wallet output adds its value; each spend of a wallet output,
-    matched by a stream-stream join that waits for whichever side arrives
-    later, subtracts it. Repeats are dropped on both sides. A batch's
-    per-wallet changes are added to the stored balances."""
-    table = KeyedTable(spark, run.table_path, BALANCE_SCHEMA, ["wallet"])
-    w = wallets.select("wallet")
+) -> StreamingQuery:
+    """Append each output that pays a tracked wallet, and each again when it is
+    spent. A spend is matched by a join of both streams that waits for
+    whichever side arrives later; repeats are dropped on both sides."""
     outs = stream_table(spark, root, "tx_out", max_files_per_trigger=max_files_per_trigger)
     ins = stream_table(spark, root, "tx_in", max_files_per_trigger=max_files_per_trigger)
-    mine = outs.join(w, outs.address == w.wallet).select(
+    mine = outs.join(wallets.select("wallet"), outs.address == F.col("wallet")).select(
         "wallet", F.col("id").alias("output_id"), "tx_id", "index", "value").dropDuplicates(["output_id"])
     spends = ins.select("tx_out_id", "tx_out_index").dropDuplicates(["tx_out_id", "tx_out_index"])
     spent = mine.join(spends, (mine.tx_id == spends.tx_out_id) & (mine.index == spends.tx_out_index))
-    deltas = mine.select("wallet", F.col("value").cast("decimal(38,0)").alias("dv"), F.lit(1).alias("dn")) \
-        .unionByName(spent.select("wallet", (-F.col("value")).cast("decimal(38,0)").alias("dv"),
-                                  F.lit(-1).alias("dn")))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.has_tag(batch_id):
-            return
-        d = batch.groupBy("wallet").agg(F.sum("dv").alias("dv"), F.sum("dn").alias("dn"))
-        cur = table.current()
-        new = d.join(cur, "wallet", "left").select(
-            "wallet", (zero_if_null("value") + F.col("dv")).cast("decimal(38,0)").alias("value"),
-            (zero_if_null("outputs") + F.col("dn")).cast("long").alias("outputs"))
-        table.upsert(new, tag=batch_id)
-        _maybe_compact(table)
-
-    return _run(deltas, "append", run.checkpoint, handle, available_now), table
-
-
-def balances_view(table: KeyedTable, wallets: DataFrame) -> DataFrame:
-    cur = table.current()
-    return wallets.select("wallet").join(cur, "wallet", "left").select(
+    kept = ["wallet", "output_id", "value"]
+    moves = mine.select(*kept, F.lit(False).alias("spent")).unionByName(spent.select(*kept, F.lit(True).alias("spent")))
+    return _append(moves, run, available_now)
+
+
+def balances_view(spark: SparkSession, run: StreamRun, wallets: DataFrame) -> DataFrame:
+    """Coin and number of unspent outputs of every tracked wallet."""
+    sign = F.when(F.col("spent"), -1).otherwise(1)
+    held = run.read(spark, MOVES).groupBy("wallet").agg(
+        F.sum(F.col("value") * sign).alias("value"), F.sum(sign).alias("outputs"))
+    return wallets.select("wallet").join(held, "wallet", "left").select(
         "wallet", scaled(zero_if_null("value")).alias("balance"),
         zero_if_null("outputs").cast("long").alias("unspent_outputs"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainlens.sources.schemas import INPUT_SCHEMAS, LEDGER_SCHEMAS
-from chainlens.sources.tables import _hadoop_fs
+from chainlens.sources.outputs import hadoop_path
 
 
 def stream_table(
@@ -17,7 +17,7 @@ def stream_table(
     streamed from its parent folder with a file-name filter."""
     schema = LEDGER_SCHEMAS.get(name) or INPUT_SCHEMAS[name]
     path = f"{root.rstrip('/')}/{name}.{fmt}"
-    fs, p, _ = _hadoop_fs(spark, path)
+    fs, p = hadoop_path(spark, path)
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

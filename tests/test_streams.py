@@ -3,6 +3,7 @@ stop, resume from their checkpoint, and end with the batch result."""
 
 import os
 import shutil
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -45,12 +46,17 @@ def test_history_stream_resumes_without_loss_or_repeats(spark, tables, scratch_d
     rest = _split(src, root, "tx_out", 4, 2)
     lg, w = ledger(spark, src), wallets(spark, src)
     run = sj.StreamRun(f"{scratch_dir}/ckpt", f"{scratch_dir}/out")
-    sj.history_stream(spark, root, lg, w, run, max_files_per_trigger=1)
+    sj.history_stream(spark, root, w, run, max_files_per_trigger=1)
+    early = sj.history_view(spark, run, lg).count()
     rest()
-    _, table = sj.history_stream(spark, root, lg, w, run, max_files_per_trigger=1)
-    got = sorted(tuple(r) for r in table.read().collect())
+    sj.history_stream(spark, root, w, run, max_files_per_trigger=1)
+    got = sorted(tuple(r) for r in sj.history_view(spark, run, lg).collect())
     assert got == sorted(tuple(r) for r in hist.wallet_history(lg, w).collect())
-    assert len(table.parts()) >= 3
+    assert 0 < early < len(got)
+    # With nothing new a further run writes nothing.
+    files = sorted(os.listdir(run.table_path))
+    sj.history_stream(spark, root, w, run, max_files_per_trigger=1)
+    assert sorted(os.listdir(run.table_path)) == files
 
 
 def test_match_stream_updates_route_across_batches(spark, tables, scratch_dir):
@@ -58,38 +64,36 @@ def test_match_stream_updates_route_across_batches(spark, tables, scratch_dir):
     rest = _split(src, root, "tx_out", 3, 1)
     lg, reg = ledger(spark, src), registry(spark, src)
     run = sj.StreamRun(f"{scratch_dir}/ckpt", f"{scratch_dir}/out")
-    sj.protocol_match_stream(spark, root, reg, run, max_files_per_trigger=1)
+    sj.payment_stream(spark, root, reg, run, max_files_per_trigger=1)
     rest()
-    _, table = sj.protocol_match_stream(spark, root, reg, run, max_files_per_trigger=1)
+    sj.payment_stream(spark, root, reg, run, max_files_per_trigger=1)
     want = matching.protocol_tx_matches(lg, reg)
-    assert sorted(tuple(r) for r in sj.matches_view(table, lg).collect()) == sorted(tuple(r) for r in want.collect())
+    assert sorted(tuple(r) for r in sj.matches_view(spark, run, lg).collect()) == sorted(tuple(r) for r in want.collect())
 
 
-def test_matches_and_payments_include_transactions_that_land_late(spark, tables, scratch_dir):
-    from dataclasses import replace
-
+def test_histories_matches_and_payments_include_transactions_that_land_late(spark, tables, scratch_dir):
     src = tables["sf0.001"]
-    lg, reg = ledger(spark, src), registry(spark, src)
+    lg, reg, w = ledger(spark, src), registry(spark, src), wallets(spark, src)
     early = replace(lg, tx=lg.tx.where("id % 3 > 0"))
-    for stream, view in ((sj.protocol_match_stream, sj.matches_view), (sj.hourly_payments_stream, sj.hourly_view)):
-        _, table = stream(spark, src, reg, sj.StreamRun(f"{scratch_dir}/{view.__name__}", f"{scratch_dir}/{view.__name__}-out"))
-        before, after = view(table, early).count(), view(table, lg).count()
-        assert before < after
-    assert sj.matches_view(sj.KeyedTable(spark, f"{scratch_dir}/matches_view-out", sj.MATCH_SCHEMA, ["protocol", "tx_id"]), lg).count() == (
-        matching.protocol_tx_matches(lg, reg).count())
+    paid, mine = (sj.StreamRun(f"{scratch_dir}/{n}", f"{scratch_dir}/{n}-out") for n in ("paid", "mine"))
+    sj.payment_stream(spark, src, reg, paid)
+    sj.history_stream(spark, src, w, mine)
+    for view, run in ((sj.matches_view, paid), (sj.hourly_view, paid), (sj.history_view, mine)):
+        assert view(spark, run, early).count() < view(spark, run, lg).count()
+    assert sj.matches_view(spark, paid, lg).count() == matching.protocol_tx_matches(lg, reg).count()
+    assert sj.history_view(spark, mine, lg).count() == hist.wallet_history(lg, w).count()
 
 
 def test_balance_stream_with_inputs_before_outputs(spark, tables, scratch_dir):
     src, root = _stream_root(tables, scratch_dir, {"tx_out", "tx_in"})
-    rest_in = _split(src, root, "tx_in", 2, 2)
+    _split(src, root, "tx_in", 2, 2)
     rest_out = _split(src, root, "tx_out", 3, 1)
-    rest_in()
     lg, w = ledger(spark, src), wallets(spark, src)
     run = sj.StreamRun(f"{scratch_dir}/ckpt", f"{scratch_dir}/out")
     sj.balance_stream(spark, root, w, run, max_files_per_trigger=1)
     rest_out()
-    _, table = sj.balance_stream(spark, root, w, run, max_files_per_trigger=1)
-    got = sorted(tuple(r) for r in sj.balances_view(table, w).collect())
+    sj.balance_stream(spark, root, w, run, max_files_per_trigger=1)
+    got = sorted(tuple(r) for r in sj.balances_view(spark, run, w).collect())
     assert got == sorted(tuple(r) for r in wallet_balances(lg, w).collect())
 
 
@@ -101,10 +105,10 @@ def test_latest_price_stream_ignores_older_late_ticks(spark, tables, scratch_dir
     run = sj.StreamRun(f"{scratch_dir}/ckpt", f"{scratch_dir}/out")
     sj.latest_price_stream(spark, root, run, max_files_per_trigger=1)
     rest()
-    _, table = sj.latest_price_stream(spark, root, run, max_files_per_trigger=1)
+    sj.latest_price_stream(spark, root, run, max_files_per_trigger=1)
     ticks = spark.read.parquet(f"{src}/price_ticks.parquet").where(valid_tick())
     top = ticks.groupBy("pair").agg(F.max("ts").alias("ts"))
-    got = {r.pair: r.ts for r in table.current().collect()}
+    got = {r.pair: r.ts for r in sj.prices_view(spark, run).collect()}
     assert got == {r.pair: r.ts for r in top.collect()}
 
 
@@ -115,33 +119,12 @@ def test_hourly_stream_updates_windows_with_late_payments(spark, tables, scratch
     rest = _split(src, root, "tx_out", 4, 2)
     lg, reg = ledger(spark, src), registry(spark, src)
     run = sj.StreamRun(f"{scratch_dir}/ckpt", f"{scratch_dir}/out")
-    sj.hourly_payments_stream(spark, root, reg, run, max_files_per_trigger=1)
+    sj.payment_stream(spark, root, reg, run, max_files_per_trigger=1)
     rest()
-    _, table = sj.hourly_payments_stream(spark, root, reg, run, max_files_per_trigger=1)
+    sj.payment_stream(spark, root, reg, run, max_files_per_trigger=1)
     pay = matching.protocol_payments(lg, reg).select("protocol", "output_id", "tx_id", "value").distinct()
     timed = pay.join(lg.tx.select(F.col("id").alias("tx_id"), "block_id"), "tx_id").join(
         lg.block.select(F.col("id").alias("block_id"), "time"), "block_id")
     want = timed.groupBy("protocol", hour_start("time").alias("window_start")).agg(
         F.count(F.lit(1)).alias("payments"), scaled(F.sum("value")).alias("coin"))
-    assert sorted(map(tuple, sj.hourly_view(table, lg).collect())) == sorted(map(tuple, want.collect()))
-
-
-def test_history_stream_waits_for_transactions_that_land_late(spark, tables, scratch_dir):
-    import pyarrow.compute as pc
-
-    src, root = _stream_root(tables, scratch_dir, {"tx_out", "tx"})
-    _split(src, root, "tx_out", 2, 2)
-    tx = pq.read_table(f"{src}/tx.parquet")
-    cut = pc.quantile(tx["id"], q=0.7)[0].as_py()
-    os.makedirs(f"{root}/tx.parquet")
-    pq.write_table(tx.filter(pc.less_equal(tx["id"], cut)), f"{root}/tx.parquet/part-000.parquet")
-    lg, w = ledger(spark, src), wallets(spark, src)
-    run = sj.StreamRun(f"{scratch_dir}/ckpt", f"{scratch_dir}/out")
-    _, table = sj.history_stream(spark, root, lg, w, run)
-    early = table.read().count()
-    pq.write_table(tx.filter(pc.greater(tx["id"], cut)), f"{root}/tx.parquet/part-001.parquet")
-    _, table = sj.history_stream(spark, root, lg, w, run)
-    got = sorted(tuple(r) for r in table.read().collect())
-    want = sorted(tuple(r) for r in hist.wallet_history(lg, w).collect())
-    assert early < len(want)
-    assert got == want
+    assert sorted(map(tuple, sj.hourly_view(spark, run, lg).collect())) == sorted(map(tuple, want.collect()))
