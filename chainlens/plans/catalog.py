@@ -87,6 +87,9 @@ JOBS = {
     "reward_value_by_pair": value_jobs.reward_value_by_pair,
     "unregistered_reward_sources": protocol_jobs.unregistered_reward_sources,
     "payout_schedule": protocol_jobs.payout_schedule,
+    "ledger_by_transaction": ledger_jobs.ledger_by_transaction,
+    "token_trade_prices": ledger_jobs.token_trade_prices,
+    "token_reward_value": value_jobs.token_reward_value,
     "history_stream_sync": stream_jobs.history_stream_sync,
     "protocol_match_stream": stream_jobs.protocol_match_stream,
     "hourly_protocol_payments_stream": stream_jobs.hourly_protocol_payments_stream,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.functions import day_of, scaled, zero_if_null
-from chainlens.operators import graph, integrity, matching
+from chainlens.operators import by_transaction, graph, integrity, matching
 from chainlens.operators.balances import resolve_inputs_for
 from chainlens.plans.common import ledger, registry, wallets
 
@@ -226,3 +226,17 @@ def reward_kind_classifier_metrics(spark: SparkSession, root: str) -> DataFrame:
     acc = pred.groupBy("protocol").agg(
         F.avg((F.col("kind") == F.col("predicted_kind")).cast("double")).alias("accuracy"))
     return cells.join(acc, "protocol").select("protocol", "kind", "predicted_kind", "rows", "accuracy")
+
+
+def ledger_by_transaction(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger stored with a transaction's spent and created outputs and
+    their tokens side by side."""
+    return by_transaction.store(by_transaction.transactions(ledger(spark, root)))
+
+
+def token_trade_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Daily price of every token in coin, from all trades in the ledger."""
+    trades = by_transaction.token_trades(ledger_by_transaction(spark, root))
+    daily = trades.groupBy("asset_id", day_of("block_time").alias("day")).agg(
+        F.count("*").alias("trades"), scaled(F.sum("coin")).alias("coin"), scaled(F.sum("tokens")).alias("tokens"))
+    return daily.withColumn("price", F.col("coin").cast("double") / F.col("tokens").cast("double"))

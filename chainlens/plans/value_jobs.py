@@ -13,7 +13,9 @@ from chainlens.operators.flows import coin_flows, wallet_legs, wallet_outputs
 from chainlens.operators.history import output_context
 from chainlens.operators.sizing import materialize
 from chainlens.plans.common import ledger, registry, wallets
+from chainlens.plans.ledger_jobs import token_trade_prices
 from chainlens.plans.price_jobs import USD_PAIR, coin_airdrops, price_ticks_clean
+from chainlens.plans.report_jobs import token_reward_by_asset
 from chainlens.sources.inputs import read_input
 
 CHAIN_ORDER = ["block_id", "block_index", "tx_id"]
@@ -106,3 +108,25 @@ def reward_value_by_pair(spark: SparkSession, root: str) -> DataFrame:
     value = F.when(F.startswith("pair", F.lit("ADA/")), amount * F.col("price")).otherwise(amount / F.col("price"))
     return wanted.join(price.withColumnRenamed("time", "block_time"), ["pair", "block_time"], "left").select(
         "wallet", "txid", "pair", "unit", "ada_amount", "price", value.alias("value"))
+
+
+def token_reward_value(spark: SparkSession, root: str) -> DataFrame:
+    """Each token reward in ADA and dollars, at the token's price in the
+    ledger's trades up to that day."""
+    lg = ledger(spark, root)
+    tx = lg.tx.select(hash_to_hex("hash").alias("txid"), "block_id")
+    block = lg.block.select(F.col("id").alias("block_id"), F.col("time").alias("block_time"))
+    rewards = token_reward_by_asset(spark, root).where("net_amount > 0").join(tx, "txid").join(block, "block_id")
+    rewards = materialize(rewards.select("wallet", "protocol", "txid", "asset_id", "block_time", F.col("net_amount").alias("amount")))
+    # A day's price holds from its first moment, since the same day counts.
+    day = day_of("block_time").cast("timestamp_ntz")
+    traded = token_trade_prices(spark, root).select(
+        F.col("asset_id").alias("pair"), F.col("day").cast("timestamp_ntz").alias("ts"),
+        F.col("day").cast("timestamp_ntz").alias("received_at"), F.lit("ledger").alias("source"), "price")
+    price = prices.latest_quotes(rewards.select(F.col("asset_id").alias("pair"), day.alias("time")), traded).select(
+        F.col("pair").alias("asset_id"), F.col("time").alias("_day"), F.col("price").alias("price_ada"))
+    v = prices.with_price(rewards.withColumn("_day", day), "block_time", price_ticks_clean(spark, root), USD_PAIR)
+    v = v.join(price, ["asset_id", "_day"], "left").withColumn("value_ada", _dollars("amount", "price_ada"))
+    return v.select(
+        "wallet", "protocol", "txid", "asset_id", "block_time", "amount", "price_ada", "value_ada",
+        (F.col("value_ada") * F.col("price_usd")).alias("value_usd"))
