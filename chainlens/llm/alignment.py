@@ -46,7 +46,8 @@ class Fragment(NamedTuple):
     cut: bool
 
 
-START = Fragment(([], []), [], ([], []), True)  # a text begins with a cut
+EMPTY = Fragment(([], []), [], ([], []), False)
+START = EMPTY._replace(cut=True)  # a text begins with a cut
 
 
 def _join(one: tuple[list[int], list[int]], two: tuple[list[int], list[int]]) -> tuple[list[int], list[int]]:
@@ -295,7 +296,7 @@ def _align_ranges(rows: DataFrame, byte_vocabulary: str, piece_model: str, range
             for r in batch.to_pylist():
                 text = r["data"].decode()[1:]
                 (places,) = made.find([text])
-                found, at, inner, same, n_a, n_b = START if r["low"] == 0 else None, r["first"], [], True, 0, 0
+                found, at, inner, same, n_a, n_b = START if r["low"] == 0 else EMPTY, r["first"], [], True, 0, 0
                 for place, unit in zip(places, split_units(text)):
                     start, at = at, at + len(unit.encode()) + 1
                     a, b, _ = made.counts[place].tolist()
@@ -316,7 +317,7 @@ def _align_ranges(rows: DataFrame, byte_vocabulary: str, piece_model: str, range
                         if start >= r["low"]:
                             part = joined(START, part)
                     n_a, n_b = n_a + a, n_b + b
-                    found = part if found is None else joined(found, part)
+                    found = joined(found, part)
                 yield _part_row(r["row"], r["part"], same, n_a, n_b, found, *made.pairs(inner))
 
     def join(table: pa.Table) -> pa.Table:

@@ -4,8 +4,8 @@ Assignments of secrets, access identifiers and long hexadecimal strings are
 reported wherever they stand. Weaker parts, a bare key-like string or the
 address of a service, mean little alone: they are reported only when the
 parts that complete them stand within reach in the same text. All work is
-done by built-in functions; texts are searched once and only the parts found
-move between tasks."""
+done by built-in functions; only the parts found move between tasks, and the
+texts when they are redacted."""
 
 from __future__ import annotations
 
@@ -39,6 +39,7 @@ PARTS = (
 )
 BASE = ("assign", "access", "hex")
 REACH = 1000  # characters between parts of one credential
+PIECE = 4096  # characters of a text that are redacted at once
 
 
 def _found(text: Column, part: Part, order: int) -> Column:
@@ -53,16 +54,17 @@ def _element(kind: Column, nth: Column, gap: Column, match: Column) -> Column:
     return F.struct(kind.alias("kind"), nth.alias("nth"), gap.alias("gap"), match.alias("match"))
 
 
-def _linked(docs: DataFrame, text: str, keep: list[str], carry_text: bool, reach: int) -> DataFrame:
-    """One row per row of ``docs`` (columns ``keep``) with ``spans``: the
-    reported parts as (start, kind, end), in order. ``text`` comes along if
-    asked for."""
+def _linked(docs: DataFrame, text: str, head: Column, keep: dict[str, Column], reach: int) -> DataFrame:
+    """One row for each part in a text, with ``kind`` (its place in ``PARTS``),
+    ``start``, ``end`` and ``holds`` (whether it is reported), and one for each
+    element of ``head``, of kind -1. ``row`` tells texts apart; the first row of
+    kind -1 has the columns ``keep``."""
     content = F.coalesce(docs[text].cast("string"), F.lit(""))
-    head = _element(F.lit(-1), F.lit(0), F.lit(0), content if carry_text else F.lit(None).cast("string"))
-    found = F.concat(F.array(head), *(_found(content, part, i) for i, part in enumerate(PARTS)))
-    rows = docs.select(*(docs[c].alias(f"keep_{i}") for i, c in enumerate(keep)),
-                       F.monotonically_increasing_id().alias("row"), found.alias("found"))
-    rows = rows.select(*(f"keep_{i}" for i in range(len(keep))), "row", F.inline("found"))
+    found = F.concat(head, *(_found(content, part, i) for i, part in enumerate(PARTS)))
+    rows = docs.select(*(c.alias(n) for n, c in keep.items()), F.monotonically_increasing_id().alias("row"), found.alias("found"))
+    rows = rows.select(*keep, "row", F.inline("found"))
+    first = (F.col("kind") < 0) & (F.col("nth") == 0)
+    rows = rows.withColumns({n: F.when(first, F.col(n)) for n in keep})
 
     along = Window.partitionBy("row", "kind").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     size = F.when(F.col("kind") >= 0, F.length("match")).otherwise(0)
@@ -85,12 +87,7 @@ def _linked(docs: DataFrame, text: str, keep: list[str], carry_text: bool, reach
         for r in part.needs:
             complete = complete & F.col(f"near_{r}")
         holds = F.when(F.col("kind") == i, complete).otherwise(holds)
-    span = F.when(holds, F.struct(F.col("start").cast("int").alias("start"), "kind", F.col("end").cast("int").alias("end")))
-    texts = [F.max(F.when(F.col("kind") < 0, F.col("match"))).alias("text")] if carry_text else []
-    grouped = rows.groupBy("row").agg(
-        *(F.first(f"keep_{i}").alias(f"keep_{i}") for i in range(len(keep))), *texts,
-        F.sort_array(F.collect_list(span)).alias("spans"))
-    return grouped
+    return rows.withColumn("holds", holds)
 
 
 def _is_kind(i: int):
@@ -112,10 +109,13 @@ def credential_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", r
 
     Null text is empty and has no parts; rows that repeat a key stay apart.
     ``docs`` should be read from files: rows are told apart by their place."""
-    found = _linked(docs, text, [key], False, reach)
+    head = F.array(_element(F.lit(-1), F.lit(0), F.lit(0), F.lit(None).cast("string")))
+    span = F.when(F.col("holds"), F.struct(F.col("start").cast("int").alias("start"), "kind", F.col("end").cast("int").alias("end")))
+    found = _linked(docs, text, head, {"keep": docs[key]}, reach).groupBy("row").agg(
+        F.max("keep").alias("keep"), F.sort_array(F.collect_list(span)).alias("spans"))
     base = F.filter("spans", lambda x: x["kind"] < len(BASE))
     counts = [F.size(F.filter("spans", _is_kind(i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(BASE)]
-    return found.select(F.col("keep_0").alias(key), *counts, F.sha2(_joined(base), 256).alias("base_sha256"),
+    return found.select(F.col("keep").alias(key), *counts, F.sha2(_joined(base), 256).alias("base_sha256"),
                         _joined(F.col("spans")).alias("spans"))
 
 
@@ -123,23 +123,44 @@ def redact_credentials(
     docs: DataFrame, text: str = "text", length: str | None = None, mark: str = "[removed]", reach: int = REACH
 ) -> DataFrame:
     """``docs`` with every reported part replaced by ``mark``. The column
-    ``length``, if named, follows the new text; null text stays null."""
-    found = _linked(docs, text, docs.columns, True, reach)
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
+    ``length``, if named, follows the new text; null text stays null.
+
+    A text travels in pieces of ``PIECE`` characters, each with the parts that
+    reach into it, so the work grows with the text and its parts and not with
+    their product."""
+    content = F.coalesce(docs[text].cast("string"), F.lit(""))
+    cut = F.regexp_extract_all(content, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    head = F.transform(F.when(content == "", F.array(F.lit(""))).otherwise(cut), lambda c, i: _element(F.lit(-1), i, F.lit(0), c))
+    others = [docs[c].alias(c) for c in docs.columns if c != text]
+    keep = {"keep": F.struct(docs[text].isNull().alias("empty"), F.struct(*others, F.lit(0).alias("")).alias("others"))}
+    rows = _linked(docs, text, head, keep, reach).where("holds OR kind < 0")
+
+    last = F.floor((F.greatest("end", F.col("start") + 1) - 1) / PIECE)
+    pieces = F.when(F.col("kind") < 0, F.array(F.col("nth").cast("long"))).otherwise(F.sequence(F.floor(F.col("start") / PIECE), last))
+    rows = rows.select("row", "keep", "kind", "match", "start", "end", F.explode(pieces).alias("piece"))
+    low = F.col("piece") * PIECE
+    span = F.struct((F.col("start") - low).cast("int").alias("start"), (F.col("end") - low).cast("int").alias("end"))
+    cleaned = rows.groupBy("row", "piece").agg(
+        F.first("keep", ignorenulls=True).alias("keep"), F.max(F.when(F.col("kind") < 0, F.col("match"))).alias("text"),
+        F.sort_array(F.collect_list(F.when(F.col("kind") >= 0, span))).alias("spans"))
 
     def step(acc: Column, x: Column) -> Column:
         fresh = F.concat(acc["done"], F.substring(F.col("text"), acc["at"] + 1, x["start"] - acc["at"]), F.lit(mark))
+        # A part that began in an earlier piece has its mark there.
         return F.struct(F.when(x["start"] >= acc["at"], fresh).otherwise(acc["done"]).alias("done"),
                         F.greatest(acc["at"], x["end"]).alias("at"))
 
-    clean = F.aggregate("spans", start, step, lambda acc: F.concat(acc["done"], F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
-    rows = found.withColumn("clean", F.when(F.size("spans") > 0, clean))
+    begin = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
+    clean = F.aggregate("spans", begin, step, lambda acc: F.concat(acc["done"], F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
+    texts = cleaned.groupBy("row").agg(
+        F.first("keep", ignorenulls=True).alias("keep"), F.max(F.size("spans") > 0).alias("changed"),
+        F.sort_array(F.collect_list(F.struct("piece", clean.alias("text")))).alias("pieces"))
+    whole = F.array_join(F.transform("pieces", lambda p: p["text"]), "")
+    texts = texts.select("keep", "changed", F.when(~F.col("keep.empty"), whole).alias("clean"))
     out = []
-    for i, c in enumerate(docs.columns):
-        column = F.col(f"keep_{i}")
-        if c == text:
-            column = F.coalesce("clean", column)
-        elif c == length:
-            column = F.coalesce(F.length("clean").cast(docs.schema[c].dataType), column)
+    for c in docs.columns:
+        column = F.col("clean") if c == text else F.col("keep")["others"][c]
+        if c == length:
+            column = F.when(F.col("changed"), F.length("clean").cast(docs.schema[c].dataType)).otherwise(column)
         out.append(column.alias(c))
-    return rows.select(*out)
+    return texts.select(*out)

@@ -292,5 +292,7 @@ def drop_near_duplicates(
     """The rows of ``docs``, unchanged, without all but the first document of
     each class. Of rows with equal key and text one stays."""
     gone = near_duplicate_classes(docs, key, text, similarity).where(~F.col("kept")).select(F.col(key).alias("gone")).distinct()
-    left = docs.join(gone, docs[key] == F.col("gone"), "left_anti")
-    return left.withColumn("same_text", F.xxhash64(text)).dropDuplicates([key, "same_text"]).drop("same_text")
+    # The document's own columns are kept together, so that none can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), docs[key].alias("key"), F.xxhash64(docs[text]).alias("same_text"))
+    left = rows.join(gone, F.col("key") == F.col("gone"), "left_anti").dropDuplicates(["key", "same_text"])
+    return left.select(*[F.col("doc")[c].alias(c) for c in docs.columns])

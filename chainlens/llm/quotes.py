@@ -17,7 +17,7 @@ from chainlens.operators.sizing import materialize
 
 SLICES = 64  # time ranges that split a line which very many messages share
 _MARKS = r"^[\x20\t]*(?:>[\x20\t]?)+"
-_ATTRIBUTION = r"^.{0,200}\b(?:wrote|writes):[\x20\t]*$"
+_ATTRIBUTION = r"^.*\b(?:wrote|writes):[\x20\t]*$"
 
 
 def quote_lines(text: Column) -> Column:
@@ -55,7 +55,7 @@ def _time_slices(rows: DataFrame) -> DataFrame:
     """``rows`` with ``slice``, a range of ``sent`` that follows the data."""
     times = rows.withColumn("at", F.col("sent").cast("double"))
     cuts = sorted(set(times.approxQuantile("at", [i / SLICES for i in range(1, SLICES)], 0.005)))
-    splits = [float("-inf"), *cuts, float("inf")]
+    splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
     return Bucketizer(splits=splits, inputCol="at", outputCol="slice").transform(times).drop("at")
 
 
