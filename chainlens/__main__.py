@@ -3,7 +3,7 @@
     python -m chainlens JOB TABLES_DIR OUTPUT_DIR [--format parquet|csv]
 
 ``TABLES_DIR`` holds the tables as ``<name>.parquet``. The result is
-committed as a new snapshot of the versioned table at ``OUTPUT_DIR``."""
+written into a new folder of ``OUTPUT_DIR``, as its current report."""
 
 from __future__ import annotations
 
