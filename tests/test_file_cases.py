@@ -34,12 +34,12 @@ def test_address_list_file_becomes_registry_rows(spark, scratch_dir):
 
 def test_wallet_added_between_syncs_gets_full_history(spark, scratch_dir):
     lg = hl.build(spark)
-    table = history_jobs.history_table(spark, f"{scratch_dir}/history")
-    history_jobs.sync_history(spark, lg, hl.wallets(spark, hl.W0), table)
-    batch = history_jobs.sync_history(spark, lg, hl.wallets(spark, hl.W0, hl.W1), table)
+    path = f"{scratch_dir}/history"
+    history_jobs.sync_history(spark, lg, hl.wallets(spark, hl.W0), path)
+    batch = history_jobs.sync_history(spark, lg, hl.wallets(spark, hl.W0, hl.W1), path)
     assert {r.wallet for r in batch.collect()} == {hl.W1}
     full = hist.wallet_history(lg, hl.wallets(spark, hl.W0, hl.W1))
-    assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, full.collect()))
+    assert sorted(map(tuple, history_jobs.read_history(spark, path).collect())) == sorted(map(tuple, full.collect()))
 
 
 def test_unreadable_ledger_raises(spark, scratch_dir):
@@ -71,14 +71,14 @@ def test_missing_transaction_holds_back_nothing_and_lands_once(spark, scratch_di
     early = hist.candidate_txs(lg, w).orderBy("block_id", "tx_id").first()
     partial = Ledger(block=lg.block, tx=lg.tx.where(f"id != {early.tx_id}"), tx_out=lg.tx_out, tx_in=lg.tx_in,
                      ma_tx_out=lg.ma_tx_out, ma_tx_mint=lg.ma_tx_mint, multi_asset=lg.multi_asset)
-    table = history_jobs.history_table(spark, f"{scratch_dir}/history")
-    first = history_jobs.sync_history(spark, partial, w, table)
+    path = f"{scratch_dir}/history"
+    first = history_jobs.sync_history(spark, partial, w, path)
     assert sorted(map(tuple, first.collect())) == [r for r in full if r[1] != early.txid]
-    assert history_jobs.sync_history(spark, partial, w, table).count() == 0
-    late = history_jobs.sync_history(spark, lg, w, table)
+    assert history_jobs.sync_history(spark, partial, w, path).count() == 0
+    late = history_jobs.sync_history(spark, lg, w, path)
     assert sorted(map(tuple, late.collect())) == [r for r in full if r[1] == early.txid]
-    assert history_jobs.sync_history(spark, lg, w, table).count() == 0
-    assert sorted(map(tuple, table.read().collect())) == full
+    assert history_jobs.sync_history(spark, lg, w, path).count() == 0
+    assert sorted(map(tuple, history_jobs.read_history(spark, path).collect())) == full
 
 
 def test_text_checks_reject_line_breaks(spark):
