@@ -90,6 +90,7 @@ JOBS = {
     "ledger_by_transaction": ledger_jobs.ledger_by_transaction,
     "token_trade_prices": ledger_jobs.token_trade_prices,
     "token_reward_value": value_jobs.token_reward_value,
+    "reward_flow_shares": value_jobs.reward_flow_shares,
     "history_stream_sync": stream_jobs.history_stream_sync,
     "protocol_match_stream": stream_jobs.protocol_match_stream,
     "hourly_protocol_payments_stream": stream_jobs.hourly_protocol_payments_stream,

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlens.functions import day_of, hash_to_hex, scaled, strip_ws
-from chainlens.operators import lots, prices
+from chainlens.operators import lots, prices, resting
 from chainlens.operators import reports as rp
 from chainlens.operators.flows import coin_flows, wallet_legs, wallet_outputs
 from chainlens.operators.history import output_context
@@ -130,3 +130,13 @@ def token_reward_value(spark: SparkSession, root: str) -> DataFrame:
     return v.select(
         "wallet", "protocol", "txid", "asset_id", "block_time", "amount", "price_ada", "value_ada",
         (F.col("value_ada") * F.col("price_usd")).alias("value_usd"))
+
+
+def reward_flow_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Where the coin of each reward rests today: with tracked wallets, at
+    protocols, at other addresses or in fees, as shares that sum to one."""
+    lg, w, reg = ledger(spark, root), wallets(spark, root), registry(spark, root)
+    rewards = materialize(rp.multi_protocol_report(lg, w, reg).where("coin_amount > 0").select(
+        "wallet", "tx_id", "txid", F.col("coin_amount").alias("ada_amount")).distinct())
+    ends = materialize(resting.output_ends(lg, w.select(F.col("wallet").alias("address")), reg))
+    return rewards.join(resting.resting_shares(lg, ends, rewards), ["wallet", "tx_id"]).drop("tx_id")
