@@ -87,6 +87,7 @@ JOBS = {
     "reward_value_by_pair": value_jobs.reward_value_by_pair,
     "unregistered_reward_sources": protocol_jobs.unregistered_reward_sources,
     "payout_schedule": protocol_jobs.payout_schedule,
+    "airdrop_required_holdings": protocol_jobs.airdrop_required_holdings,
     "ledger_by_transaction": ledger_jobs.ledger_by_transaction,
     "token_trade_prices": ledger_jobs.token_trade_prices,
     "token_reward_value": value_jobs.token_reward_value,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chainlens.functions import day_of, month_text, scaled
 from chainlens.operators.balances import resolve_inputs_for
 from chainlens.operators.flows import coin_flows, wallet_legs
+from chainlens.operators import holdings
 from chainlens.operators.history import output_context
 from chainlens.operators.matching import protocol_tx_matches
 from chainlens.operators.sizing import materialize
@@ -72,3 +73,26 @@ def payout_schedule(spark: SparkSession, root: str) -> DataFrame:
     found = counts.withColumnRenamed("day", "due_day")
     return due.join(found, ["protocol", "due_day"], "left").select(
         "protocol", "due_day", F.col("period_days").cast("int"), F.coalesce("txs", F.lit(0)).alias("txs"), F.col("errors").cast("long"))
+
+
+def airdrop_required_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Which token policies the receivers of each protocol's payouts held
+    beforehand, and how usual that is among all who gained coin otherwise."""
+    lg, reg = ledger(spark, root), registry(spark, root)
+    matches = materialize(protocol_tx_matches(lg, reg).select("protocol", "tx_id"))
+    gained = materialize(holdings.gains(lg))
+    own = reg.select("protocol", "address").distinct()
+    received = gained.join(matches, "tx_id").join(own, ["protocol", "address"], "left_anti").select(F.col("protocol").alias("kind"), "address", "tx_id")
+    dated = lg.tx.select(F.col("id").alias("tx_id"), F.col("block_id")).join(lg.block.select(F.col("id").alias("block_id")), "block_id", "left_semi")
+    # The empty kind stands for everyone else.
+    usual = gained.join(dated, "tx_id", "left_semi").join(matches, "tx_id", "left_anti").select(F.lit("").alias("kind"), "address", "tx_id")
+    asked = materialize(received.withColumn("kind", F.concat(F.lit("protocol "), "kind")).union(usual))
+    totals = asked.groupBy("kind").agg(F.count("*").alias("receivers"))
+    found = materialize(holdings.holders(materialize(holdings.holding_changes(lg)), asked).join(totals, "kind"))
+    share = F.col("holders") / F.col("receivers")
+    others = found.where("kind = ''").select("policy_hex", share.alias("usual_share"))
+    # Without anyone else there is no usual share; a policy nobody else held has 0.
+    none = F.when(F.lit(totals.where("kind = ''").count() > 0), 0.0)
+    return found.where("kind <> ''").join(others, "policy_hex", "left").select(
+        F.substring("kind", len("protocol ") + 1, 1 << 30).alias("protocol"), "policy_hex", "receivers", "holders",
+        share.alias("holder_share"), F.coalesce("usual_share", none).alias("usual_share"))
