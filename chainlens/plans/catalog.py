@@ -92,6 +92,7 @@ JOBS = {
     "token_trade_prices": ledger_jobs.token_trade_prices,
     "token_reward_value": value_jobs.token_reward_value,
     "reward_flow_shares": value_jobs.reward_flow_shares,
+    "owner_tax_export": value_jobs.owner_tax_export,
     "history_stream_sync": stream_jobs.history_stream_sync,
     "protocol_match_stream": stream_jobs.protocol_match_stream,
     "hourly_protocol_payments_stream": stream_jobs.hourly_protocol_payments_stream,

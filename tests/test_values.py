@@ -129,3 +129,16 @@ def test_sources_that_fund_and_take_change(spark, monkeypatch):
     monkeypatch.setattr(protocol_jobs, "registry", lambda *_: hl.registry(spark))
     got = {r.address: (r.txs, r.wallets, int(r.coin * 1_000_000)) for r in protocol_jobs.unregistered_reward_sources(spark, "").collect()}
     assert got == {"treasury": (2, 1, 8), "partner": (1, 1, 5)}
+
+
+def test_own_addresses_share_a_stake_address(spark):
+    import handledger as hl
+    from chainlens.sources.schemas import LEDGER_SCHEMAS
+
+    outs = [("w", "s1"), ("w", None), ("change", "s1"), ("other", "s2"), ("bare", None), ("v", "s3"), ("v", "s2")]
+    lg = hl.build(spark)
+    lg = type(lg)(**{**vars(lg), "tx_out": spark.createDataFrame(
+        [(n, n, 0, a, False, s, Decimal(1), None) for n, (a, s) in enumerate(outs)], LEDGER_SCHEMAS["tx_out"])})
+    listed = spark.createDataFrame([("one", "w"), ("two", "v"), ("two", "unpaid")], "list_name string, wallet string")
+    got = sorted(map(tuple, value_jobs.own_addresses(lg, listed).collect()))
+    assert got == [("one", "change"), ("one", "w"), ("two", "other"), ("two", "unpaid"), ("two", "v")]
