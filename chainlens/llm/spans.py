@@ -16,8 +16,11 @@ import pyarrow.compute as pc
 
 U64 = np.uint64
 CHUNK_BYTES = 1 << 20  # text handled at once; bounds a worker's memory
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+# Words are polynomials of their bytes, taken modulo a prime at two bases. Modulo
+# a power of two some long words would be equal whatever the base.
+_PRIME = (1 << 31) - 1
+_BASES = (1640531527, 1013904223)
+_PIECE = 1 << 16
 
 
 def byte_table(excluded: list[tuple[int, int]]) -> np.ndarray:
@@ -46,19 +49,48 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_powers = (np.ones(1, U64), np.ones(1, U64))
+def _fold(x: np.ndarray) -> np.ndarray:
+    """A smaller number that equals ``x`` modulo the prime, as 2**31 leaves 1."""
+    return (x & U64(_PRIME)) + (x >> U64(31))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def _reduce(x: np.ndarray) -> np.ndarray:
+    """``x`` modulo the prime."""
+    x = _fold(_fold(x))
+    return np.minimum(x, x - U64(_PRIME))  # below the prime the difference wraps around
+
+
+_powers: list[np.ndarray] = [np.ones(1, np.uint32)] * 4
+
+
+def _power_tables(n: int) -> list[np.ndarray]:
+    """The first ``n`` powers, or more, of each base and its inverse."""
     global _powers
     if len(_powers[0]) < n:
-        size = 1 << (n - 1).bit_length()
-        up, down = np.full(size, _BASE, U64), np.full(size, _INVERSE, U64)
-        up[0] = down[0] = 1
-        _powers = np.cumprod(up, dtype=U64), np.cumprod(down, dtype=U64)
+        tables = []
+        for base in _BASES:
+            for x in (base, pow(base, -1, _PRIME)):
+                table = np.ones(1, U64)
+                while len(table) < n:
+                    table = np.concatenate([table, _reduce(table * U64(pow(x, len(table), _PRIME)))])
+                tables.append(table.astype(np.uint32))
+        _powers = tables
     return _powers
 
 
+def _prefix_sums(data: np.ndarray, powers: np.ndarray) -> np.ndarray:
+    """Sums of bytes times powers before each position, up to multiples
+    of the prime. Taken in pieces, so that wide numbers exist for one piece only."""
+    sums = np.zeros(len(data) + 1, np.uint32)
+    for a in range(0, len(data), _PIECE):
+        part = data[a : a + _PIECE]
+        terms = (part.astype(U64) + U64(1)) * powers[a : a + len(part)]
+        terms[0] += U64(sums[a])
+        np.cumsum(terms, out=terms)
+        sums[a + 1 : a + 1 + len(part)] = _fold(terms)
+    return sums
+
+
 @dataclass
 class Texts:
     """Some texts and their words. ``bounds[i]:bounds[i+1]`` are the bytes of
@@ -70,7 +102,7 @@ class Texts:
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray
-    _sums: np.ndarray | None = field(default=None, repr=False)
+    _sums: list[np.ndarray] | None = field(default=None, repr=False)
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -85,12 +117,12 @@ class Texts:
     def hashes(self, start: np.ndarray | None = None, end: np.ndarray | None = None) -> np.ndarray:
         """64-bit hashes of byte ranges, the words by default."""
         start, end = (self.start, self.end) if start is None else (start, end)
-        up, down = _power_tables(len(self.data) + 1)
+        powers = _power_tables(len(self.data) + 1)
         if self._sums is None:
-            sums = np.zeros(len(self.data) + 1, U64)
-            np.cumsum((self.data.astype(U64) + U64(1)) * up[: len(self.data)], out=sums[1:])
-            self._sums = sums
-        return mix((self._sums[end] - self._sums[start]) * down[start] + (end - start).astype(U64))
+            self._sums = [_prefix_sums(self.data, up) for up in powers[::2]]
+        low, high = (
+            _reduce(_fold(sums[end].astype(U64) + U64(3 * _PRIME) - sums[start]) * down[start]) for sums, down in zip(self._sums, powers[1::2]))
+        return mix(low | high << U64(32))
 
     def word_bytes(self, word: int) -> bytes:
         return self.data[self.start[word] : self.end[word]].tobytes()
