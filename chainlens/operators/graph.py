@@ -7,20 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.operators.flows import resolve_inputs
+from chainlens.operators.sizing import materialize
 from chainlens.session import ensure_rdd_checkpoint_dir
 from chainlens.sources.ledger import Ledger
 
 
 def common_input_edges(ledger: Ledger) -> tuple[DataFrame, DataFrame]:
-    """Addresses of spent outputs (``node``) and star edges linking every
-    input address of a transaction to that transaction's smallest input
-    address (``src, dst``; no pair lists, so a transaction with many inputs
-    adds edges linear in its inputs)."""
-    ins = resolve_inputs(ledger).select(F.col("spending_tx_id").alias("tx"), "address").distinct()
-    nodes = ins.select(F.col("address").alias("node")).distinct()
-    hub = ins.groupBy("tx").agg(F.min("address").alias("hub"))
-    edges = ins.join(hub, "tx").where(F.col("address") != F.col("hub")).select(
-        F.col("address").alias("src"), F.col("hub").alias("dst")
+    """Addresses of spent outputs (``address, node``) and star edges linking
+    every input address of a transaction to one of them (``src, dst``; no pair
+    lists, so a transaction with many inputs adds edges linear in its inputs).
+    A node is the smallest id among the spent outputs of its address: addresses
+    run to thousands of characters, which no round should shuffle."""
+    ins = materialize(resolve_inputs(ledger).select(F.col("spending_tx_id").alias("tx"), "output_id", "address"))
+    nodes = materialize(ins.groupBy("address").agg(F.min("output_id").alias("node")))
+    spent = ins.select("tx", "address").distinct().join(nodes, "address").select("tx", "node")
+    hub = spent.groupBy("tx").agg(F.min("node").alias("hub"))
+    edges = spent.join(hub, "tx").where(F.col("node") != F.col("hub")).select(
+        F.col("node").alias("src"), F.col("hub").alias("dst")
     ).distinct()
     return nodes, edges
 
@@ -78,13 +81,13 @@ def connected_components(
 
 
 def address_clusters(spark: SparkSession, ledger: Ledger) -> DataFrame:
+    """``address, cluster_id, cluster_size``; a cluster is named by its smallest
+    address."""
     nodes, edges = common_input_edges(ledger)
-    cc = connected_components(spark, nodes, edges)
-    sizes = cc.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return cc.join(sizes, "component").select(
-        F.col("node").alias("address"), F.col("component").alias("cluster_id"),
-        F.col("cluster_size").cast("long"),
-    )
+    cc = connected_components(spark, nodes.select("node"), edges).join(nodes, "node").select("address", "component")
+    clusters = cc.groupBy("component").agg(
+        F.min("address").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+    return cc.join(clusters, "component").select("address", "cluster_id", F.col("cluster_size").cast("long"))
 
 
 def trace_forward(spark: SparkSession, ledger: Ledger, seeds: DataFrame, hops: int = 3) -> DataFrame:
