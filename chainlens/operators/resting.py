@@ -12,7 +12,9 @@ computed again without setting any aside."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlens.operators.sizing import materialize
@@ -27,13 +29,16 @@ TOLERANCE = 5e-7
 def output_ends(ledger: Ledger, tracked: DataFrame, protocols: DataFrame) -> DataFrame:
     """``tx_id, address, value, next`` for each output: the transaction that
     spends it first, or the place where its coin rests. ``tracked`` and
-    ``protocols`` hold an ``address`` each; a tracked one is no protocol's."""
+    ``protocols`` hold an ``address`` each; a tracked one is no protocol's. Only
+    tracked addresses are kept, the others are null."""
     places = tracked.select("address", F.lit(TRACKED).alias("place")).union(
         protocols.select("address", F.lit(PROTOCOL))).groupBy("address").agg(F.max("place").alias("place"))
     spends = ledger.tx_in.where("tx_in_id > tx_out_id").groupBy(
         F.col("tx_out_id").alias("tx_id"), F.col("tx_out_index").alias("index")).agg(F.min("tx_in_id").alias("spender"))
-    outs = ledger.tx_out.select("id", "tx_id", "index", "address", "value").join(spends, ["tx_id", "index"], "left").distinct()
-    return outs.join(places, "address", "left").select(
+    # Addresses are most of an output's size, so they give way to places first.
+    outs = ledger.tx_out.select("id", "tx_id", "index", "address", "value").join(places, "address", "left").select(
+        "id", "tx_id", "index", F.when(F.col("place") == TRACKED, F.col("address")).alias("address"), "value", "place")
+    return outs.join(spends, ["tx_id", "index"], "left").distinct().select(
         "tx_id", "address", "value", F.coalesce("spender", "place", F.lit(OTHER)).cast("long").alias("next"))
 
 
@@ -44,37 +49,53 @@ def _shares(amounts: DataFrame, keys: list[str]) -> DataFrame:
         *keys, "next", (F.col("part") / F.col("whole")).alias("share"))
 
 
+def _linked(parts: DataFrame, least: float) -> DataFrame:
+    """``parts`` (``tx_id, next, share, wanted``) added up and stored, each row
+    with its transaction's number of ``onward`` parts, how many parts have ``led``
+    to it, and whether it is the transaction's ``head`` row. Transactions neither
+    wanted nor led to drop out. Parts below ``least`` are set aside."""
+    # Parts that meet again are added up before they are moved, then few are left.
+    sums = parts.groupBy("tx_id", "next", "wanted").agg(F.sum("share").alias("share"))
+    sums = sums.withColumn("next", F.when((F.col("next") > 0) & (F.col("share") < least), SET_ASIDE).otherwise(F.col("next")))
+    led = sums.where("next > 0").groupBy(F.col("next").alias("tx_id")).agg(F.count("*").alias("led"))
+    one = Window.partitionBy("tx_id")
+    counted = sums.withColumns({
+        "onward": F.count_if(F.col("next") > 0).over(one), "head": F.row_number().over(one.orderBy("next")) == 1})
+    return materialize(counted.join(led, "tx_id", "left").where("wanted OR led > 0"))
+
+
 def _follow(parts: DataFrame, wanted: DataFrame, least: float, growth: int) -> DataFrame:
     """``parts`` (``tx_id, next, share``) of the ``wanted`` transactions
     (``tx_id``) with places only in ``next``. Parts below ``least`` are set aside."""
-    most = None
+    most, ended = None, []
+    parts = parts.join(wanted.withColumn("wanted", F.lit(True)), "tx_id", "left").withColumn("wanted", F.coalesce("wanted", F.lit(False)))
+    # Numbers of onward parts are rounded up to powers of two, so few rows reach the driver.
+    size = F.when(F.col("onward") < 2, 1).otherwise(F.pow(2, F.ceil(F.log2("onward")))).cast("long")
     while True:
-        onward = parts.where("next > 0")
-        # How often transactions with so many onward parts are led to. The
-        # numbers are rounded up to powers of two, so few rows reach the driver.
-        ahead = parts.groupBy("tx_id").agg(F.count_if(F.col("next") > 0).alias("n")).withColumn(
-            "size", F.when(F.col("n") < 2, 1).otherwise(F.pow(2, F.ceil(F.log2("n")))).cast("long"))
-        led_to = onward.select(F.col("next").alias("tx_id")).join(ahead, "tx_id").groupBy("size").agg(
-            F.count("*").alias("links"), F.sum("n").alias("then")).orderBy("size").collect()
+        parts = _linked(parts, least)
+        # What has come to rest is read from here at the end and not carried along.
+        ended.append(parts.where("wanted AND onward = 0").select("tx_id", "next", "share"))
+        # How often transactions with so many onward parts are led to.
+        led_to = parts.where("head AND led > 0").groupBy(size.alias("size")).agg(
+            F.sum("led").alias("links"), F.sum(F.col("led") * F.col("onward")).alias("then")).orderBy("size").collect()
         if not led_to:
-            return parts.join(wanted, "tx_id", "left_semi")
+            return reduce(DataFrame.union, ended)
         rows = sum(r.links for r in led_to)
         most = most or growth * rows
-        limit = 1
+        # The smallest are always replaced, or nothing would move on.
+        limit = led_to[0].size
         for r in led_to:
             rows += r.then - r.links
-            if r.size > 1 and rows > most:
+            if r.size > limit and rows > most:
                 break
             limit = r.size
-        further = parts.join(ahead.where(F.col("size") <= limit), "tx_id", "left_semi").select(
+        further = parts.where((F.col("led") > 0) & (size <= limit)).select(
             F.col("tx_id").alias("next"), F.col("next").alias("_next"), F.col("share").alias("_share"))
-        moved = onward.join(further, "next", "left").select(
-            "tx_id", F.coalesce("_next", "next").alias("next"), (F.col("share") * F.coalesce("_share", F.lit(1.0))).alias("share"))
-        merged = parts.where("next < 0").union(moved).groupBy("tx_id", "next").agg(F.sum("share").alias("share"))
-        merged = materialize(merged.withColumn(
-            "next", F.when((F.col("next") > 0) & (F.col("share") < least), SET_ASIDE).otherwise(F.col("next"))))
-        needed = merged.where("next > 0").select(F.col("next").alias("tx_id")).union(wanted.select("tx_id")).distinct()
-        parts = materialize(merged.join(needed, "tx_id", "left_semi"))
+        moved = parts.where("next > 0").select("tx_id", "next", "share", "wanted").join(further, "next", "left").select(
+            "tx_id", F.coalesce("_next", "next").alias("next"), (F.col("share") * F.coalesce("_share", F.lit(1.0))).alias("share"), "wanted")
+        # A transaction at rest may yet be reached through one that is replaced now.
+        rest = parts.where("next < 0 AND (onward > 0 OR led > 0)").select("tx_id", "next", "share", F.expr("wanted AND onward > 0").alias("wanted"))
+        parts = rest.union(moved)
 
 
 def resting_shares(ledger: Ledger, ends: DataFrame, starts: DataFrame, least: float = 1e-9, growth: int = 2) -> DataFrame:

@@ -97,3 +97,12 @@ def test_rewards_of_the_tables(spark, tables, folder):
     for r in got:
         assert shares_of(r) == pytest.approx(want(r.wallet, ids[r.txid]), abs=1e-6)
         assert sum(shares_of(r)) == pytest.approx(1)
+
+
+def test_only_tracked_addresses_are_kept(spark, tables):
+    """Other addresses are most of an output's size and are not needed."""
+    lg = ledger(spark, tables["sf0.001"])
+    tracked = lg.tx_out.select("address").distinct().limit(2)
+    ends = resting.output_ends(lg, spark.createDataFrame(tracked.collect(), tracked.schema), tracked.limit(0))
+    assert ends.where("address IS NOT NULL").select("address").distinct().count() == 2
+    assert ends.count() == lg.tx_out.select("id").distinct().count()
