@@ -81,11 +81,11 @@ def airdrop_required_holdings(spark: SparkSession, root: str) -> DataFrame:
     lg, reg = ledger(spark, root), registry(spark, root)
     matches = materialize(protocol_tx_matches(lg, reg).select("protocol", "tx_id"))
     gained = materialize(holdings.gains(lg))
-    own = reg.select("protocol", "address").distinct()
-    received = gained.join(matches, "tx_id").join(own, ["protocol", "address"], "left_anti").select(F.col("protocol").alias("kind"), "address", "tx_id")
+    own = reg.select("protocol", holdings.holder()).distinct()
+    received = gained.join(matches, "tx_id").join(own, ["protocol", "holder"], "left_anti").select(F.col("protocol").alias("kind"), "holder", "tx_id")
     dated = lg.tx.select(F.col("id").alias("tx_id"), F.col("block_id")).join(lg.block.select(F.col("id").alias("block_id")), "block_id", "left_semi")
     # The empty kind stands for everyone else.
-    usual = gained.join(dated, "tx_id", "left_semi").join(matches, "tx_id", "left_anti").select(F.lit("").alias("kind"), "address", "tx_id")
+    usual = gained.join(dated, "tx_id", "left_semi").join(matches, "tx_id", "left_anti").select(F.lit("").alias("kind"), "holder", "tx_id")
     asked = materialize(received.withColumn("kind", F.concat(F.lit("protocol "), "kind")).union(usual))
     totals = asked.groupBy("kind").agg(F.count("*").alias("receivers"))
     found = materialize(holdings.holders(materialize(holdings.holding_changes(lg)), asked).join(totals, "kind"))

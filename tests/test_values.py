@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from chainlens.operators import lots, prices
+from chainlens.operators import holdings, lots, prices
 from chainlens.operators.history import output_context
 from chainlens.operators.flows import coin_flows, wallet_legs
 from chainlens.plans import protocol_jobs, report_jobs, value_jobs
@@ -142,3 +142,11 @@ def test_own_addresses_share_a_stake_address(spark):
     listed = spark.createDataFrame([("one", "w"), ("two", "v"), ("two", "unpaid")], "list_name string, wallet string")
     got = sorted(map(tuple, value_jobs.own_addresses(lg, listed).collect()))
     assert got == [("one", "change"), ("one", "w"), ("two", "other"), ("two", "unpaid"), ("two", "v")]
+
+
+def test_holdings_move_no_addresses(spark, tables):
+    """Addresses stand as digests of 16 bytes, policies as their own bytes."""
+    lg = ledger(spark, tables["sf0.001"])
+    for rows in (holdings.gains(lg), holdings.holding_changes(lg)):
+        assert dict(rows.dtypes)["holder"] == "binary" and "string" not in dict(rows.dtypes).values()
+        assert {len(r.holder) for r in rows.select("holder").collect()} == {16}
