@@ -159,7 +159,8 @@ def own_addresses(lg: Ledger, listed: DataFrame) -> DataFrame:
     and every address that shares a stake address with one of them."""
     wallets_ = listed.withColumnRenamed("wallet", "address")
     staked = lg.tx_out.where("stake_address IS NOT NULL").select("address", "stake_address")
-    stakes = staked.join(wallets_, "address").select("list_name", "stake_address").distinct()
+    # Stored, so that Spark knows how few they are and moves no outputs to them.
+    stakes = materialize(staked.join(wallets_, "address").select("list_name", "stake_address").distinct())
     return staked.join(stakes, "stake_address").select("list_name", "address").union(wallets_.select("list_name", "address")).distinct()
 
 

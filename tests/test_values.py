@@ -144,6 +144,14 @@ def test_own_addresses_share_a_stake_address(spark):
     assert got == [("one", "change"), ("one", "w"), ("two", "other"), ("two", "unpaid"), ("two", "v")]
 
 
+def test_own_addresses_are_found_where_outputs_are_read(spark, tables):
+    """The few stake addresses of an owner go to the outputs, not the other way."""
+    lg = ledger(spark, tables["sf0.1"])
+    listed = spark.createDataFrame([("main", r.address) for r in lg.tx_out.select("address").distinct().limit(3).collect()], "list_name string, wallet string")
+    plan = value_jobs.own_addresses(lg, listed)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(stake_address" not in plan
+
+
 def test_holdings_move_no_addresses(spark, tables):
     """Addresses stand as digests of 16 bytes, policies as their own bytes."""
     lg = ledger(spark, tables["sf0.001"])
