@@ -142,36 +142,25 @@ def approx_distinct_counterparties(spark: SparkSession, root: str) -> DataFrame:
         "wallet", F.coalesce("exact", "est").cast("long").alias("payers_approx"))
 
 
-def approx_top_payees(spark: SparkSession, root: str, k: int = 20, probe: int = 200) -> DataFrame:
-    """The ``k`` most paid addresses with their output counts, without a
-    shuffle of the whole output table by address.
-
-    Raw row counts (map-side partial aggregation) over-count an address only
-    by repeated deliveries. The ``probe`` addresses with the most rows are
-    counted exactly by distinct id; the k-th largest of those exact counts,
-    T, is a lower bound of the true k-th count. Every address that can be in
-    the top k has a raw count of at least T, and there are at most
-    rows / T of them; those are counted exactly and ranked. The result is
-    the exact top k; no address is left out by a cap."""
+def approx_top_payees(spark: SparkSession, root: str, k: int = 20, candidates: int = 2000) -> DataFrame:
+    """The ``k`` most paid addresses with their output counts.
+
+    A sketch of the most frequent addresses, whose size does not grow with the
+    ledger, names the ``candidates``. Only those are counted, by distinct output
+    id, so repeated deliveries do not matter. An address that the sketch leaves
+    out has at most a thousandth of all rows: one ``candidates``-th, and twice
+    the sketch's error of 3.5 / 16384."""
     from pyspark.sql import Window
 
-
-    lg = ledger(spark, root)
-    raw = materialize(lg.tx_out.groupBy("address").agg(F.count(F.lit(1)).alias("n")))
-
-    def exact_counts(addresses: DataFrame) -> DataFrame:
-        cand = addresses.select("address")
-        return lg.tx_out.select("address", "id").join(cand, "address", "left_semi").groupBy(
-            "address").agg(F.countDistinct("id").alias("outputs"))
-
-    probed = exact_counts(raw.orderBy(F.col("n").desc(), F.col("address")).limit(probe))
-    kth = probed.orderBy(F.col("outputs").desc()).limit(k).agg(F.min("outputs").alias("t")).first()["t"]
-    threshold = kth if kth is not None else 0
-    final = exact_counts(raw.where(F.col("n") >= F.lit(threshold)))
-    order = Window.orderBy(F.col("outputs").desc(), F.col("address"))
-    top = final.orderBy(F.col("outputs").desc(), F.col("address")).limit(k)
-    return top.select(F.row_number().over(order).cast("int").alias("rank"), "address",
-                      F.col("outputs").cast("long").alias("outputs_approx"))
+    paid = ledger(spark, root).tx_out.select("address", "id").where("address IS NOT NULL")
+    top = paid.agg(F.expr(f"approx_top_k(address, {int(candidates)}, 10000)").alias("top"))
+    named = materialize(top.select(F.posexplode("top.item").alias("number", "address")))
+    # Numbers stand for the addresses while ids are told apart, to keep that small.
+    ids = paid.join(F.broadcast(named), "address").select("number", "id").distinct()
+    counts = ids.groupBy("number").agg(F.count("*").alias("outputs_approx")).join(named, "number")
+    order = [F.col("outputs_approx").desc(), F.col("address")]
+    return counts.orderBy(*order).limit(k).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "address", "outputs_approx")
 
 
 def wallet_activity_span(spark: SparkSession, root: str) -> DataFrame:

@@ -139,3 +139,13 @@ def test_classifier_metrics_are_consistent(spark, tables):
     for r in m:
         total, right = by_protocol[r.protocol]
         assert abs(r.accuracy - right / total) < 1e-9
+
+
+def test_top_payees_store_no_row_for_every_address(spark, tables, monkeypatch):
+    root, stored = tables["sf0.1"], []
+    keep = wallet_jobs.materialize
+    monkeypatch.setattr(wallet_jobs, "materialize", lambda df: stored.append(keep(df)) or stored[-1])
+    got = wallet_jobs.approx_top_payees(spark, root).collect()
+    counts = ledger(spark, root).tx_out.groupBy("address").agg(F.count_distinct("id").alias("n")).orderBy(F.desc("n"), "address").limit(20)
+    assert [(r.address, r.outputs_approx) for r in got] == [tuple(r) for r in counts.collect()]
+    assert sum(s.count() for s in stored) <= 2000
