@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions import hash_to_hex
-from chainlens.operators.sizing import materialize
 from chainlens.session import checkpoint_dir
 from chainlens.sources.ledger import Ledger
 
@@ -30,30 +29,36 @@ def transactions(ledger: Ledger) -> DataFrame:
     unresolved_inputs`` for every transaction that any table names. Inputs are
     the outputs spent, each once; both lists are in order of output id and their
     tokens in order of asset. What a missing row would tell is null."""
+    # Addresses are most of the ledger. An output's travels twice: to the
+    # transaction that created it and from there to the one that spends it.
+    outs = ledger.tx_out.select("id", "tx_id", "index", "address", "value").repartition("tx_id").distinct()
     tokens = ledger.ma_tx_out.select("id", "ident", "quantity", "tx_out_id").distinct().groupBy("tx_out_id").agg(
         F.array_sort(F.collect_list(F.struct("ident", "id", "quantity"))).alias("t"))
-    tokens = tokens.select("tx_out_id", F.transform("t", lambda t: F.struct(t["ident"], t["quantity"])).alias("tokens"))
-    outs = ledger.tx_out.select("id", "tx_id", "index", "address", "value").distinct().join(
-        tokens, F.col("id") == F.col("tx_out_id"), "left")
+    tokens = tokens.select(F.col("tx_out_id").alias("id"), F.transform("t", lambda t: F.struct(t["ident"], t["quantity"])).alias("tokens"))
+    tokens = tokens.join(ledger.tx_out.select("id", "tx_id").distinct(), "id").select(
+        F.col("id").alias("holder"), F.col("tx_id").alias("creator"), "tokens")
+    # Matched by transaction alone, where the outputs are; a difference of zero
+    # finds the output among the transaction's few.
     held = F.struct(
         F.col("id").alias("output_id"), "address", "value",
         _or_empty("tokens", "array<struct<ident:bigint,quantity:decimal(20,0)>>").alias("tokens"))
-    outs = materialize(outs.select("tx_id", "index", held.alias("held")))
-    ins = ledger.tx_in.select("id", F.col("tx_in_id").alias("spender"), F.col("tx_out_id").alias("tx_id"), F.col("tx_out_index").alias("index")).distinct()
-
-    # Both sides of a transaction are grouped together, in one shuffle.
-    created = outs.select("tx_id", F.col("held").alias("created"), F.lit(None).cast(outs.schema["held"].dataType).alias("spent"), F.lit(0).alias("lost"))
-    spent = ins.join(outs, ["tx_id", "index"], "left").select(
-        F.col("spender").alias("tx_id"), F.lit(None).cast(outs.schema["held"].dataType).alias("created"), F.col("held").alias("spent"),
-        F.when(F.col("held").isNull(), 1).otherwise(0).alias("lost"))
-    sides = created.unionByName(spent).groupBy("tx_id").agg(
-        F.array_sort(F.collect_set("spent")).alias("inputs"), F.array_sort(F.collect_list("created")).alias("outputs"),
-        F.sum("lost").alias("unresolved_inputs"))
+    outs = outs.join(tokens, (F.col("tx_id") == F.col("creator")) & (F.col("id") - F.col("holder") == 0), "left").select(
+        "tx_id", "index", held.alias("held"))
+    ins = ledger.tx_in.select("id", F.col("tx_in_id").alias("spender"), F.col("tx_out_id").alias("creator"), F.col("tx_out_index").alias("at")).repartition("creator").distinct()
+    spent = ins.join(outs, (F.col("creator") == F.col("tx_id")) & (F.col("at") - F.col("index") == 0), "left").select(
+        F.col("spender").alias("tx_id"), F.col("held").alias("spent"), F.when(F.col("held").isNull(), 1).otherwise(0).alias("lost"))
     tx = ledger.tx.select(F.col("id").alias("tx_id"), "hash", "block_id", "fee")
     block = ledger.block.select(F.col("id").alias("block_id"), F.col("time").alias("block_time"))
-    return tx.join(block, "block_id", "left").join(sides, "tx_id", "full").select(
-        "tx_id", hash_to_hex("hash").alias("txid"), "block_id", "block_time", "fee", _or_empty("inputs", _HELD).alias("inputs"),
-        _or_empty("outputs", _HELD).alias("outputs"), F.coalesce("unresolved_inputs", F.lit(0)).cast("long").alias("unresolved_inputs"))
+    known = tx.join(block, "block_id", "left").select("tx_id", F.struct("hash", "block_id", "block_time", "fee").alias("known"))
+
+    # All sides are dealt by transaction, so that they are grouped in place.
+    sides = outs.select("tx_id", F.col("held").alias("created")).unionByName(
+        spent.repartition("tx_id"), allowMissingColumns=True).unionByName(known.repartition("tx_id"), allowMissingColumns=True)
+    return sides.groupBy("tx_id").agg(
+        F.max("known").alias("known"), F.array_sort(F.collect_set("spent")).alias("inputs"),
+        F.array_sort(F.collect_list("created")).alias("outputs"), F.sum("lost").alias("lost")).select(
+        "tx_id", hash_to_hex("known.hash").alias("txid"), "known.block_id", "known.block_time", "known.fee", _or_empty("inputs", _HELD).alias("inputs"),
+        _or_empty("outputs", _HELD).alias("outputs"), F.coalesce("lost", F.lit(0)).cast("long").alias("unresolved_inputs"))
 
 
 def store(rows: DataFrame, buckets: int | None = None) -> DataFrame:

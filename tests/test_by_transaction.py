@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from chainlens.operators.by_transaction import address_legs
+from chainlens.operators.by_transaction import address_legs, transactions
 from chainlens.plans import ledger_jobs, report_jobs, value_jobs
 from chainlens.plans.common import ledger
 
@@ -50,6 +50,14 @@ def test_grouping_by_transaction_needs_no_shuffle(spark, tables):
     assert "Exchange" not in sums._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_are_grouped_where_they_are_stored(spark, tables):
+    """Whole transactions are the largest rows; they are not dealt out again."""
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = transactions(ledger(spark, tables["sf0.01"])).repartition(n, "tx_id")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("ObjectHashAggregate")]
+
+
 def test_token_rewards_take_the_latest_trade_price(spark, tables):
     root = tables["sf0.01"]
     prices = defaultdict(list)
