@@ -73,26 +73,30 @@ def store(rows: DataFrame, buckets: int | None = None) -> DataFrame:
     return spark.table(name)
 
 
-def address_legs(stored: DataFrame) -> DataFrame:
+def address_legs(stored: DataFrame, *columns: str) -> DataFrame:
     """``tx_id, address, value, tokens, sign``: each output a transaction
-    created (1) or spent (-1)."""
+    created (1) or spent (-1), with further ``columns`` of the transaction."""
     def signed(side: str, sign: int) -> Column:
         return F.transform(side, lambda o: F.struct(o["address"].alias("address"), o["value"].alias("value"), o["tokens"].alias("tokens"), F.lit(sign).alias("sign")))
 
     legs = F.explode(F.concat(signed("outputs", 1), signed("inputs", -1)))
-    return stored.select("tx_id", legs.alias("leg")).select("tx_id", "leg.*")
+    return stored.select("tx_id", *columns, legs.alias("leg")).select("tx_id", *columns, "leg.*")
 
 
 def token_trades(stored: DataFrame) -> DataFrame:
     """``tx_id, address, asset_id, coin, tokens`` (sizes, base units) wherever an
     address gave or took exactly one asset against more coin than the fee."""
-    legs = address_legs(stored)
-    assets = legs.select("tx_id", "address", "sign", F.explode("tokens").alias("t")).groupBy(
-        "tx_id", "address", F.col("t.ident").alias("asset_id")).agg(F.sum(F.col("t.quantity") * F.col("sign")).alias("tokens"))
-    one = assets.where("tokens <> 0").groupBy("tx_id", "address").agg(
-        F.count("*").alias("n"), F.min("asset_id").alias("asset_id"), F.min("tokens").alias("tokens")).where("n = 1").drop("n")
-    coin = legs.groupBy("tx_id", "address").agg(F.sum(F.col("value") * F.col("sign")).alias("coin"))
-    fee = stored.where("block_time IS NOT NULL").select("tx_id", "fee", "block_time")
-    j = one.join(coin, ["tx_id", "address"]).join(fee, "tx_id")
-    return j.where((F.signum("coin") == -F.signum("tokens")) & (F.abs("coin") > F.col("fee"))).select(
+    # Coin counts as one more asset, so that one pass over the stored rows, which
+    # lie together by transaction, has all sums.
+    amounts = F.concat(
+        F.array(F.struct(F.lit(True).alias("is_coin"), F.lit(None).cast("long").alias("asset_id"), (F.col("value") * F.col("sign")).alias("amount"))),
+        F.transform("tokens", lambda t: F.struct(F.lit(False).alias("is_coin"), t["ident"].alias("asset_id"), (t["quantity"] * F.col("sign")).alias("amount"))))
+    owner = ["tx_id", "fee", "block_time", "address"]
+    legs = address_legs(stored.where("block_time IS NOT NULL"), "fee", "block_time")
+    sums = legs.select(*owner, F.inline(amounts)).groupBy(*owner, "is_coin", "asset_id").agg(F.sum("amount").alias("amount"))
+    token = ~F.col("is_coin") & (F.col("amount") != 0)
+    nets = sums.groupBy(*owner).agg(
+        F.count_if(token).alias("n"), F.min(F.when(token, F.col("asset_id"))).alias("asset_id"),
+        F.min(F.when(token, F.col("amount"))).alias("tokens"), F.min(F.when(F.col("is_coin"), F.col("amount"))).alias("coin"))
+    return nets.where((F.col("n") == 1) & (F.signum("coin") == -F.signum("tokens")) & (F.abs("coin") > F.col("fee"))).select(
         "tx_id", "address", "asset_id", "block_time", F.abs("coin").alias("coin"), F.abs("tokens").alias("tokens"))

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from chainlens.operators.by_transaction import address_legs, transactions
+from chainlens.operators.by_transaction import address_legs, token_trades, transactions
 from chainlens.plans import ledger_jobs, report_jobs, value_jobs
 from chainlens.plans.common import ledger
 
@@ -58,6 +58,11 @@ def test_rows_are_grouped_where_they_are_stored(spark, tables):
     assert "Exchange" not in plan[:plan.index("ObjectHashAggregate")]
 
 
+def test_trades_are_found_without_a_shuffle(spark, tables):
+    stored = ledger_jobs.ledger_by_transaction(spark, tables["sf0.001"])
+    assert "Exchange" not in token_trades(stored)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_token_rewards_take_the_latest_trade_price(spark, tables):
     root = tables["sf0.01"]
     prices = defaultdict(list)
